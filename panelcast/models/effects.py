@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -11,28 +10,54 @@ from pyspark.sql import functions as F
 from panelcast.operators.keyed import lookup
 from panelcast.sources.tables import OutputFolder
 from panelcast.spec import SALES
+from panelcast.workspace import cached, side_by_side
 
 FACTORS = ("dept", "date", "store")
 
 
 def fit_store_effects(panel: DataFrame, sweeps: int = 10) -> DataFrame:
-    """Each store's ``n_rows`` with positive sales and its ``effect`` on their logarithm."""
-    scratch = OutputFolder(panel.sparkSession)
-    logs = panel.where(F.col(SALES.target) > 0).select(*FACTORS, F.log(SALES.target).alias("log"))
-    tallies = {
-        frozenset(pair): scratch.write(
-            "_".join(pair), logs.groupBy(*pair).agg(F.count("*").alias("n"), F.sum("log").alias("log"))
-        )
-        for pair in combinations(FACTORS, 2)
-    }
+    """Each store's ``n_rows`` with positive sales and its ``effect``; the effects sum to zero.
+
+    The logarithm of sales is taken as the sum of a department, a date and a store effect. Each
+    sweep refits the three in turn, holding the other two fixed (backfitting). All that a refit
+    needs from the rows is how often each pair of levels occurs together, so the panel is read
+    once into three small tallies and the sweeps run on those.
+    """
+    if sweeps < 1:
+        raise ValueError(f"sweeps must be at least 1, got {sweeps}")
+    spark = panel.sparkSession
+    scratch = OutputFolder(spark)
+    positive = panel.where(F.col(SALES.target) > 0)
+    with cached(positive.select(*FACTORS, F.log(SALES.target).alias("log"))) as logs:
+
+        def tally(pair: tuple[str, str]) -> DataFrame:
+            counted = logs.groupBy(*pair).agg(F.count("*").alias("n"), F.sum("log").alias("log"))
+            return scratch.write("_".join(pair), counted)
+
+        tallies = side_by_side(spark, tally, combinations(FACTORS, 2))
+
+    # Storing each refit cuts the lineage and tells Spark whether it is small enough to broadcast.
     effects: dict[str, DataFrame] = {}
     for factor in FACTORS * sweeps:
-        halves = []
-        for other in set(FACTORS) - {factor}:
-            tally = tallies[frozenset((factor, other))]
-            tally = lookup(tally, effects[other], [other]) if other in effects else tally.withColumn("effect", F.lit(0.0))
-            halves.append(tally.select(factor, "n", (F.col("log") / 2 - F.col("n") * F.col("effect")).alias("rest")))
-        rows = F.sum("n") / 2
-        effects[factor] = scratch.write(factor, reduce(DataFrame.union, halves).groupBy(factor).agg(rows.cast("bigint").alias("n_rows"), (F.sum("rest") / rows).alias("effect")))
+        effects[factor] = scratch.write(factor, _refit(factor, tallies, effects))
     stores = effects["store"]
     return stores.withColumn("effect", F.col("effect") - stores.agg(F.avg("effect")).scalar())
+
+
+def _refit(factor: str, tallies: list[DataFrame], effects: dict[str, DataFrame]) -> DataFrame:
+    """The mean over each level's rows of the logarithm less the other factors' effects so far."""
+    halves = []
+    for other in (name for name in FACTORS if name != factor):
+        tally = next(table for table in tallies if {factor, other} <= set(table.columns))
+        # Both tallies cover all of a level's rows, so each brings in half of the logarithms.
+        rest = F.col("log") / 2
+        if other in effects:
+            tally = lookup(tally, effects[other], [other])
+            rest -= F.col("n") * F.col("effect")
+        halves.append(tally.select(factor, "n", rest.alias("rest")))
+    rows = (F.sum("n") / 2).cast("bigint")
+    return (
+        DataFrame.unionByName(*halves)
+        .groupBy(factor)
+        .agg(rows.alias("n_rows"), (F.sum("rest") / rows).alias("effect"))
+    )

@@ -17,7 +17,7 @@ from panelcast.operators.evaluation import (
     score_models,
 )
 from panelcast.operators.features import add_lag_features, add_rolling_features
-from panelcast.operators.keyed import latest_known, latest_per_key, lookup
+from panelcast.operators.keyed import latest_per_key, lookup
 from panelcast.operators.panel import keyed_rows
 from panelcast.operators.split import Holdout
 from panelcast.spec import SALES, PanelSpec
@@ -102,13 +102,21 @@ def planner_value_added(plans: DataFrame, panel: DataFrame, spec: PanelSpec = SA
     """Per planner and lead time, by how much plans beat the last value known when they were made.
 
     Every valid entry counts, revisions included, because each was a decision at its lead time.
+    A single join hands it its series' history, which holds both the actual and the benchmark.
     """
-    entries = valid_plans(plans, spec).withColumn("eve", F.date_sub("issued_on", 1))
-    history = panel.select(
-        *spec.keys, F.col(spec.date).alias("eve"), F.col(spec.target).alias("benchmark")
+    known = panel.where(F.col(spec.target).isNotNull())
+    weeks = F.sort_array(F.collect_list(F.struct(spec.date, spec.target)))
+    histories = known.groupBy(*spec.keys).agg(
+        weeks[spec.date].alias("dates"), weeks[spec.target].alias("values")
+    )
+    planned_week = F.array_position("dates", F.col(spec.date)).cast("int")
+    closed_weeks = F.size(F.filter("dates", lambda date: date < F.col("issued_on")))
+    scored = lookup(valid_plans(plans, spec), histories, spec.keys, "inner").withColumns(
+        {
+            spec.target: F.get("values", planned_week - 1),
+            "benchmark": F.get("values", closed_weeks - 1),
+        }
     )
-    benchmarks = latest_known(entries, history, spec.keys, "eve", ["benchmark"])
-    scored = lookup(pair_with_actuals(entries, panel, spec), benchmarks, [*spec.keys, "eve"])
     lead_weeks = F.ceil(F.datediff(spec.date, "issued_on") / 7).cast("int").alias("lead_weeks")
     actual = F.col(spec.target)
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.keyed import lookup
 from panelcast.operators.split import Holdout
 from panelcast.spec import SALES, PanelSpec
+from panelcast.workspace import checkpoint
 
 # Short model names and the columns that hold their forecasts.
 BASELINES = {"naive": "naive_prediction", "seasonal": "seasonal_prediction"}
@@ -33,27 +34,31 @@ def overall_mean(train: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
 
 def last_values(train: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
     """Fit the naive baseline: ``last_sales`` and its ``last_date`` for each series with a value."""
-    return (
-        train.where(F.col(spec.target).isNotNull())
-        .groupBy(*spec.keys)
-        .agg(
-            F.max(spec.date).alias("last_date"),
-            F.max_by(spec.target, spec.date).alias("last_sales"),
-        )
-    )
+    known = train.where(F.col(spec.target).isNotNull())
+    return known.groupBy(*spec.keys).agg(*_last_value(spec.date, spec.target))
 
 
 def week_profile(train: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
     """Fit the seasonal baseline: ``n_values`` and ``mean_sales`` per series and ISO week."""
-    return train.groupBy(*spec.keys, F.weekofyear(spec.date).alias(WEEK)).agg(
-        F.count(spec.target).alias("n_values"), F.avg(spec.target).alias("mean_sales")
-    )
+    week = F.weekofyear(spec.date).alias(WEEK)
+    return train.groupBy(*spec.keys, week).agg(*_week_statistics(spec))
 
 
 def mean_of_profile(profile: DataFrame) -> DataFrame:
     """The ``overall_mean`` of the rows behind a ``week_profile``, without reading them again."""
-    total = F.sum(F.col("mean_sales") * F.col("n_values"))
-    return profile.agg(F.try_divide(total, F.sum("n_values")).alias("overall_mean"))
+    return profile.agg(_pooled_mean().alias("overall_mean"))
+
+
+def _last_value(date: str, value: str) -> list[Column]:
+    return [F.max(date).alias("last_date"), F.max_by(value, date).alias("last_sales")]
+
+
+def _week_statistics(spec: PanelSpec) -> list[Column]:
+    return [F.count(spec.target).alias("n_values"), F.avg(spec.target).alias("mean_sales")]
+
+
+def _pooled_mean() -> Column:
+    return F.try_divide(F.sum(F.col("mean_sales") * F.col("n_values")), F.sum("n_values"))
 
 
 def naive_forecast(train: DataFrame, rows: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
@@ -78,12 +83,6 @@ def forecast_from_profile(
     return _with_fallback(lookup(dated, fitted, [*spec.keys, "_week"]).drop("_week"), mean)
 
 
-def _with_fallback(rows: DataFrame, mean: DataFrame) -> DataFrame:
-    own = F.col("prediction")
-    fallback = mean.select("overall_mean").scalar()
-    return rows.withColumns({"prediction": F.coalesce(own, fallback), "used_fallback": own.isNull()})
-
-
 def series_estimates(known: Column, spec: PanelSpec = SALES) -> dict[str, Column]:
     """Both baselines as window expressions over the panel rows that are ``known``.
 
@@ -103,26 +102,48 @@ def forecast_holdout(panel: DataFrame, holdout: Holdout, spec: PanelSpec = SALES
 
     The baselines are frozen at the cutoff: no validation value affects any prediction.
     """
-    return _add_baselines(panel, panel, holdout.is_training(), spec).where(holdout.is_validation())
+    estimates = series_estimates(holdout.is_training(), spec)
+    rows = panel.withColumns({BASELINES[model]: own for model, own in estimates.items()})
+    mean = overall_mean(panel.where(holdout.is_training()), spec)
+    return _with_fallbacks(rows.where(holdout.is_validation()), mean)
 
 
-def forecast_requests(panel: DataFrame, requests: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
-    """Like ``forecast_holdout`` for distinct requested keys, with the whole panel as training."""
-    history = panel.select(*spec.columns)
-    rows = history.withColumn("_requested", F.lit(False)).unionByName(
-        requests.select(*spec.row_key, F.lit(True).alias("_requested")), allowMissingColumns=True
-    )
-    forecasts = _add_baselines(rows, history, F.lit(True), spec)
-    return forecasts.where("_requested").drop("_requested", spec.target)
-
+def forecast_requests(train: DataFrame, rows: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
+    """Add the columns of ``forecast_holdout`` to any rows that name a series and a date.
 
-def _add_baselines(rows: DataFrame, panel: DataFrame, known: Column, spec: PanelSpec) -> DataFrame:
-    estimates = series_estimates(known, spec)
-    fallback = overall_mean(panel.where(known), spec).scalar()
-    estimated = rows.withColumns({BASELINES[model]: own for model, own in estimates.items()})
-    return estimated.withColumns(
+    Both baselines are fitted in one pass, into a single row per series that the rows look up.
+    """
+    weeks = (
+        train.where(F.col(spec.target).isNotNull())
+        .groupBy(*spec.keys, F.weekofyear(spec.date).alias(WEEK))
+        .agg(*_week_statistics(spec), *_last_value(spec.date, spec.target))
+    )
+    fitted = checkpoint(
+        weeks.groupBy(*spec.keys).agg(
+            *_last_value("last_date", "last_sales"),
+            F.map_from_entries(F.collect_list(F.struct(WEEK, "mean_sales"))).alias("week_means"),
+            F.sum("n_values").alias("n_values"),
+            _pooled_mean().alias("mean_sales"),
+        )
+    )
+    models = fitted.select(*spec.keys, F.struct("last_sales", "week_means").alias("_fit"))
+    estimated = lookup(rows, models, spec.keys).withColumns(
         {
-            **{column: F.coalesce(column, fallback) for column in BASELINES.values()},
-            **{f"{model}_fallback": F.isnull(column) for model, column in BASELINES.items()},
+            BASELINES["naive"]: F.col("_fit.last_sales"),
+            BASELINES["seasonal"]: F.try_element_at("_fit.week_means", F.weekofyear(spec.date)),
         }
     )
+    return _with_fallbacks(estimated.drop("_fit"), mean_of_profile(fitted))
+
+
+def _with_fallbacks(rows: DataFrame, mean: DataFrame) -> DataFrame:
+    for model, column in BASELINES.items():
+        rows = _with_fallback(rows, mean, column, f"{model}_fallback")
+    return rows
+
+
+def _with_fallback(
+    rows: DataFrame, mean: DataFrame, column: str = "prediction", flag: str = "used_fallback"
+) -> DataFrame:
+    fallback = mean.select("overall_mean").scalar()
+    return rows.withColumns({column: F.coalesce(column, fallback), flag: F.isnull(column)})

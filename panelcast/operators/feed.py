@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from panelcast.functions.numeric import finite
 from panelcast.operators.baselines import WEEK
 from panelcast.operators.features import REACH, add_features
-from panelcast.operators.keyed import latest_per_key, one_per_key
-from panelcast.operators.panel import all_present, keyed_rows
+from panelcast.operators.keyed import latest_per_key, lookup, one_per_key
+from panelcast.operators.panel import all_present, is_superseded, keyed_rows
 from panelcast.spec import SALES, PanelSpec
 
 # Of two messages about one row, the one that is higher in these columns wins.
@@ -27,10 +27,19 @@ def keyless_messages(messages: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
     return one_per_key(messages.where(~all_present(spec.row_key)), ["message_id"])
 
 
-def apply_messages(panel: DataFrame, winners: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
-    """The panel after each winning message has replaced, added or removed its row."""
-    untouched = panel.join(winners, list(spec.row_key), "left_anti")
-    return untouched.unionByName(winners.where(~F.col("retracted")).select(*panel.columns))
+def _merged_series(panel: DataFrame, winners: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The panel rows and the messages of every touched series, together.
+
+    ``retracted`` is null on panel rows, and ``_live`` marks what remains once messages apply.
+    Stacking the two needs only the shuffle by series that the callers go on to use, where a join
+    on the whole key would need one more.
+    """
+    keys = list(spec.keys)
+    rows = panel.join(winners.select(*keys).distinct(), keys, "left_semi").unionByName(
+        winners.select(*panel.columns, "retracted"), allowMissingColumns=True
+    )
+    live = ~is_superseded(spec, ["retracted"]) & ~F.col("retracted").eqNullSafe(True)
+    return rows.withColumn("_live", live)
 
 
 def features_after(
@@ -41,18 +50,18 @@ def features_after(
     Features only look back, so these are the rows from each series' earliest message onwards.
     Other series are left alone, and older rows are used only as far as a feature reaches.
     """
-    keys = list(spec.keys)
-    touched = winners.groupBy(*keys).agg(F.min(spec.date).alias("_since"))
-    since = F.col("_since")
-    out_of_reach = F.lead(spec.date, REACH).over(spec.timeline()) < since
+    date, since = F.col(spec.date), F.col("_since")
+    first_message = F.min(F.when(F.col("retracted").isNotNull(), date)).over(spec.series())
+    out_of_reach = F.lead(date, REACH).over(spec.timeline()) < since
     history = (
-        apply_messages(panel, winners, spec)
-        .join(touched, keys)
+        _merged_series(panel, winners, spec)
+        .withColumn("_since", first_message)
+        .where("_live")
         .withColumn("_needed", ~out_of_reach.eqNullSafe(True))
         .where("_needed")
+        .select(*panel.columns, since)
     )
-    featured = add_features(history, spec, own_growth)
-    return featured.where(F.col(spec.date) >= since).drop("_since", "_needed")
+    return add_features(history, spec, own_growth).where(date >= since).drop("_since")
 
 
 def profile_changes(panel: DataFrame, winners: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
@@ -60,22 +69,26 @@ def profile_changes(panel: DataFrame, winners: DataFrame, spec: PanelSpec = SALE
 
     ``emptied`` marks the groups that are left without any row.
     """
-    group = [*spec.keys, WEEK]
-    week = F.weekofyear(spec.date).alias(WEEK)
-    changes = winners.select(*spec.row_key, week, "retracted", F.col(spec.target).alias("sent"))
-    before = panel.select(*spec.row_key, week, F.col(spec.target).alias("old")).join(
-        changes, group, "left_semi"
-    )
-    retracted = F.col("retracted")
-    new = F.when(retracted.isNull(), F.col("old")).when(~retracted, F.col("sent"))
+    target, from_panel = F.col(spec.target), F.col("retracted").isNull()
+    old, new = F.when(from_panel, target), F.when(F.col("_live"), target)
     return (
-        before.join(changes, [*group, spec.date], "full")
-        .groupBy(*group)
+        _merged_series(panel.select(*spec.columns), winners, spec)
+        .groupBy(*spec.keys, F.weekofyear(spec.date).alias(WEEK))
         .agg(
-            F.count("old").alias("old_n"),
-            F.avg("old").alias("old_mean"),
+            F.count(old).alias("old_n"),
+            F.avg(old).alias("old_mean"),
             F.count(new).alias("new_n"),
             F.avg(new).alias("new_mean"),
-            F.bool_and(retracted.eqNullSafe(True)).alias("emptied"),
+            (~F.bool_or("_live")).alias("emptied"),
+            F.bool_or(~from_panel).alias("_touched"),
         )
+        .where("_touched")
+        .drop("_touched")
     )
+
+
+def rows_in_touched_weeks(rows: DataFrame, winners: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
+    """The rows that share their series and ISO week with a message."""
+    week = F.weekofyear(spec.date).alias("_week")
+    touched = winners.select(*spec.keys, week)
+    return lookup(rows.select("*", week), touched, touched.columns, "left_semi").drop("_week")

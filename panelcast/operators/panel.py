@@ -13,11 +13,15 @@ from panelcast.functions.calendar import friday_on_or_after
 from panelcast.functions.numeric import finite
 from panelcast.operators.keyed import latest_per_key
 from panelcast.spec import SALES, PanelSpec, require_columns
+from panelcast.workspace import estimated_bytes
 
 # A series is crowded from about PROBE_HITS / PROBE_RATE = 100,000 raw rows.
 PROBE_RATE = 0.0002
 PROBE_HITS = 20
 
+# An input of this size would fit one task even whole, so it is not worth probing.
+SMALL_INPUT_BYTES = 8 * 1024**2
+
 
 def all_present(names: Sequence[str]) -> Column:
     """True where none of the columns is null, in a form that reaches the Parquet scan."""
@@ -43,28 +47,41 @@ def clean_panel(
     candidates = keyed_rows(rows, spec).withColumn(spec.target, finite(F.col(spec.target)))
     if has_crowded_series(candidates, spec):
         return latest_per_key(candidates, spec.row_key, arrival).drop(*arrival)
-    next_date = F.lead(spec.date).over(spec.series().orderBy(spec.date, *arrival))
-    return (
-        candidates.withColumn("_superseded", next_date.eqNullSafe(F.col(spec.date)))
-        .where(~F.col("_superseded"))
-        .drop("_superseded", *arrival)
+    flagged = candidates.withColumn("_superseded", is_superseded(spec, arrival))
+    return flagged.where(~F.col("_superseded")).drop("_superseded", *arrival)
+
+
+def discarded_rows(rows: DataFrame, spec: PanelSpec = SALES, row_id: str = "row_id") -> DataFrame:
+    """The raw rows that ``clean_panel`` leaves out, with the ``reason``; ids must be unique."""
+    keyless, keyed = rows.where(~all_present(spec.row_key)), keyed_rows(rows, spec)
+    if has_crowded_series(keyed, spec):
+        kept = keyed.groupBy(*spec.row_key).agg(F.max(row_id).alias(row_id))
+        superseded = keyed.join(kept, row_id, "left_anti")
+    else:
+        flagged = keyed.withColumn("_superseded", is_superseded(spec, [row_id]))
+        superseded = flagged.where("_superseded").drop("_superseded")
+    return keyless.withColumn("reason", F.lit("null_key")).unionByName(
+        superseded.withColumn("reason", F.lit("superseded"))
     )
 
 
+def is_superseded(spec: PanelSpec, arrival: Sequence[str]) -> Column:
+    """True for a row that has a later copy by the ``arrival`` columns, nulls being earliest."""
+    next_date = F.lead(spec.date).over(spec.series().orderBy(spec.date, *arrival))
+    return next_date.eqNullSafe(F.col(spec.date))
+
+
 def has_crowded_series(rows: DataFrame, spec: PanelSpec = SALES) -> bool:
-    """Probe the key columns for a series with far more rows than any calendar has dates."""
+    """Probe the key columns for a series with far more rows than any calendar has dates.
+
+    The answer only ever chooses between two plans with the same result.
+    """
+    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+        return False
     hits = rows.select(*spec.keys).sample(PROBE_RATE, seed=0).groupBy(*spec.keys).count()
     return not hits.where(F.col("count") >= PROBE_HITS).isEmpty()
 
 
-def discarded_rows(
-    rows: DataFrame, kept_ids: DataFrame, spec: PanelSpec = SALES, row_id: str = "row_id"
-) -> DataFrame:
-    """The raw rows whose unique id is not among ``kept_ids``, with the ``reason``."""
-    reason = F.when(all_present(spec.row_key), "superseded").otherwise("null_key")
-    return rows.join(kept_ids.select(row_id), row_id, "left_anti").withColumn("reason", reason)
-
-
 def validate_panel(rows: DataFrame, spec: PanelSpec = SALES) -> None:
     """Raise ``ValueError`` unless every row has a complete key of its own.
 

@@ -18,6 +18,7 @@ from panelcast.operators.enrich import CONDITIONS, MARKDOWNS, STORE_WEEK, join_s
 from panelcast.operators.keyed import lookup
 from panelcast.operators.panel import all_present
 from panelcast.spec import HOLIDAY, SALES
+from panelcast.workspace import checkpoint
 
 
 def holiday_effect_by_dept(sales: DataFrame) -> DataFrame:
@@ -77,7 +78,10 @@ def correlate_with_conditions(
 
 
 def quarterly_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Quarterly totals of every store, region and the chain, with each one's share of the next."""
+    """Quarterly totals of every store, region and the chain, with each one's share of the next.
+
+    The sales are read once, into store totals from which the higher levels are summed.
+    """
     period = ["year", "quarter"]
     per_store = (
         sales.where(all_present(["date", SALES.target]))
@@ -85,7 +89,8 @@ def quarterly_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
         .agg(F.sum(SALES.target).alias("total_sales"))
     )
     # Inside a struct, a null region equals itself, so stores without one form a region.
-    per_store = join_stores(per_store, stores.select("store", F.struct("region").alias("area")))
+    areas = stores.select("store", F.struct("region").alias("area"))
+    per_store = checkpoint(join_stores(per_store, areas))
     total = F.sum("total_sales").alias("total_sales")
     per_region = per_store.groupBy(*period, "area").agg(total)
     chain = per_region.groupBy(*period).agg(total)

@@ -80,7 +80,7 @@ def one_step_comparison(
 def score_sales_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each planning team's standing plans against the actual sales."""
     data = RetailData(spark, data_dir)
-    return backtest.score_planners(data.plans, data.panel)
+    return backtest.score_planners(data.plans, data.panel_spanning(data.plans))
 
 
 def plan_value_added(spark: SparkSession, data_dir: str) -> DataFrame:

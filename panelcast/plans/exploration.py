@@ -16,6 +16,7 @@ from panelcast.sources.csv_intake import load_csv_folder
 from panelcast.sources.csv_layouts import COVARIATES_CSV, SALES_CSV, STORES_CSV
 from panelcast.sources.tables import OutputFolder
 from panelcast.spec import HOLIDAY
+from panelcast.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +34,10 @@ def exploration_report(
     ``section``, ``label`` and ``value``, ready to chart.
     """
     output = OutputFolder(spark, output_dir)
-    sales, stores, covariates = (
-        load_csv_folder(spark, f"{csv_folder}/{layout.name}", layout, output)
-        for layout in (SALES_CSV, STORES_CSV, COVARIATES_CSV)
+    sales, stores, covariates = side_by_side(
+        spark,
+        lambda layout: load_csv_folder(spark, f"{csv_folder}/{layout.name}", layout, output),
+        [SALES_CSV, STORES_CSV, COVARIATES_CSV],
     )
     joined = enrich(
         sales.select("file_id", "line_no", *SALES_CSV.columns),
@@ -55,7 +57,7 @@ def exploration_report(
         "holiday_uplift": explore.holiday_effect(rows),
         "store_ranking": explore.rank_by_level(explore.level_and_spread(rows, "store"), "store"),
     }
-    stored = {name: output.write(name, table) for name, table in tables.items()}
+    stored = output.write_all(tables)
     log.info("The joined table has %s", stored["profile"].first().asDict())
     for row in stored["preview"].take(PREVIEW_ROWS):
         log.info("%s", row.asDict())

@@ -48,6 +48,11 @@ class RetailData:
         """The sales history with one row per store, department and date: the last one sent."""
         return clean_panel(self.sales)
 
+    def panel_spanning(self, rows: DataFrame) -> DataFrame:
+        """The part of the panel from the rows' first date to their last, cut out at the scan."""
+        first, last = rows.agg(F.min(SALES.date), F.max(SALES.date)).first()
+        return clean_panel(self.sales.where(F.col(SALES.date).between(first, last)))
+
     @cached_property
     def latest_date(self) -> dt.date | None:
         """The last date of the panel, if it has any rows."""

@@ -23,11 +23,9 @@ def sorted_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Every other raw row goes to ``quarantine``, as having a null key or as superseded.
     """
-    sales, output = RetailData(spark, data_dir).sales, OutputFolder(spark, output_dir)
-    winners = clean_panel(sales.withColumn("arrival", F.col("row_id")), arrival=["arrival"])
-    numbered = number_rows(winners, SALES.row_key, "row_index")
-    output.write("quarantine", discarded_rows(sales, numbered))
-    return output.write("panel", numbered.drop("row_id"))
+    data, output = RetailData(spark, data_dir), OutputFolder(spark, output_dir)
+    output.write("quarantine", discarded_rows(data.sales))
+    return output.write("panel", number_rows(data.panel, SALES.row_key, "row_index"))
 
 
 def enriched_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ that a retention policy may remove. A table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.operators.keyed import latest_per_key, lookup
 from panelcast.sources.folders import entries_descending, exists
-from panelcast.workspace import scratch_folder
+from panelcast.workspace import scratch_folder, side_by_side
 
 DELETED = "_deleted"
 
@@ -97,7 +97,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> Commit:
         number = next((commit.number for commit in self._attempts()), 0) + 1
         commit = Commit(number, kind, f"{self.path}/{number:010d}-{kind}")
-        writer = rows.write.options(**self._options, **_MARK_SUCCESS)
+        writer = rows.write.options(**self._options, **_MARK_SUCCESS, **_plain_amounts(rows))
         writer.save(commit.path, self._format, partitionBy=list(partition_by) or None)
         if kind == FULL:
             self._schemas.clear()
@@ -175,6 +175,12 @@ class KeyedTable(StoredTable):
         self.replace(self.entries() if self.precedence else self.read())
 
 
+def _plain_amounts(rows: DataFrame) -> dict[str, str]:
+    """Amounts rarely repeat, and trying a Parquet dictionary on them doubles the time to write."""
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    return {f"parquet.enable.dictionary#{name}": "false" for name in doubles}
+
+
 def _flagged(rows: DataFrame) -> DataFrame:
     return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
 
@@ -204,6 +210,11 @@ class OutputFolder:
         """Replace a table's content, and return it as stored."""
         return self.table(name).replace(rows, partition_by)
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``write`` several independent tables at once."""
+        stored = side_by_side(self.spark, lambda name: self.write(name, tables[name]), tables)
+        return dict(zip(tables, stored))
+
     def read(self, name: str) -> DataFrame:
         """The current content of a table that ``write`` made."""
         return self.table(name).read()
