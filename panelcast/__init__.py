@@ -1 +1,51 @@
-"""Analyse and forecast large panels of weekly time series on Apache Spark."""
+"""Analyse and forecast large panels of weekly time series on Apache Spark.
+
+The names here cover the usual path from raw rows to a comparison of models. Ready-made jobs are
+in ``panelcast.plans`` and ``panelcast.streaming``.
+"""
+
+from panelcast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
+from panelcast.operators.baselines import forecast_holdout, naive_forecast, seasonal_forecast
+from panelcast.operators.evaluation import compare_models, pair_with_actuals, score_models
+from panelcast.operators.features import (
+    add_calendar_features,
+    add_features,
+    add_growth_features,
+    add_lag_features,
+    add_rolling_features,
+    model_inputs,
+)
+from panelcast.operators.panel import clean_panel, validate_panel
+from panelcast.operators.split import Holdout, find_holdout
+from panelcast.session import build_session
+from panelcast.sources.csv_tables import read_csv_table, read_panel_csv
+from panelcast.sources.tables import OutputFolder
+from panelcast.spec import SALES, PanelSpec
+
+__all__ = [
+    "SALES",
+    "BoostedModel",
+    "BoostingSettings",
+    "Holdout",
+    "OutputFolder",
+    "PanelSpec",
+    "add_calendar_features",
+    "add_features",
+    "add_growth_features",
+    "add_lag_features",
+    "add_rolling_features",
+    "build_session",
+    "clean_panel",
+    "compare_models",
+    "find_holdout",
+    "fit_boosted",
+    "forecast_holdout",
+    "model_inputs",
+    "naive_forecast",
+    "pair_with_actuals",
+    "read_csv_table",
+    "read_panel_csv",
+    "score_models",
+    "seasonal_forecast",
+    "validate_panel",
+]

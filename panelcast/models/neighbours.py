@@ -4,6 +4,10 @@ Random planes give every shape a code of signs, and alike shapes tend to share t
 (Charikar, 2002). Spark sorts the shapes by code, each is compared with those sorted near it, and
 the best finds of several independent orderings are merged. Work grows linearly with the number
 of series, and a range sort splits even a mass of identical shapes evenly.
+
+A very large store can fill whole neighbourhoods with its own series. Those are also compared with
+a reserve: the exact peers of a few hundred scouts, which are drawn by lot so that the largest
+stores have the most.
 """
 
 from __future__ import annotations
@@ -14,8 +18,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.spec import SALES, PanelSpec
@@ -29,8 +34,9 @@ CODE_BITS = 62
 # Shapes are searched in runs of this many, each against itself and half a run on either side.
 RUN = 256
 
-# The size of the chain-wide pool that backs up neighbourhoods filled by a single store.
-RESERVE = 4096
+# The reserve is collected and sent to every task; its size is bounded by the product of these.
+SCOUTS = 512
+PEERS_PER_SCOUT = 16
 
 
 def find_peers(
@@ -41,42 +47,56 @@ def find_peers(
     Gives ``peer_rank``, the peer's keys as ``peer_<key>`` and the exact ``similarity``. A series
     gets fewer peers only if fewer exist. The choice is approximate; more ``orderings`` improve it.
     """
-    keys, owner = list(spec.keys), spec.keys[0]
+    keys = list(spec.keys)
     peer_keys = [f"peer_{key}" for key in keys]
-    points = checkpoint(
-        shapes.select(*keys, "shape", F.xxhash64(owner).alias("owner"), F.xxhash64(*keys).alias("lot"))
-    )
-    # Stores take turns, so that the pool holds enough foreign series for every one of them.
-    turn = F.row_number().over(Window.partitionBy("owner").orderBy("lot"))
-    in_turns = points.withColumn("turn", turn).where(F.col("turn") <= count).orderBy("turn", "lot")
-    reserve = in_turns.limit(RESERVE).select(*keys, "shape", "owner").toArrow()
+    hashes = {"owner": F.xxhash64(keys[0]), "lot": F.xxhash64(*keys)}
+    points = checkpoint(shapes.select(*keys, "shape").withColumns(hashes))
+    search = partial(_search, reserve=_reserve(points, count), keys=keys, count=count)
 
     @F.arrow_udf("array<bigint>")
     def codes(shape: pa.Array) -> pa.Array:
         return _sign_codes(_matrix(shape), orderings, seed)
 
-    found_schema = points.select(
+    pair = points.select(
         *keys,
         *(F.col(key).alias(name) for key, name in zip(keys, peer_keys)),
-        F.lit(None).cast("double").alias("similarity"),
-    ).schema.toNullable()
+        F.lit(0.0).alias("similarity"),
+    )
     found = (
         points.select("*", F.posexplode(codes("shape")).alias("ordering", "code"))
         .repartitionByRange("ordering", "code", "lot")
         .sortWithinPartitions("ordering", "code", "lot")
-        .mapInArrow(partial(_search, reserve=reserve, keys=keys, count=count), found_schema)
+        .mapInArrow(search, pair.schema.toNullable())
     )
     best_first = spec.series().orderBy(F.desc("similarity"), *peer_keys)
     return (
-        found.groupBy(*keys, *peer_keys)
+        found.repartition(*keys)
+        .groupBy(*keys, *peer_keys)
         .agg(F.max("similarity").alias("similarity"))
         .select(*keys, F.row_number().over(best_first).alias("peer_rank"), *peer_keys, "similarity")
         .where(F.col("peer_rank") <= count)
     )
 
 
-def _matrix(shapes: pa.Array) -> np.ndarray:
-    return shapes.flatten().to_numpy().reshape(len(shapes), -1)
+def _reserve(points: DataFrame, count: int) -> pa.Table:
+    """The scouts' exact peers, and enough series of different stores that nobody goes short."""
+
+    def first(rows: DataFrame, group: str, order: Column, limit: int) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy(group).orderBy(order))
+        return rows.withColumn("turn", turn).where(F.col("turn") <= limit)
+
+    scouts = points.orderBy("lot").limit(SCOUTS).toArrow()
+    sighting = points.withColumns({"scout": F.col("lot"), "similarity": F.lit(0.0)})
+    sightings = points.mapInArrow(partial(_sight, scouts=scouts), sighting.schema.toNullable())
+    nearest = first(sightings, "scout", F.desc("similarity"), PEERS_PER_SCOUT)
+    # With at most ``count`` from any one store, twice as many hold ``count`` of other stores.
+    varied = first(points, "owner", F.col("lot"), count).orderBy("turn", "lot").limit(2 * count)
+    chosen = nearest.select(*points.columns).union(varied.select(*points.columns))
+    return chosen.distinct().toArrow()
+
+
+def _matrix(shapes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(shapes).to_numpy().reshape(len(shapes), -1)
 
 
 def _sign_codes(vectors: np.ndarray, orderings: int, seed: int) -> pa.Array:
@@ -85,40 +105,50 @@ def _sign_codes(vectors: np.ndarray, orderings: int, seed: int) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(codes.T.ravel(), orderings).cast(pa.list_(pa.int64()))
 
 
+def _closest(
+    seekers: pa.Table, candidates: pa.Table, count: int
+) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """Each seeker's best candidates of other owners, as aligned seekers, peers and similarities."""
+    similarity = _matrix(seekers["shape"]) @ _matrix(candidates["shape"]).T
+    similarity[seekers["owner"].to_numpy()[:, None] == candidates["owner"].to_numpy()] = -np.inf
+    best = np.argpartition(-similarity, min(count, len(candidates)) - 1)[:, :count]
+    scores = np.take_along_axis(similarity, best, axis=1)
+    row, place = np.nonzero(np.isfinite(scores))
+    return seekers.take(row), candidates.take(best[row, place]), scores[row, place]
+
+
+def _sight(batches: Iterator[pa.RecordBatch], scouts: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The shapes in each batch that are most like each scout."""
+    for batch in batches:
+        scout, peers, scores = _closest(scouts, pa.table(batch), PEERS_PER_SCOUT)
+        sighted = peers.append_column("scout", scout["lot"]).append_column("similarity", [scores])
+        yield from sighted.to_batches()
+
+
 def _search(
     batches: Iterator[pa.RecordBatch], reserve: pa.Table, keys: list[str], count: int
 ) -> Iterator[pa.RecordBatch]:
     """The best foreign neighbours of every shape in sorted batches."""
     for batch in batches:
-        own = pa.table(batch).select(reserve.column_names)
-        pool = pa.concat_tables([own, reserve], promote_options="permissive")
-        vectors, owners = _matrix(pool["shape"].combine_chunks()), pool["owner"].to_numpy()
-        for seekers, candidates in _neighbourhoods(batch["ordering"].to_numpy(), owners):
-            similarity = vectors[seekers] @ vectors[candidates].T
-            similarity[owners[seekers, None] == owners[candidates]] = -np.inf
-            best = np.argpartition(-similarity, min(count, len(candidates)) - 1)[:, :count]
-            scores = np.take_along_axis(similarity, best, axis=1)
-            row, place = np.nonzero(np.isfinite(scores))
+        for run, candidates in _neighbourhoods(pa.table(batch), reserve):
+            seekers, peers, scores = _closest(run, candidates, count)
             yield from pa.table(
                 {
-                    **{key: pool[key].take(seekers[row]) for key in keys},
-                    **{f"peer_{key}": pool[key].take(candidates[best[row, place]]) for key in keys},
-                    "similarity": scores[row, place],
+                    **{key: seekers[key] for key in keys},
+                    **{f"peer_{key}": peers[key] for key in keys},
+                    "similarity": scores,
                 }
             ).to_batches()
 
 
-def _neighbourhoods(
-    orderings: np.ndarray, owners: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of seekers and of their candidates, in a batch that is followed by the reserve."""
-    reserve = np.arange(len(orderings), len(owners))
-    for ordering in np.unique(orderings):
-        rows = np.flatnonzero(orderings == ordering)
+def _neighbourhoods(batch: pa.Table, reserve: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Each run of a sorted batch, paired with the shapes that it is to be compared with."""
+    for ordering in batch["ordering"].unique():
+        rows = batch.filter(pc.equal(batch["ordering"], ordering))
         for start in range(0, len(rows), RUN):
-            seekers = rows[start : start + RUN]
+            run = rows[start : start + RUN]
             nearby = rows[max(start - RUN // 2, 0) : start + RUN + RUN // 2]
-            yield seekers, nearby
-            largest_store = np.unique(owners[nearby], return_counts=True)[1].max()
-            if len(nearby) - largest_store < RUN // 2:
-                yield seekers, reserve
+            yield run, nearby
+            largest_store = np.unique(run["owner"], return_counts=True)[1].max()
+            if len(run) - largest_store < RUN // 2:
+                yield run, reserve

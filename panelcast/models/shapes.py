@@ -41,9 +41,11 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 42) -> Data
     """Replace ``shape`` by its k-means ``cluster_id`` and its ``distance`` to the members' mean."""
     points = checkpoint(shapes).withColumn("features", array_to_vector("shape"))
     keys = [name for name in shapes.columns if name != "shape"]
-    if points.isEmpty():
+    # MLlib can fail when asked for more clusters than there are different points.
+    k = points.select("shape").distinct().limit(clusters).count()
+    if k < 2:
         return points.select(*keys, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id")
+    k_means = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id")
     members = k_means.fit(points).transform(points)
     centres = members.groupBy("cluster_id").agg(
         F.array(*(F.avg(F.col("shape")[month]) for month in range(MONTHS))).alias("centre")

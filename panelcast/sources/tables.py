@@ -63,7 +63,10 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's current content."""
-        return self._scan(self._required_commits()[0])
+        rows = self._scan(self._required_commits()[0])
+        if DELETED in rows.columns:
+            raise ValueError(f"{self.path} takes merges; open it with keyed_table to read it")
+        return rows
 
     def commits(self) -> list[Commit]:
         """The complete commits that make up the current content, oldest first."""

@@ -47,7 +47,7 @@ class Ledger(NamedTuple):
         return self.table.merge(self.changes_of(messages))
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """``sales_feed.parquet`` as a stream. As a pattern, the name may be a file or a folder."""
     pattern = f"{literal_pattern(str(data_dir))}/{{sales_feed.parquet}}"
     return file_stream(spark).schema(FEED_SCHEMA).parquet(pattern)
@@ -99,7 +99,7 @@ def stream_panel_upsert(
         quarantine.merge(keyless_messages(messages))
         ledger.record(messages)
 
-    run_stream(read_feed(spark, data_dir), output, take_batch, every)
+    run_stream(_read_feed(spark, data_dir), output, take_batch, every)
     return ledger.table.read().select(*SALES.columns, HOLIDAY, "message_id")
 
 
@@ -112,7 +112,7 @@ def stream_weekly_totals(
         total = F.coalesce(F.sum(SALES.target), F.lit(0.0))
         return rows.groupBy(*STORE_WEEK).agg(F.count("*").alias("n_depts"), total.alias("total_sales"))
 
-    feed, output = read_feed(spark, data_dir), OutputFolder(spark, output_dir)
+    feed, output = _read_feed(spark, data_dir), OutputFolder(spark, output_dir)
     return _keep_summary(feed, output, _sales_ledger(output), STORE_WEEK, totals, every)
 
 
@@ -131,7 +131,7 @@ def stream_series_features(
             .select(*SALES.columns, "lag_1", "lag_2", "lag_4", "rolling_mean_4", "wow_growth")
         )
 
-    feed, output = read_feed(spark, data_dir), OutputFolder(spark, output_dir)
+    feed, output = _read_feed(spark, data_dir), OutputFolder(spark, output_dir)
     return _keep_summary(feed, output, _sales_ledger(output), SALES.keys, newest, every)
 
 
@@ -154,7 +154,7 @@ def stream_forecast_monitor(
         forecasts = forecast_from_profile(profile, fit, rows)
         return score_models(forecasts, {"seasonal": "prediction"}, [SALES.date]).drop("model")
 
-    feed = read_feed(spark, data_dir).where(F.col(SALES.date) > F.lit(fit.first().last_date))
+    feed = _read_feed(spark, data_dir).where(F.col(SALES.date) > F.lit(fit.first().last_date))
     return _keep_summary(feed, output, _sales_ledger(output), [SALES.date], scores, every)
 
 
@@ -183,6 +183,6 @@ def stream_reporting_delay(
             F.max("delay_days").alias("max_delay_days"),
         )
 
-    feed, output = read_feed(spark, data_dir), OutputFolder(spark, output_dir)
+    feed, output = _read_feed(spark, data_dir), OutputFolder(spark, output_dir)
     ledger = Ledger(output.keyed_table("deliveries", [*store_day, "message_id"]), deliveries)
     return _keep_summary(feed, output, ledger, store_day, counts, every)

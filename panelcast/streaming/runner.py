@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from panelcast.sources.folders import exists
 from panelcast.sources.tables import OutputFolder
 
 # A backlog is worked off in batches of about this size, so that a failure loses little.
@@ -25,10 +26,12 @@ def run_stream(
     every: str | None = None,
 ) -> None:
     """Pass each batch to ``take_batch``, which must be safe to repeat, until the stream ends."""
+    progress = f"{output.path}/progress"
+    is_first_run = not exists(output.spark, progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         rows.writeStream.foreachBatch(lambda batch, _: take_batch(batch))
-        .option("checkpointLocation", f"{output.path}/progress")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )
@@ -36,3 +39,6 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if is_first_run and not any(batch.numInputRows for batch in query.recentProgress):
+        # Nothing has ever arrived, so the job's tables still have to be created, empty.
+        take_batch(output.spark.createDataFrame([], rows.schema))
