@@ -48,7 +48,8 @@ def fit_exponential_smoothing(
         start = F.struct(F.get(values, 0).alias("level"), F.lit(0.0).alias("squares"))
         return F.aggregate(F.slice(values, 2, steps), start, advance, finish)
 
-    as_good = F.filter("fits", lambda one: one["fit_rmse"] <= F.array_min("fits.fit_rmse") + RESIDUE)
+    lowest = F.array_min("fits.fit_rmse")
+    as_good = F.filter("fits", lambda one: one["fit_rmse"] <= lowest + RESIDUE)
     return (
         _known_values(train, spec)
         .where(steps > 0)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import METRICS, mae
-from panelcast.functions.numeric import finite
+from panelcast.functions.numeric import RESIDUE, finite
 from panelcast.operators.baselines import BASELINES, overall_mean, series_estimates
 from panelcast.operators.evaluation import (
     REPORT_DECIMALS,
@@ -23,7 +23,11 @@ from panelcast.operators.split import Holdout
 from panelcast.spec import SALES, PanelSpec
 
 # One-step models and the feature that is their forecast.
-ONE_STEP_MODELS = {"previous_row": "lag_1", "mean_of_4": "rolling_mean_4", "previous_year": "lag_52"}
+ONE_STEP_MODELS = {
+    "previous_row": "lag_1",
+    "mean_of_4": "rolling_mean_4",
+    "previous_year": "lag_52",
+}
 
 
 def backtest_baselines(
@@ -39,17 +43,14 @@ def backtest_baselines(
     training_means = panel.agg(
         F.array(*(F.avg(F.when(fold.is_training(), F.col(spec.target))) for fold in folds))
     ).scalar()
-    forecasts = [
-        F.when(
-            fold.is_validation(),
-            F.struct(
-                F.lit(number).alias("fold"),
-                F.lit(fold.cutoff).alias("cutoff"),
-                *(own.alias(name) for name, own in series_estimates(fold.is_training(), spec).items()),
-            ),
-        )
-        for number, fold in enumerate(folds, start=1)
-    ]
+
+    def forecast_in(number: int, fold: Holdout) -> Column:
+        estimates = series_estimates(fold.is_training(), spec)
+        fields = {"fold": F.lit(number), "cutoff": F.lit(fold.cutoff), **estimates}
+        forecast = F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.when(fold.is_validation(), forecast)
+
+    forecasts = [forecast_in(number, fold) for number, fold in enumerate(folds, start=1)]
     rows = (
         panel.select(spec.target, F.coalesce(*forecasts).alias("forecast"))
         .select(spec.target, "forecast.*")
@@ -72,6 +73,28 @@ def score_one_step_models(panel: DataFrame, holdout: Holdout, spec: PanelSpec =
     return score_models(rows, ONE_STEP_MODELS, actual=spec.target, decimals=REPORT_DECIMALS)
 
 
+def score_bands(bands: DataFrame, validation: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
+    """Per ``horizon``, the shares of actuals below, above and within their series' band.
+
+    A series' first known validation value meets its band for horizon 1, and so on.
+    """
+    actual, lower, upper = F.col(spec.target), F.col("lower_bound"), F.col("upper_bound")
+    known = validation.where(actual.isNotNull())
+    outcomes = known.withColumn("horizon", F.row_number().over(spec.timeline()))
+    below, above = actual < lower - RESIDUE, actual > upper + RESIDUE
+    shares = {"share_below": below, "share_above": above, "coverage": ~(below | above)}
+    return (
+        bands.join(outcomes, [*spec.keys, "horizon"])
+        .where(lower.isNotNull())
+        .groupBy("horizon")
+        .agg(
+            F.count("*").alias("scored_rows"),
+            *(F.avg(holds.cast("int")).alias(name) for name, holds in shares.items()),
+            F.avg(upper - lower).alias("mean_width"),
+        )
+    )
+
+
 def valid_plans(plans: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
     """The plan entries that name a row, give an amount and were made before the week closed."""
     in_time = F.col("issued_on") < F.col(spec.date)

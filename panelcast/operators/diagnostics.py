@@ -81,7 +81,10 @@ def measure_drift(featured: DataFrame, features: Sequence[str], holdout: Holdout
         per_side.select("side", F.inline("summaries"))
         .groupBy("feature")
         .agg(
-            *(figure(side, name) for name in ("null_share", "mean") for side in (TRAIN, VALIDATION)),
+            figure(TRAIN, "null_share"),
+            figure(VALIDATION, "null_share"),
+            figure(TRAIN, "mean"),
+            figure(VALIDATION, "mean"),
             figure(TRAIN, "std"),
         )
         .withColumn("mean_shift", F.try_divide(shift, without_residue(F.col("train_std"))))

@@ -27,7 +27,9 @@ GROWTH_BASES = {"wow_growth": 1, "yoy_growth": 52}
 ROLLING_STATISTICS = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
 
 LAG_FEATURES = tuple(f"lag_{lag}" for lag in LAGS)
-ROLLING_FEATURES = tuple(f"rolling_{name}_{width}" for width in WIDTHS for name in ROLLING_STATISTICS)
+ROLLING_FEATURES = tuple(
+    f"rolling_{name}_{width}" for width in WIDTHS for name in ROLLING_STATISTICS
+)
 HISTORY_FEATURES = (*LAG_FEATURES, *ROLLING_FEATURES, *GROWTH_BASES)
 
 # No standard feature looks further back than this; the previous row's yearly growth sets it.

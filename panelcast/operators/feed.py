@@ -87,7 +87,9 @@ def profile_changes(panel: DataFrame, winners: DataFrame, spec: PanelSpec = SALE
     )
 
 
-def rows_in_touched_weeks(rows: DataFrame, winners: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
+def rows_in_touched_weeks(
+    rows: DataFrame, winners: DataFrame, spec: PanelSpec = SALES
+) -> DataFrame:
     """The rows that share their series and ISO week with a message."""
     week = F.weekofyear(spec.date).alias("_week")
     touched = winners.select(*spec.keys, week)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
@@ -36,15 +36,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     not so if the table was just grouped by the same key. Joining on a hash of the key as well
     gives the join shuffles of its own, and changes no match.
     """
-    route = F.hash(*on)
-    joined = rows.withColumn(_ROUTE, route).join(
+    joined = rows.withColumn(_ROUTE, F.hash(*on)).join(
         table.withColumn(_ROUTE, F.hash(*_typed_like(rows, on))), [*on, _ROUTE], how
     )
     added = [name for name in joined.columns if name not in (*rows.columns, _ROUTE)]
     return joined.select(*rows.columns, *added)
 
 
-def _typed_like(rows: DataFrame, names: Sequence[str]) -> list:
+def _typed_like(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """The named columns in the types they have in ``rows``, since a hash depends on the type."""
     return [F.col(name).try_cast(rows.schema[name].dataType) for name in names]
 

@@ -13,14 +13,10 @@ from panelcast.functions.calendar import friday_on_or_after
 from panelcast.functions.numeric import finite
 from panelcast.operators.keyed import latest_per_key
 from panelcast.spec import SALES, PanelSpec, require_columns
-from panelcast.workspace import estimated_bytes
 
-# A series is crowded from about PROBE_HITS / PROBE_RATE = 100,000 raw rows.
-PROBE_RATE = 0.0002
-PROBE_HITS = 20
-
-# An input of this size would fit one task even whole, so it is not worth probing.
-SMALL_INPUT_BYTES = 8 * 1024**2
+# A series is crowded from about PROBE_HITS / PROBE_RATE = 15,000 raw rows.
+PROBE_RATE = 0.001
+PROBE_HITS = 15
 
 
 def all_present(names: Sequence[str]) -> Column:
@@ -76,8 +72,6 @@ def has_crowded_series(rows: DataFrame, spec: PanelSpec = SALES) -> bool:
 
     The answer only ever chooses between two plans with the same result.
     """
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
-        return False
     hits = rows.select(*spec.keys).sample(PROBE_RATE, seed=0).groupBy(*spec.keys).count()
     return not hits.where(F.col("count") >= PROBE_HITS).isEmpty()
 

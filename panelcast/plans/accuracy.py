@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.models.smoothing import naive_intervals
 from panelcast.operators import backtest
 from panelcast.operators.baselines import BASELINES, forecast_holdout
 from panelcast.operators.evaluation import (
     STANDARD_METRICS,
     best_model_per_series,
     largest_misses,
+    score_by_holiday,
     score_models,
 )
 from panelcast.operators.split import HOLDOUT_DATES, successive_holdouts
@@ -30,7 +32,9 @@ def errors_by_store(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_D
     return tidy(score_models(forecasts, BASELINES, ["store"], metrics=[*STANDARD_METRICS, "bias"]))
 
 
-def errors_by_horizon(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES) -> DataFrame:
+def errors_by_horizon(
+    spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES
+) -> DataFrame:
     """Show how both baselines' errors grow with the distance from the cutoff."""
     forecasts = _baseline_forecasts(spark, data_dir, holdout)
     scores = score_models(forecasts, BASELINES, ["date", "horizon"])
@@ -64,7 +68,8 @@ def rolling_origin_backtest(
     Fold 1 is the latest, and every fold trains only on what came before it.
     """
     data = RetailData(spark, data_dir)
-    scores = backtest.backtest_baselines(data.panel, successive_holdouts(data.sales, holdout, folds))
+    blocks = successive_holdouts(data.sales, holdout, folds)
+    scores = backtest.backtest_baselines(data.panel, blocks)
     return scores.select("fold", "model", "cutoff", "scored_rows", *STANDARD_METRICS)
 
 
@@ -87,3 +92,23 @@ def plan_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, by lead time, whether planners beat the last sales known on the day they planned."""
     data = RetailData(spark, data_dir)
     return tidy(backtest.planner_value_added(data.plans, data.panel))
+
+
+def holiday_weighted_errors(
+    spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES, holiday_weight: float = 5.0
+) -> DataFrame:
+    """Score both baselines with holiday weeks counting extra, since a miss costs most in those."""
+    forecasts = _baseline_forecasts(spark, data_dir, holdout)
+    return score_by_holiday(forecasts, BASELINES, holiday_weight)
+
+
+def interval_calibration(
+    spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES
+) -> DataFrame:
+    """Check, by horizon, how often held-out sales stay in the 80% bands drawn at the cutoff.
+
+    Safety stock rests on these bands, and ``share_above`` is how often it would have run out.
+    """
+    data = RetailData(spark, data_dir)
+    train, validation = data.holdout(holdout).split(data.panel)
+    return backtest.score_bands(naive_intervals(train, horizons=holdout), validation)

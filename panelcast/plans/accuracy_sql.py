@@ -1,5 +1,6 @@
 """What the accuracy jobs return, in DuckDB's SQL."""
 
+from panelcast.plans.forecasts_sql import naive_bands
 from panelcast.plans.inputs_sql import BASELINES, KEYED, PANEL, SERIES, SPLIT, errors
 
 _VALID_PLANS = f"""
@@ -101,3 +102,27 @@ SELECT planner, ceil((p.date - issued_on) / 7)::INT AS lead_weeks, count(*) AS s
 FROM paired p ASOF JOIN known b ON p.store = b.store AND p.dept = b.dept AND issued_on > b.date
 GROUP BY planner, lead_weeks
 """
+
+HOLIDAY_WEIGHTED_ERRORS = f"""
+WITH {PANEL}, {BASELINES},
+misses AS (
+    SELECT model, abs(prediction - scored.weekly_sales) AS miss, isholiday IS TRUE AS holiday
+    FROM scored JOIN panel USING (store, dept, date)
+)
+SELECT model, count(*) AS scored_rows, count(*) FILTER (holiday) AS holiday_rows,
+    avg(miss) FILTER (holiday) AS holiday_mae, avg(miss) FILTER (NOT holiday) AS other_mae,
+    sum(miss * if(holiday, 5, 1)) / sum(if(holiday, 5, 1)) AS weighted_mae
+FROM misses GROUP BY model
+"""
+
+INTERVAL_CALIBRATION = f"""
+WITH {PANEL}, {SPLIT}, {naive_bands("train")},
+outcomes AS (
+    SELECT *, row_number() OVER ({SERIES}) AS horizon FROM validation WHERE weekly_sales IS NOT NULL
+)
+SELECT horizon, count(*) AS scored_rows,
+    avg((weekly_sales < lower_bound - 1e-6)::INT) AS share_below,
+    avg((weekly_sales > upper_bound + 1e-6)::INT) AS share_above,
+    1 - share_below - share_above AS coverage, avg(upper_bound - lower_bound) AS mean_width
+FROM bands JOIN outcomes USING (store, dept, horizon) WHERE n_changes >= 10 GROUP BY horizon
+"""

@@ -48,7 +48,9 @@ holidays AS (
         avg(weekly_sales) AS holiday_mean
     FROM dated WHERE isholiday GROUP BY ALL
 ),
-ordinary AS (SELECT dept, avg(weekly_sales) AS other_mean FROM dated WHERE NOT isholiday GROUP BY ALL)
+ordinary AS (
+    SELECT dept, avg(weekly_sales) AS other_mean FROM dated WHERE NOT isholiday GROUP BY ALL
+)
 SELECT *, (holiday_mean / nullif(other_mean, 0) - 1) * 100 AS uplift_pct
 FROM holidays LEFT JOIN ordinary USING (dept)
 """

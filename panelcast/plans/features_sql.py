@@ -111,8 +111,10 @@ SELECT store, dept, date,
         SELECT sum(if(dept = p.dept, weekly_sales, NULL)) / nullif(sum(weekly_sales), 0)
         FROM earlier WHERE store = p.store AND date = p.date
     ) AS prev_store_share,
-    (SELECT avg(weekly_sales) FROM earlier WHERE dept = p.dept AND date = p.date AND store <> p.store)
-        AS dept_prev_mean
+    (
+        SELECT avg(weekly_sales) FROM earlier
+        WHERE dept = p.dept AND date = p.date AND store <> p.store
+    ) AS dept_prev_mean
 FROM panel p
 """
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.additive import TrendSeason, forecast_each_series
+from panelcast.models.blending import blend_baselines
 from panelcast.models.pooling import forecast_new_series, split_store_forecasts
 from panelcast.models.smoothing import fit_exponential_smoothing, naive_intervals
 from panelcast.operators.baselines import (
@@ -37,7 +38,9 @@ def forecast_naive(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DA
     return _one_baseline(RetailData(spark, data_dir), holdout, "naive")
 
 
-def forecast_seasonal(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES) -> DataFrame:
+def forecast_seasonal(
+    spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES
+) -> DataFrame:
     """Forecast every held-out row by its series' mean sales in that week of earlier years."""
     return tidy(_one_baseline(RetailData(spark, data_dir), holdout, "seasonal"))
 
@@ -82,7 +85,9 @@ def forecast_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_new_series(data.panel, data.requests, data.stores)
 
 
-def forecast_top_down(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES) -> DataFrame:
+def forecast_top_down(
+    spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES
+) -> DataFrame:
     """Forecast each store's total and split it over departments, so that the two levels agree.
 
     The shares come from as many dates before the cutoff as are held out after it.
@@ -116,3 +121,10 @@ def forecast_trend_season(
     data = RetailData(spark, data_dir)
     split = data.holdout(holdout)
     return forecast_each_series(data.panel.select(*SALES.columns), split, TrendSeason())
+
+
+def forecast_blend(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES) -> DataFrame:
+    """Forecast the held-out rows by the mix of both baselines that suited each series before."""
+    data = RetailData(spark, data_dir)
+    split, trial = require_training(successive_holdouts(data.sales, holdout, 2), holdout)
+    return tidy(blend_baselines(data.panel.select(*SALES.columns), split, trial))

@@ -62,7 +62,8 @@ FROM pooled
 FORECAST_TOP_DOWN = f"""
 WITH {PANEL}, {SPLIT},
 shares AS (
-    SELECT store, dept, sum(weekly_sales) / sum(sum(weekly_sales)) OVER (PARTITION BY store) AS share
+    SELECT store, dept,
+        sum(weekly_sales) / sum(sum(weekly_sales)) OVER (PARTITION BY store) AS share
     FROM train JOIN calendar USING (date) WHERE age <= 24 AND weekly_sales > 0 GROUP BY store, dept
 ),
 wanted AS (SELECT *, unnest((SELECT list(date) FROM calendar WHERE age <= 12)) AS date FROM shares),
@@ -72,19 +73,28 @@ SELECT w.store, dept, date, share, mean AS store_prediction, share * mean AS pre
 FROM wanted w LEFT JOIN seasons s ON w.store = s.store AND weekofyear(date) = week
 """
 
-FORECAST_INTERVALS = f"""
-WITH {PANEL},
+
+def naive_bands(table: str) -> str:
+    """``bands``, the naive forecast's band for each series of a table and each horizon."""
+    return f"""
 changes AS (
     SELECT *, weekly_sales - lag(weekly_sales, horizon) OVER (
         PARTITION BY store, dept, horizon ORDER BY date
     ) AS change
-    FROM (SELECT *, unnest(range(1, 13))::INT AS horizon FROM panel WHERE weekly_sales IS NOT NULL)
-)
-SELECT store, dept, horizon, arg_max(weekly_sales, date) AS prediction, count(change) AS n_changes,
-    if(n_changes >= 10, prediction + quantile_cont(change, 0.1), NULL) AS lower_bound,
-    if(n_changes >= 10, prediction + quantile_cont(change, 0.9), NULL) AS upper_bound
-FROM changes GROUP BY store, dept, horizon
-"""
+    FROM (
+        SELECT *, unnest(range(1, 13))::INT AS horizon FROM {table} WHERE weekly_sales IS NOT NULL
+    )
+),
+bands AS (
+    SELECT store, dept, horizon, arg_max(weekly_sales, date) AS prediction,
+        count(change) AS n_changes,
+        if(n_changes >= 10, prediction + quantile_cont(change, 0.1), NULL) AS lower_bound,
+        if(n_changes >= 10, prediction + quantile_cont(change, 0.9), NULL) AS upper_bound
+    FROM changes GROUP BY store, dept, horizon
+)"""
+
+
+FORECAST_INTERVALS = f"WITH {PANEL}, {naive_bands('panel')} SELECT * FROM bands"
 
 FORECAST_EXPONENTIAL_SMOOTHING = f"""
 WITH RECURSIVE {PANEL}, {SPLIT},
@@ -108,3 +118,24 @@ fits AS (
 )
 SELECT * FROM fits QUALIFY alpha = min(alpha) OVER (PARTITION BY store, dept)
 """
+
+FORECAST_BLEND = f"""
+WITH {PANEL}, {SPLIT},
+aged AS (FROM panel JOIN calendar USING (date)),
+estimates AS (
+    SELECT v.store, v.dept, v.date, v.weekly_sales, v.age <= 12 AS held_out,
+        arg_max(t.weekly_sales, t.date) AS naive,
+        avg(t.weekly_sales) FILTER (weekofyear(t.date) = weekofyear(v.date)) - naive AS gap
+    FROM aged v LEFT JOIN aged t
+        ON v.store = t.store AND v.dept = t.dept AND t.age > if(v.age <= 12, 12, 24)
+    WHERE v.age <= 24 GROUP BY v.store, v.dept, v.date, v.weekly_sales, v.age
+),
+weights AS (
+    SELECT store, dept, sum(gap * (weekly_sales - naive)) / sum(gap * gap) AS best
+    FROM estimates WHERE NOT held_out AND weekly_sales IS NOT NULL AND abs(gap) >= 1e-6 GROUP BY ALL
+)
+SELECT store, dept, date, weekly_sales,
+    least(greatest(coalesce(best, 0.5), 0), 1) AS seasonal_weight,
+    coalesce(naive + seasonal_weight * gap, naive, (FROM overall)) AS prediction
+FROM estimates LEFT JOIN weights USING (store, dept) WHERE held_out
+"""

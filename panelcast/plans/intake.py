@@ -14,7 +14,9 @@ from panelcast.sources.tables import OutputFolder
 from panelcast.spec import SALES
 
 
-def load_sales_csv(spark: SparkSession, csv_folder: str, output_dir: str | None = None) -> DataFrame:
+def load_sales_csv(
+    spark: SparkSession, csv_folder: str, output_dir: str | None = None
+) -> DataFrame:
     """Load sales files into the typed table ``sales``, setting bad files and lines aside.
 
     Every valid line is kept with its file and line number, repeats included.
@@ -23,7 +25,9 @@ def load_sales_csv(spark: SparkSession, csv_folder: str, output_dir: str | None
     return rows.select("file_id", F.col("line_no").cast("int"), *SALES_CSV.columns)
 
 
-def load_stores_csv(spark: SparkSession, csv_folder: str, output_dir: str | None = None) -> DataFrame:
+def load_stores_csv(
+    spark: SparkSession, csv_folder: str, output_dir: str | None = None
+) -> DataFrame:
     """Load store lists into the table ``stores``, which holds each store's latest entry."""
     rows = load_csv_folder(spark, csv_folder, STORES_CSV, OutputFolder(spark, output_dir))
     return rows.select(*STORES_CSV.columns, "file_id")

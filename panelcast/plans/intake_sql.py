@@ -10,7 +10,8 @@ def csv_lines(kind: str) -> str:
     SELECT file_id, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
     FROM (
         SELECT file_id,
-            regexp_split_to_array(regexp_replace(content, '^' || chr(65279), ''), '\\r?\\n') AS texts
+            regexp_split_to_array(regexp_replace(content, '^' || chr(65279), ''), '\\r?\\n')
+                AS texts
         FROM csv_files WHERE kind = '{kind}'
     )
 ),
@@ -45,7 +46,8 @@ def typed(name: str, sql_type: str) -> str:
         "BOOLEAN": "(?i)true|false",
     }[sql_type]
     value = text(name)
-    return f"if(regexp_full_match({value}, '{pattern}'), try_cast({value} AS {sql_type}), NULL) AS {name}"
+    well_written = f"regexp_full_match({value}, '{pattern}')"
+    return f"if({well_written}, try_cast({value} AS {sql_type}), NULL) AS {name}"
 
 
 LOADED_SALES = f"""{csv_lines("sales")},

@@ -66,7 +66,8 @@ def covariates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = RetailData(spark, data_dir)
     known = latest_known(data.sales, data.covariate_rows, STORE, "date", CONDITIONS)
-    return known.select(*STORE_WEEK, *CONDITIONS, F.datediff("date", "cpi_date").alias("cpi_age_days"))
+    cpi_age = F.datediff("date", "cpi_date").alias("cpi_age_days")
+    return known.select(*STORE_WEEK, *CONDITIONS, cpi_age)
 
 
 def panel_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ ASOF LEFT JOIN known a ON g.store = a.store AND g.dept = a.dept AND g.friday < a
 
 COVARIATES_AS_OF = f"""
 WITH {COVARIATES},
-selling AS (SELECT DISTINCT store, date FROM dept_sales WHERE store IS NOT NULL AND date IS NOT NULL)
+selling AS (
+    SELECT DISTINCT store, date FROM dept_sales WHERE store IS NOT NULL AND date IS NOT NULL
+)
 SELECT s.store, s.date,
     arg_max(temperature, c.date) AS temperature, arg_max(fuel_price, c.date) AS fuel_price,
     arg_max(cpi, c.date) AS cpi, arg_max(unemployment, c.date) AS unemployment,

@@ -8,7 +8,8 @@ WITH {MERGED}
 SELECT m.*,
     CASE WHEN w.date IS NULL THEN 'kept' WHEN p.date IS NULL THEN 'inserted' ELSE 'updated' END
         AS origin
-FROM merged m LEFT JOIN winners w USING (store, dept, date) LEFT JOIN panel p USING (store, dept, date)
+FROM merged m
+LEFT JOIN winners w USING (store, dept, date) LEFT JOIN panel p USING (store, dept, date)
 """
 
 FEATURE_REFRESH = f"""

@@ -46,7 +46,9 @@ class Commit:
 class StoredTable:
     """A table that every write replaces as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str):
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str
+    ):
         self.spark = spark
         self.path = path
         self._format = file_format
@@ -145,7 +147,8 @@ class KeyedTable(StoredTable):
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The live rows; with ``within``, only those that match one of its rows.
 
-        ``within`` holds some of the key columns. It is applied before commits are reconciled.
+        ``within`` holds some of the key columns. It is applied before commits are reconciled, and
+        its dates, of which the calendar has few, let the scan skip the files of other dates.
         """
         return _live(self.entries(within))
 
@@ -160,6 +163,9 @@ class KeyedTable(StoredTable):
 
         first, *later = self._required_commits()
         base = narrowed(scan(first))
+        if within is not None and later:
+            for name in _date_columns(within):
+                base = base.where(F.col(name).isin(within.agg(F.collect_set(name)).first()[0]))
         if not later:
             return base.drop("_commit")
         contested = narrowed(reduce(DataFrame.unionByName, map(scan, later)))
@@ -171,11 +177,16 @@ class KeyedTable(StoredTable):
         return untouched.unionByName(winners).select(*base.columns).drop("_commit")
 
     def compact(self) -> None:
-        """Fold all pending changes into a full commit.
+        """Fold all pending changes into a full commit, sorted by date so that reads can skip.
 
         With a precedence, deletions are kept, as they must still beat older rows that come late.
         """
-        self.replace(self.entries() if self.precedence else self.read())
+        rows = self.entries() if self.precedence else self.read()
+        self.replace(rows.orderBy(*_date_columns(rows.select(*self.keys)), *self.keys))
+
+
+def _date_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "date"]
 
 
 def _plain_amounts(rows: DataFrame) -> dict[str, str]:

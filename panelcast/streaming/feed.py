@@ -109,8 +109,8 @@ def stream_weekly_totals(
     """Keep each store's weekly total current while reports, corrections and retractions arrive."""
 
     def totals(rows: DataFrame) -> DataFrame:
-        total = F.coalesce(F.sum(SALES.target), F.lit(0.0))
-        return rows.groupBy(*STORE_WEEK).agg(F.count("*").alias("n_depts"), total.alias("total_sales"))
+        total = F.coalesce(F.sum(SALES.target), F.lit(0.0)).alias("total_sales")
+        return rows.groupBy(*STORE_WEEK).agg(F.count("*").alias("n_depts"), total)
 
     feed, output = _read_feed(spark, data_dir), OutputFolder(spark, output_dir)
     return _keep_summary(feed, output, _sales_ledger(output), STORE_WEEK, totals, every)

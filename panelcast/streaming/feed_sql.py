@@ -38,7 +38,8 @@ SELECT date, count(*) AS scored_rows, {errors()} FROM forecasts GROUP BY date
 
 STREAM_REPORTING_DELAY = """
 WITH messages AS (
-    SELECT DISTINCT message_id, store, sent_at::DATE AS sent_day, sent_day - date AS delay, retracted
+    SELECT DISTINCT message_id, store, retracted,
+        sent_at::DATE AS sent_day, sent_day - date AS delay
     FROM sales_feed WHERE store IS NOT NULL AND date IS NOT NULL
 )
 SELECT store, sent_day, count(*) AS n_messages, count(*) FILTER (delay > 7) AS n_late,

@@ -65,11 +65,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the rows' size, from file sizes. It runs no job; unknown is huge."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

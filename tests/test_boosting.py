@@ -21,10 +21,12 @@ from panelcast import (
     fit_boosted,
     model_inputs,
     naive_forecast,
+    pair_with_actuals,
     score_models,
 )
 from panelcast.models import boosting
 from panelcast.models.recursive import forecast_recursively
+from panelcast.operators.feed import winning_messages
 from panelcast.plans import boosted, comparison, refresh_sql
 from panelcast.plans.inputs import RetailData
 from panelcast.workspace import checkpoint
@@ -189,6 +191,16 @@ def test_saved_model_scores_new_weeks_without_training_again(
     assert rmse_of(first) < rmse_of(naive_forecast(data.panel, actuals))
 
 
+def test_requested_weeks_beat_naive_on_the_sales_that_were_later_reported(spark, small_chain):
+    forecasts = boosted.boosted_requested_weeks(spark, small_chain)
+    data = RetailData(spark, small_chain)
+    reported = winning_messages(data.feed).where("NOT retracted")
+    naive = naive_forecast(data.panel, data.requests)
+    assert rows_of(forecasts, *SALES.row_key) == rows_of(data.requests)
+    errors = [rmse_of(pair_with_actuals(rows, reported)) for rows in (forecasts, naive)]
+    assert errors[0] < errors[1]
+
+
 def test_both_covariate_models_beat_naive_on_every_scored_row(
     spark, small_chain, tmp_path, naive_rmse
 ):
