@@ -16,11 +16,6 @@ CONDITIONS = ("temperature", "fuel_price", "cpi", "unemployment")
 MEASURES = ("temperature", "fuel_price", *MARKDOWNS, "cpi", "unemployment")
 
 
-def of_listed_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """The rows whose store is in the store list."""
-    return lookup(sales, stores, STORE, "left_semi")
-
-
 def join_stores(sales: DataFrame, stores: DataFrame, how: str = "inner") -> DataFrame:
     """Add each row's store attributes. By default, rows of unlisted stores drop out.
 

@@ -43,6 +43,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.select(*rows.columns, *added)
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all of its columns."""
+    return lookup(rows, keys, keys.columns, "left_semi")
+
+
 def _typed_like(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """The named columns in the types they have in ``rows``, since a hash depends on the type."""
     return [F.col(name).try_cast(rows.schema[name].dataType) for name in names]

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import explore, trading
-from panelcast.operators.enrich import enrich, of_listed_stores
+from panelcast.operators.enrich import enrich
+from panelcast.operators.keyed import matching
 from panelcast.plans.inputs import RetailData
 from panelcast.plans.results import tidy
 from panelcast.sources.csv_intake import load_csv_folder
@@ -91,41 +92,46 @@ def _list_figures(tables: dict[str, DataFrame]) -> DataFrame:
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size, date range and numbers of stores and departments of listed stores' sales."""
-    return explore.profile(RetailData(spark, data_dir).listed_sales)
+    data = RetailData(spark, data_dir)
+    return explore.profile(data.sales, within=data.listed)
 
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five rows of the joined sales table, for a look at what the joins give."""
     data = RetailData(spark, data_dir)
-    first = explore.first_rows(data.listed_sales, PREVIEW_ROWS, "row_id")
+    first = explore.first_rows(matching(data.sales, data.listed), PREVIEW_ROWS, "row_id")
     return explore.first_rows(enrich(first, data.stores, data.covariates), PREVIEW_ROWS, "row_id")
 
 
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the listed stores' sales for every date."""
-    return explore.totals_by_date(RetailData(spark, data_dir).listed_sales)
+    data = RetailData(spark, data_dir)
+    return explore.totals_by_date(data.sales, within=data.listed)
 
 
 def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the weekly department sales of each calendar month, with all years pooled."""
-    return explore.means_by_month(RetailData(spark, data_dir).listed_sales)
+    data = RetailData(spark, data_dir)
+    return explore.means_by_month(data.sales, within=data.listed)
 
 
 def holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean sales in holiday weeks with those in other weeks."""
-    return explore.holiday_effect(RetailData(spark, data_dir).listed_sales)
+    data = RetailData(spark, data_dir)
+    return explore.holiday_effect(data.sales, within=data.listed)
 
 
 def store_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the listed stores by mean weekly department sales, with the spread within each."""
     data = RetailData(spark, data_dir)
-    levels = of_listed_stores(explore.level_and_spread(data.sales, "store"), data.stores)
+    levels = matching(explore.level_and_spread(data.sales, "store"), data.listed)
     return explore.rank_by_level(levels, "store")
 
 
 def holiday_uplift_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which departments gain or lose in each holiday week of the year."""
-    return tidy(trading.holiday_effect_by_dept(RetailData(spark, data_dir).listed_sales))
+    data = RetailData(spark, data_dir)
+    return tidy(trading.holiday_effect_by_dept(matching(data.sales, data.listed)))
 
 
 def markdown_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

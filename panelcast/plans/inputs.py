@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import finite
-from panelcast.operators.enrich import MEASURES, STORE, STORE_WEEK, of_listed_stores
+from panelcast.operators.enrich import MEASURES, STORE, STORE_WEEK
 from panelcast.operators.feed import MESSAGE_ORDER
 from panelcast.operators.keyed import one_per_key
 from panelcast.operators.panel import clean_panel, keyed_rows
@@ -38,11 +38,6 @@ class RetailData:
         rows = self.table("dept_sales", ["row_id", *SALES.columns])
         return rows.withColumn(SALES.target, finite(F.col(SALES.target)))
 
-    @cached_property
-    def listed_sales(self) -> DataFrame:
-        """The sales rows of stores that are in the store list."""
-        return of_listed_stores(self.sales, self.stores)
-
     @cached_property
     def panel(self) -> DataFrame:
         """The sales history with one row per store, department and date: the last one sent."""
@@ -67,6 +62,11 @@ class RetailData:
         """The store list."""
         return self.table("stores", STORE)
 
+    @cached_property
+    def listed(self) -> DataFrame:
+        """Just the ``store`` column of the store list."""
+        return self.stores.select(*STORE)
+
     @cached_property
     def covariate_rows(self) -> DataFrame:
         """Every row of the store-week covariates, copies included, with finite or null measures."""

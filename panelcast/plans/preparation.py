@@ -35,7 +35,8 @@ def enriched_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     data = RetailData(spark, data_dir)
     joined = enrich(data.sales, data.stores, data.covariates)
-    in_order = joined.orderBy(*map(F.asc_nulls_last, SALES.row_key))
+    # The unique row id lets the sort split even a key with masses of copies between tasks.
+    in_order = joined.orderBy(*map(F.asc_nulls_last, SALES.row_key), "row_id")
     return OutputFolder(spark, output_dir).write("enriched", in_order)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.operators.keyed import latest_per_key, lookup
+from panelcast.operators.keyed import latest_per_key, matching
 from panelcast.sources.folders import entries_descending, exists
 from panelcast.workspace import scratch_folder, side_by_side
 
@@ -159,7 +159,7 @@ class KeyedTable(StoredTable):
             return self._scan(commit).withColumn("_commit", F.lit(commit.number))
 
         def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if within is None else lookup(rows, within, within.columns, "left_semi")
+            return rows if within is None else matching(rows, within)
 
         first, *later = self._required_commits()
         base = narrowed(scan(first))

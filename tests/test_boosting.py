@@ -90,6 +90,20 @@ def test_the_model_kept_is_the_one_with_the_lowest_validation_error(model, sides
     assert rmse_of(model.predict(sides[1])) == pytest.approx(min(model.curve))
 
 
+@pytest.mark.parametrize(
+    ("curve", "wanted"),
+    [
+        ([], 4),
+        ([5, 4, 4, 6], 1),
+        ([5, 4, 4, 6, 4], 0),
+        ([5, 6, 6, 4], 3),
+        ([9, 8, 7, 6, 5, 4, 3], 1),
+    ],
+)
+def test_only_a_strictly_lower_error_renews_the_patience(curve, wanted):
+    assert boosting.trees_until_stop(curve, SHORT) == wanted
+
+
 def test_training_stops_when_patience_runs_out(sides, monkeypatch, caplog):
     train, validation = sides
     first_tree = fit_boosted(train, model_inputs(train), replace(SHORT, max_rounds=1))
