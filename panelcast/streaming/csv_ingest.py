@@ -9,8 +9,9 @@ from panelcast.operators.keyed import latest_per_key
 from panelcast.sources.csv_intake import ORIGIN, parse_files
 from panelcast.sources.csv_layouts import SALES_CSV
 from panelcast.sources.tables import OutputFolder
-from panelcast.sources.text_lines import scan_text
+from panelcast.sources.text_lines import empty_files, scan_text
 from panelcast.streaming.runner import file_stream, run_stream
+from panelcast.workspace import side_by_side
 
 
 def stream_csv_ingest(
@@ -19,7 +20,8 @@ def stream_csv_ingest(
     """Watch a folder for sales files and keep a typed ``panel`` with one row per key.
 
     The last line of the file with the highest delivery number wins, whenever that file lands.
-    Faults never stop the stream: they go to ``refused_files`` and ``rejected_lines``.
+    Faults never stop the stream: they go to ``refused_files`` and ``rejected_lines``. Each
+    file is read once, so write it elsewhere and move it in when it is complete.
     """
     output = OutputFolder(spark, output_dir)
     panel = output.keyed_table("panel", SALES_CSV.keys, precedence=ORIGIN)
@@ -27,10 +29,13 @@ def stream_csv_ingest(
     rejected_lines = output.keyed_table("rejected_lines", ["file", "line_no"])
 
     def take_batch(lines: DataFrame) -> None:
-        with parse_files(lines, SALES_CSV) as intake:
-            refused_files.merge(intake.refused_files)
-            rejected_lines.merge(intake.rejected_lines)
-            panel.merge(latest_per_key(intake.rows, SALES_CSV.keys, ORIGIN))
+        with parse_files(lines, SALES_CSV, empty_files(spark, csv_folder)) as intake:
+            changes = {
+                panel: latest_per_key(intake.rows, SALES_CSV.keys, ORIGIN),
+                rejected_lines: intake.rejected_lines,
+                refused_files: intake.refused_files,
+            }
+            side_by_side(spark, lambda table: table.merge(changes[table]), changes)
 
     run_stream(scan_text(file_stream(spark), csv_folder), output, take_batch, every)
     return panel.read().select(*SALES_CSV.columns, "file_id", F.col("line_no").cast("int"))

@@ -84,5 +84,5 @@ def test_csv_stream_prefers_the_later_file_whenever_it_lands(spark, tmp_path):
         (1, 2, day("2020-01-03"), -4.0, None, 2, 2),
     ]
     refused = output.keyed_table("refused_files", ["file"]).read()
-    assert rows_of(refused, "file_id") == [(4,), (5,), (6,), (7,), (8,)]
+    assert rows_of(refused, "file_id") == [(3,), (4,), (5,), (6,), (7,), (8,)]
     assert output.keyed_table("rejected_lines", ["file", "line_no"]).read().count() == 16
