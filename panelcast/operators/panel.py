@@ -30,27 +30,32 @@ def keyed_rows(rows: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
 
 
 def clean_panel(
-    rows: DataFrame, spec: PanelSpec = SALES, arrival: Sequence[str] = ("row_id",)
+    rows: DataFrame,
+    spec: PanelSpec = SALES,
+    arrival: Sequence[str] = ("row_id",),
+    crowded: bool | None = None,
 ) -> DataFrame:
     """Keep, for every complete key, the row that arrived last; it wins whole, nulls included.
 
     Copies are normally dropped inside the shuffle and sort by series that features and baselines
     need anyway, so a job over raw rows shuffles once. That would send all copies of a key to one
-    task, so if some series is crowded with them they are aggregated away first, at the price of a
-    second shuffle. Either way gives the same rows.
+    task, so if some series is ``crowded`` with them they are aggregated away first, at the price of
+    a second shuffle. Either way gives the same rows. By default, ``has_crowded_series`` decides.
     """
     require_columns(rows, [*spec.columns, *arrival])
     candidates = keyed_rows(rows, spec).withColumn(spec.target, finite(F.col(spec.target)))
-    if has_crowded_series(candidates, spec):
+    if has_crowded_series(rows, spec) if crowded is None else crowded:
         return latest_per_key(candidates, spec.row_key, arrival).drop(*arrival)
     flagged = candidates.withColumn("_superseded", is_superseded(spec, arrival))
     return flagged.where(~F.col("_superseded")).drop("_superseded", *arrival)
 
 
-def discarded_rows(rows: DataFrame, spec: PanelSpec = SALES, row_id: str = "row_id") -> DataFrame:
+def discarded_rows(
+    rows: DataFrame, spec: PanelSpec = SALES, row_id: str = "row_id", crowded: bool | None = None
+) -> DataFrame:
     """The raw rows that ``clean_panel`` leaves out, with the ``reason``; ids must be unique."""
     keyless, keyed = rows.where(~all_present(spec.row_key)), keyed_rows(rows, spec)
-    if has_crowded_series(keyed, spec):
+    if has_crowded_series(rows, spec) if crowded is None else crowded:
         kept = keyed.groupBy(*spec.row_key).agg(F.max(row_id).alias(row_id))
         superseded = keyed.join(kept, row_id, "left_anti")
     else:
@@ -72,8 +77,8 @@ def has_crowded_series(rows: DataFrame, spec: PanelSpec = SALES) -> bool:
 
     The answer only ever chooses between two plans with the same result.
     """
-    hits = rows.select(*spec.keys).sample(PROBE_RATE, seed=0).groupBy(*spec.keys).count()
-    return not hits.where(F.col("count") >= PROBE_HITS).isEmpty()
+    probed = keyed_rows(rows, spec).select(*spec.keys).sample(PROBE_RATE, seed=0)
+    return not probed.groupBy(*spec.keys).count().where(F.col("count") >= PROBE_HITS).isEmpty()
 
 
 def validate_panel(rows: DataFrame, spec: PanelSpec = SALES) -> None:

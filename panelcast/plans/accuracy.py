@@ -110,5 +110,6 @@ def interval_calibration(
     Safety stock rests on these bands, and ``share_above`` is how often it would have run out.
     """
     data = RetailData(spark, data_dir)
-    train, validation = data.holdout(holdout).split(data.panel)
+    split = data.holdout(holdout)
+    train, validation = map(data.panel_where, (split.is_training(), split.is_validation()))
     return backtest.score_bands(naive_intervals(train, horizons=holdout), validation)

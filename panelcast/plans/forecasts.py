@@ -51,7 +51,7 @@ def series_last_value(
     """Fit and store the naive baseline, as ``last_values``, showing how stale each value is."""
     data = RetailData(spark, data_dir)
     split = data.holdout(holdout)
-    fitted = last_values(data.panel.where(split.is_training()))
+    fitted = last_values(data.panel_where(split.is_training()))
     age = F.datediff(F.lit(split.cutoff), "last_date")
     return OutputFolder(spark, output_dir).write("last_values", fitted.withColumn("age_days", age))
 
@@ -65,7 +65,7 @@ def seasonal_profile(
     """
     data, output = RetailData(spark, data_dir), OutputFolder(spark, output_dir)
     split = data.holdout(holdout)
-    profile = output.write("profile", tidy(week_profile(data.panel.where(split.is_training()))))
+    profile = output.write("profile", tidy(week_profile(data.panel_where(split.is_training()))))
     output.write("overall_mean", mean_of_profile(profile))
     return profile
 
@@ -108,7 +108,7 @@ def forecast_exponential_smoothing(
     """Fit simple exponential smoothing to every series, each with its own smoothing weight."""
     data = RetailData(spark, data_dir)
     split = data.holdout(holdout)
-    return tidy(fit_exponential_smoothing(data.panel.where(split.is_training())))
+    return tidy(fit_exponential_smoothing(data.panel_where(split.is_training())))
 
 
 def forecast_trend_season(

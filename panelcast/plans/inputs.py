@@ -6,14 +6,14 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import finite
 from panelcast.operators.enrich import MEASURES, STORE, STORE_WEEK
 from panelcast.operators.feed import MESSAGE_ORDER
 from panelcast.operators.keyed import one_per_key
-from panelcast.operators.panel import clean_panel, keyed_rows
+from panelcast.operators.panel import clean_panel, has_crowded_series, keyed_rows
 from panelcast.operators.split import Holdout, find_holdout, latest_dates
 from panelcast.spec import SALES, require_columns
 
@@ -38,15 +38,24 @@ class RetailData:
         rows = self.table("dept_sales", ["row_id", *SALES.columns])
         return rows.withColumn(SALES.target, finite(F.col(SALES.target)))
 
+    @cached_property
+    def crowded(self) -> bool:
+        """Whether some series of the sales history was sent in masses of copies."""
+        return has_crowded_series(self.sales)
+
     @cached_property
     def panel(self) -> DataFrame:
         """The sales history with one row per store, department and date: the last one sent."""
-        return clean_panel(self.sales)
+        return clean_panel(self.sales, crowded=self.crowded)
+
+    def panel_where(self, condition: Column) -> DataFrame:
+        """The panel rows that meet a condition on their key, which is applied at the scan."""
+        return clean_panel(self.sales.where(condition), crowded=self.crowded)
 
     def panel_spanning(self, rows: DataFrame) -> DataFrame:
-        """The part of the panel from the rows' first date to their last, cut out at the scan."""
+        """The part of the panel from the rows' first date to their last."""
         first, last = rows.agg(F.min(SALES.date), F.max(SALES.date)).first()
-        return clean_panel(self.sales.where(F.col(SALES.date).between(first, last)))
+        return self.panel_where(F.col(SALES.date).between(first, last))
 
     @cached_property
     def latest_date(self) -> dt.date | None:

@@ -9,7 +9,7 @@ from panelcast.operators.enrich import CONDITIONS, STORE, STORE_WEEK, enrich
 from panelcast.operators.gaps import fill_weekly_gaps
 from panelcast.operators.keyed import latest_known
 from panelcast.operators.ordering import number_rows
-from panelcast.operators.panel import clean_panel, discarded_rows
+from panelcast.operators.panel import discarded_rows
 from panelcast.operators.quality import audit_joins, audit_raw_rows, describe_series, find_anomalies
 from panelcast.operators.split import HOLDOUT_DATES, TRAIN, VALIDATION, summarise_split
 from panelcast.plans.inputs import RetailData
@@ -24,8 +24,11 @@ def sorted_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Every other raw row goes to ``quarantine``, as having a null key or as superseded.
     """
     data, output = RetailData(spark, data_dir), OutputFolder(spark, output_dir)
-    output.write("quarantine", discarded_rows(data.sales))
-    return output.write("panel", number_rows(data.panel, SALES.row_key, "row_index"))
+    tables = {
+        "panel": number_rows(data.panel, SALES.row_key, "row_index"),
+        "quarantine": discarded_rows(data.sales, crowded=data.crowded),
+    }
+    return output.write_all(tables)["panel"]
 
 
 def enriched_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,12 +49,9 @@ def time_split(
     """Store the panel as ``train`` and ``validation``, cut at one date, and summarise both."""
     data, output = RetailData(spark, data_dir), OutputFolder(spark, output_dir)
     split = data.holdout(holdout)
-    # All copies of a key share its date, so each side can be cut at the scan and cleaned alone.
-    train, validation = (
-        output.write(side, clean_panel(rows))
-        for side, rows in zip((TRAIN, VALIDATION), split.split(data.sales))
-    )
-    return summarise_split(train.unionByName(validation), split)
+    sides = {TRAIN: split.is_training(), VALIDATION: split.is_validation()}
+    stored = output.write_all({side: data.panel_where(dates) for side, dates in sides.items()})
+    return summarise_split(stored[TRAIN].unionByName(stored[VALIDATION]), split)
 
 
 def gap_filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
