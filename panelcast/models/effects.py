@@ -1,63 +1,106 @@
-"""Separating a store's own sales level from its department mix and the weeks it was open."""
+"""Separating a store's own sales level from its department mix and the weeks it was open.
+
+The logarithm of sales is taken as the sum of a department, a date and a store effect, and each
+sweep refits the three in turn, holding the other two fixed (backfitting). All that a refit needs
+from the rows is how often each pair of levels occurs together. So the panel is read once into a
+graph with a node for every level, and a refit is one pass of the effects along its edges.
+"""
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.keyed import lookup
 from panelcast.sources.tables import OutputFolder
 from panelcast.spec import SALES
-from panelcast.workspace import cached, side_by_side
+from panelcast.workspace import checkpoint
 
 FACTORS = ("dept", "date", "store")
 
+# A node is a factor's place in FACTORS and one of its levels.
+NODE = ("factor", "level")
 
-def fit_store_effects(panel: DataFrame, sweeps: int = 10) -> DataFrame:
-    """Each store's ``n_rows`` with positive sales and its ``effect``; the effects sum to zero.
+# What one effect takes up in a join's hash table.
+EFFECT_BYTES = 96
 
-    The logarithm of sales is taken as the sum of a department, a date and a store effect. Each
-    sweep refits the three in turn, holding the other two fixed (backfitting). All that a refit
-    needs from the rows is how often each pair of levels occurs together, so the panel is read
-    once into three small tallies and the sweeps run on those.
-    """
+
+def fit_store_effects(panel: DataFrame, sweeps: int = 10) -> DataFrame:
+    """Each store's ``n_rows`` with positive sales and its ``effect``; the effects sum to zero."""
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, got {sweeps}")
-    spark = panel.sparkSession
-    scratch = OutputFolder(spark)
-    positive = panel.where(F.col(SALES.target) > 0)
-    with cached(positive.select(*FACTORS, F.log(SALES.target).alias("log"))) as logs:
-
-        def tally(pair: tuple[str, str]) -> DataFrame:
-            counted = logs.groupBy(*pair).agg(F.count("*").alias("n"), F.sum("log").alias("log"))
-            return scratch.write("_".join(pair), counted)
-
-        tallies = side_by_side(spark, tally, combinations(FACTORS, 2))
-
-    # Storing each refit cuts the lineage and tells Spark whether it is small enough to broadcast.
-    effects: dict[str, DataFrame] = {}
-    for factor in FACTORS * sweeps:
-        effects[factor] = scratch.write(factor, _refit(factor, tallies, effects))
-    stores = effects["store"]
-    return stores.withColumn("effect", F.col("effect") - stores.agg(F.avg("effect")).scalar())
-
-
-def _refit(factor: str, tallies: list[DataFrame], effects: dict[str, DataFrame]) -> DataFrame:
-    """The mean over each level's rows of the logarithm less the other factors' effects so far."""
-    halves = []
-    for other in (name for name in FACTORS if name != factor):
-        tally = next(table for table in tallies if {factor, other} <= set(table.columns))
-        # Both tallies cover all of a level's rows, so each brings in half of the logarithms.
-        rest = F.col("log") / 2
-        if other in effects:
-            tally = lookup(tally, effects[other], [other])
-            rest -= F.col("n") * F.col("effect")
-        halves.append(tally.select(factor, "n", rest.alias("rest")))
-    rows = (F.sum("n") / 2).cast("bigint")
-    return (
-        DataFrame.unionByName(*halves)
-        .groupBy(factor)
-        .agg(rows.alias("n_rows"), (F.sum("rest") / rows).alias("effect"))
+    scratch = OutputFolder(panel.sparkSession)
+    edges = scratch.write("edges", _edges(panel))
+    # Each row of a level is counted on two of its edges, one to each of the other factors.
+    nodes = scratch.write(
+        "nodes",
+        edges.groupBy(F.col("to.factor"), F.col("to.level")).agg(
+            (F.sum("n") / 2).cast("bigint").alias("n_rows"),
+            (F.sum("log") / F.sum("n")).alias("mean_log"),
+        ),
+    )
+    size = nodes.count() * EFFECT_BYTES
+    refits = [_Refit(place, nodes, edges, size) for place in range(len(FACTORS))]
+
+    effects = nodes.select(*NODE, F.lit(0.0).alias("effect"))
+    for _ in range(sweeps):
+        for refit in refits:
+            effects = refit(effects)
+        effects = checkpoint(effects)
+
+    stores = effects.where(F.col("factor") == FACTORS.index("store"))
+    centred = F.col("effect") - stores.agg(F.avg("effect")).scalar()
+    return stores.join(nodes, list(NODE)).select(
+        F.col("level").alias("store"), "n_rows", centred.alias("effect")
+    )
+
+
+def _edges(panel: DataFrame) -> DataFrame:
+    """From every node ``to`` each one that shares rows with it: their number and sum of logs."""
+
+    def node(place: int) -> Column:
+        level = F.col(FACTORS[place]).cast("bigint").alias("level")
+        return F.when(level.isNotNull(), F.struct(F.lit(place).alias("factor"), level))
+
+    tallies = (
+        panel.where(F.col(SALES.target) > 0)
+        .withColumn("date", F.unix_date("date"))
+        .groupingSets(list(combinations(FACTORS, 2)), *FACTORS)
+        .agg(F.count("*").alias("n"), F.sum(F.log(SALES.target)).alias("log"))
     )
+    first, middle, last = map(node, range(len(FACTORS)))
+    ends = F.array(F.coalesce(first, middle), F.coalesce(last, middle))
+    return tallies.select("n", "log", ends.alias("ends"), F.posexplode(ends)).select(
+        "col.*", F.get("ends", 1 - F.col("pos")).alias("to"), "n", "log"
+    )
+
+
+class _Refit:
+    """Sets one factor's effects to each level's mean log less the mean of the other effects.
+
+    The other factors' nodes hand their effect to themselves. The effects are then read just once
+    per refit, so the plan of a sweep grows with the number of factors and not exponentially.
+    """
+
+    def __init__(self, factor: int, nodes: DataFrame, edges: DataFrame, effects_bytes: int):
+        refitted, itself = F.col("factor") == factor, F.struct(*NODE).alias("to")
+        pulls = edges.where(F.col("to.factor") == factor).withColumn("share", -F.col("n"))
+        loops = nodes.where(~refitted).select(*NODE, itself, F.lit(1).alias("share"))
+        self._routes = pulls.select(*loops.columns).union(loops)
+        self._own = nodes.where(refitted).select(
+            *NODE, (F.col("mean_log") * F.col("n_rows")).alias("amount"), "n_rows"
+        )
+        self._effects_bytes = effects_bytes
+        self._amount = (F.col("share") * F.col("effect")).alias("amount")
+        self._effect = (F.sum("amount") / F.coalesce(F.max("n_rows"), F.lit(1))).alias("effect")
+
+    def __call__(self, effects: DataFrame) -> DataFrame:
+        return (
+            lookup(self._routes, effects, NODE, "inner", self._effects_bytes)
+            .select("to.*", self._amount)
+            .unionByName(self._own, allowMissingColumns=True)
+            .groupBy(*NODE)
+            .agg(self._effect)
+        )

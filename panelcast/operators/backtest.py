@@ -83,15 +83,16 @@ def score_bands(bands: DataFrame, validation: DataFrame, spec: PanelSpec = SALES
     outcomes = known.withColumn("horizon", F.row_number().over(spec.timeline()))
     below, above = actual < lower - RESIDUE, actual > upper + RESIDUE
     shares = {"share_below": below, "share_above": above, "coverage": ~(below | above)}
+    # Rows without a band drop out of the aggregates. A filter would work each band out again.
     return (
         bands.join(outcomes, [*spec.keys, "horizon"])
-        .where(lower.isNotNull())
         .groupBy("horizon")
         .agg(
-            F.count("*").alias("scored_rows"),
+            F.count(lower).alias("scored_rows"),
             *(F.avg(holds.cast("int")).alias(name) for name, holds in shares.items()),
             F.avg(upper - lower).alias("mean_width"),
         )
+        .where(F.col("scored_rows") > 0)
     )
 
 

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A table whose size has been measured is broadcast up to this many bytes.
+MAX_BROADCAST_BYTES = 256 * 1024**2
+
 _ROUTE = "_route"
 
 
@@ -27,18 +30,27 @@ def one_per_key(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return copies.groupBy(*keys).agg(*others).select(*copies.columns)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    table_bytes: int | None = None,
+) -> DataFrame:
     """Join many ``rows``, whose keys may be hot, to a ``table`` with one row per key.
 
-    Lookup tables here all grow with the data, so none is forced into a broadcast. Spark
-    broadcasts one while its size is under the session's threshold and otherwise splits the hot
+    Lookup tables here all grow with the data. One is broadcast only if it is known to be small,
+    from its measured ``table_bytes`` or by Spark's own threshold. Otherwise Spark splits the hot
     partitions of ``rows``. It can only split a join whose shuffles serve nothing else, which is
     not so if the table was just grouped by the same key. Joining on a hash of the key as well
     gives the join shuffles of its own, and changes no match.
     """
-    joined = rows.withColumn(_ROUTE, F.hash(*on)).join(
-        table.withColumn(_ROUTE, F.hash(*_typed_like(rows, on))), [*on, _ROUTE], how
-    )
+    if table_bytes is not None and table_bytes <= MAX_BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(table), list(on), how)
+    else:
+        joined = rows.withColumn(_ROUTE, F.hash(*on)).join(
+            table.withColumn(_ROUTE, F.hash(*_typed_like(rows, on))), [*on, _ROUTE], how
+        )
     added = [name for name in joined.columns if name not in (*rows.columns, _ROUTE)]
     return joined.select(*rows.columns, *added)
 

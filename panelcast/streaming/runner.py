@@ -9,10 +9,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from panelcast.sources.folders import exists
 from panelcast.sources.tables import OutputFolder
+from panelcast.workspace import setting
 
 # A backlog is worked off in batches of about this size, so that a failure loses little.
 BATCH_BYTES = 64 * 1024**3
 
+# Left at its default, this makes Spark start a task for every file of a batch, just to look it up.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for arriving files that takes every file, however old its timestamp."""
@@ -29,16 +33,13 @@ def run_stream(
     progress = f"{output.path}/progress"
     is_first_run = not exists(output.spark, progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(lambda batch, _: take_batch(batch))
-        .option("checkpointLocation", progress)
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = rows.writeStream.foreachBatch(lambda batch, _: take_batch(batch)).trigger(**trigger)
+    with setting(output.spark, LISTING_TASKS, output.spark.sparkContext.defaultParallelism):
+        query = writer.start(checkpointLocation=progress)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if is_first_run and not any(batch.numInputRows for batch in query.recentProgress):
         # Nothing has ever arrived, so the job's tables still have to be created, empty.
         take_batch(output.spark.createDataFrame([], rows.schema))
