@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -45,11 +46,24 @@ INPUT_HELP = {
     "csv_path": "CSV file, or folder of files with one header",
 }
 
-# Job parameters that can be set from the command line, with their type and meaning.
+# Job parameters that can be set from the command line.
 OPTIONS = {
-    "output_dir": (str, "folder for the job's tables (default: a new one in the shared folder)"),
-    "holdout": (int, "number of latest dates to validate on (default: 12)"),
-    "every": (str, "keep running and look for input this often, such as '5 minutes'"),
+    "output_dir": {"help": "folder for the job's tables (default: a new one in the shared folder)"},
+    "holdout": {"type": int, "help": "number of latest dates to validate on (default: 12)"},
+    "every": {"help": "keep running and look for input this often, such as '5 minutes'"},
+    "lags": {"type": int, "nargs": "+", "help": "how many rows back each lag looks"},
+    "widths": {"type": int, "nargs": "+", "help": "how many rows each rolling frame covers"},
+    "folds": {"type": int, "help": "number of successive cutoffs"},
+    "changepoints": {"action": "store_true", "help": "enter the changepoint model as well"},
+    "own_growth": {"action": "store_true", "help": "use growth that reveals the row's own sales"},
+    "scope": {"choices": ("series", "panel"), "help": "how far rolling frames may reach"},
+}
+
+# Fields of the boosting settings that can be set for any job that trains trees.
+BOOSTING_OPTIONS = {
+    "max_rounds": {"type": int, "help": "most trees to grow"},
+    "learning_rate": {"type": float, "help": "weight of each tree"},
+    "max_trees_per_pass": {"type": int, "help": "trees grown together; 1 is strict boosting"},
 }
 
 
@@ -79,18 +93,26 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter in INPUT_HELP:
                 command.add_argument(parameter, help=INPUT_HELP[parameter])
             elif parameter in OPTIONS:
-                kind, meaning = OPTIONS[parameter]
-                flag = "--" + parameter.replace("_", "-")
-                command.add_argument(flag, type=kind, help=meaning, default=argparse.SUPPRESS)
+                _add_options(command, {parameter: OPTIONS[parameter]})
+            elif parameter == "settings":
+                _add_options(command, BOOSTING_OPTIONS)
         command.add_argument("--save", help="new folder for the whole result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, options: dict[str, dict]) -> None:
+    for name, details in options.items():
+        command.add_argument("--" + name.replace("_", "-"), default=argparse.SUPPRESS, **details)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    if changes := {name: options.pop(name) for name in BOOSTING_OPTIONS if name in options}:
+        usual = inspect.signature(job).parameters["settings"].default
+        options["settings"] = replace(usual, **changes)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
     spark = build_session()

@@ -103,7 +103,13 @@ def forecast_holdout(panel: DataFrame, holdout: Holdout, spec: PanelSpec = SALES
     The baselines are frozen at the cutoff: no validation value affects any prediction.
     """
     estimates = series_estimates(holdout.is_training(), spec)
-    rows = panel.withColumns({BASELINES[model]: own for model, own in estimates.items()})
+    weeks = {date.isocalendar().week for date in holdout.dates}
+    # Only the held-out weeks of the year go on to the seasonal baseline, which sorts them again.
+    rows = (
+        panel.withColumn(BASELINES["naive"], estimates["naive"])
+        .where(F.weekofyear(spec.date).isin(weeks))
+        .withColumn(BASELINES["seasonal"], estimates["seasonal"])
+    )
     mean = overall_mean(panel.where(holdout.is_training()), spec)
     return _with_fallbacks(rows.where(holdout.is_validation()), mean)
 

@@ -58,28 +58,26 @@ def decompose(panel: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
 def measure_drift(featured: DataFrame, features: Sequence[str], holdout: Holdout) -> DataFrame:
     """Per feature, its missing share and mean on each side, and the shift in training deviations.
 
-    The features are aggregated as columns and only the two resulting rows are unpivoted.
+    Values are grouped by the feature's place in the list, which is cheaper to hash than its name.
     """
-    summaries = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("feature"),
-                ((F.count("*") - F.count(name)) / F.count("*")).alias("null_share"),
-                F.avg(name).alias("mean"),
-                F.stddev_samp(name).alias("std"),
-            )
-            for name in features
+    per_side = (
+        featured.where(holdout.is_training() | holdout.is_validation())
+        .select(holdout.is_training().alias("training"), F.posexplode(F.array(*features)))
+        .groupBy("pos", "training")
+        .agg(
+            ((F.count("*") - F.count("col")) / F.count("*")).alias("null_share"),
+            F.avg("col").alias("mean"),
+            F.stddev_samp("col").alias("std"),
         )
     )
-    per_side = featured.groupBy(holdout.side().alias("side")).agg(summaries.alias("summaries"))
 
     def figure(side: str, name: str) -> Column:
-        return F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
+        on_side = F.col("training") == (side == TRAIN)
+        return F.max(F.when(on_side, F.col(name))).alias(f"{side}_{name}")
 
     shift = F.col("validation_mean") - F.col("train_mean")
     return (
-        per_side.select("side", F.inline("summaries"))
-        .groupBy("feature")
+        per_side.groupBy(F.get(F.lit(list(features)), "pos").alias("feature"))
         .agg(
             figure(TRAIN, "null_share"),
             figure(VALIDATION, "null_share"),

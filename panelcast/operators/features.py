@@ -38,6 +38,8 @@ REACH = max(*LAGS, *WIDTHS, max(GROWTH_BASES.values()) + 1)
 # Rows per independently computed stretch of the panel, for frames that cross series.
 STRETCH_ROWS = 4000
 
+Scope = Literal["series", "panel"]
+
 
 def add_calendar_features(rows: DataFrame, date: str = SALES.date) -> DataFrame:
     """Add the 13 calendar columns. The date may be a date, a timestamp or ISO text."""
@@ -57,7 +59,7 @@ def add_rolling_features(
     panel: DataFrame,
     spec: PanelSpec = SALES,
     widths: Sequence[int] = WIDTHS,
-    scope: Literal["series", "panel"] = "series",
+    scope: Scope = "series",
 ) -> DataFrame:
     """Add ``rolling_<mean|std|min|max>_<w>`` over the w rows before each row, never itself.
 
@@ -129,12 +131,14 @@ def add_growth_features(
     )
 
 
-def add_features(panel: DataFrame, spec: PanelSpec = SALES, own_growth: bool = True) -> DataFrame:
-    """Add all 38 standard features."""
+def add_features(
+    panel: DataFrame, spec: PanelSpec = SALES, own_growth: bool = True, scope: Scope = "series"
+) -> DataFrame:
+    """Add all 38 standard features, with the options of the growth and the rolling features."""
     return (
         panel.transform(add_calendar_features, spec.date)
         .transform(add_lag_features, spec)
-        .transform(add_rolling_features, spec)
+        .transform(add_rolling_features, spec, scope=scope)
         .transform(add_growth_features, spec, own_growth)
     )
 

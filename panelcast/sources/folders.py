@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()`` in one call to the JVM, where PySpark makes several for each file."""
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    names = strings.join("\r\n", scan._jdf.inputFiles())
+    return names.split("\r\n") if names else []
+
+
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)

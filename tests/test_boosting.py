@@ -24,6 +24,7 @@ from panelcast import (
     pair_with_actuals,
     score_models,
 )
+from panelcast.cli import main
 from panelcast.models import boosting
 from panelcast.models.encoding import training_set
 from panelcast.models.recursive import forecast_recursively
@@ -90,14 +91,14 @@ def test_fewer_trees_share_a_pass_at_higher_learning_rates(rate, together):
     assert BoostingSettings(learning_rate=rate).trees_per_pass == together
 
 
-@pytest.mark.parametrize("wrong", [{"learning_rate": 0}, {"patience": 0}, {"max_trees_per_pass": 0}])
-def test_impossible_settings_are_refused(wrong):
-    with pytest.raises(ValueError, match=next(iter(wrong))):
-        BoostingSettings(**wrong)
+@pytest.mark.parametrize("name", ["learning_rate", "patience", "max_trees_per_pass"])
+def test_impossible_settings_are_refused(name):
+    with pytest.raises(ValueError, match=name):
+        BoostingSettings(**{name: 0})
 
 
 def test_every_tree_after_the_first_counts_at_the_learning_rate(model):
-    assert model.trees.treeWeights == [1.0] + [0.05] * (model.best_round - 1)
+    assert model.trees.weights == [1.0] + [0.05] * (model.best_round - 1)
 
 
 def test_strict_boosting_in_blocks_equals_one_uninterrupted_fit(training, sides):
@@ -312,6 +313,17 @@ def test_a_further_numeric_column_of_a_single_table_becomes_an_input(spark, tmp_
     assert "footfall" in model_inputs(OutputFolder(spark, str(tmp_path / "out")).read("features"))
 
 
+def test_the_command_line_can_reproduce_older_feature_tables(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text(_as_csv("Store,Dept,Date,Weekly_Sales", "{},{},{},{}"))
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    options = ["--own-growth", "--scope", "panel", "--max-rounds", "1", "--output-dir", output.path]
+    main(["single_table_comparison", str(tmp_path / "sales.csv"), *options])
+    features = output.read("features")
+    opening_means = column_of(features.where(F.col("date") == friday(0)), "rolling_mean_4")
+    assert "wow_growth" in model_inputs(features)
+    assert [mean is None for mean in opening_means] == [True] + [False] * 7
+
+
 def test_changepoint_model_enters_as_a_fourth_model(spark, panel):
     report = comparison.compare_on_panel(
         panel,
