@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,23 @@ from panelcast.spec import SALES, PanelSpec, require_columns
 PROBE_RATE = 0.001
 PROBE_HITS = 15
 
+_EPOCH = dt.date(1970, 1, 1)
+
+
+class Outline(NamedTuple):
+    """What jobs need to know of the raw rows before they can be planned.
+
+    ``days`` are the distinct dates as days since 1970, ascending; the calendar bounds their number.
+    ``crowded`` is an estimate, which only ever chooses between two plans with the same result.
+    """
+
+    days: list[int]
+    crowded: bool
+
+    def latest_dates(self, count: int) -> list[dt.date]:
+        """Up to ``count`` of the latest dates, ascending."""
+        return [_EPOCH + dt.timedelta(day) for day in self.days[max(len(self.days) - count, 0) :]]
+
 
 def all_present(names: Sequence[str]) -> Column:
     """True where none of the columns is null, in a form that reaches the Parquet scan."""
@@ -72,13 +91,24 @@ def is_superseded(spec: PanelSpec, arrival: Sequence[str]) -> Column:
     return next_date.eqNullSafe(F.col(spec.date))
 
 
-def has_crowded_series(rows: DataFrame, spec: PanelSpec = SALES) -> bool:
-    """Probe the key columns for a series with far more rows than any calendar has dates.
+def outline_panel(rows: DataFrame, spec: PanelSpec = SALES) -> Outline:
+    """Find the dates and probe for crowded series, in one scan of the key columns."""
+    day, series = F.col("day"), F.col("series")
+    probed = F.when(F.rand(seed=0) < PROBE_RATE, F.xxhash64(*spec.keys))
+    days, most_hits = (
+        keyed_rows(rows, spec)
+        .select(F.unix_date(F.col(spec.date).cast("date")).alias("day"), probed.alias("series"))
+        .groupingSets([[day], [series]], day, series)
+        .count()
+        .agg(F.collect_set(day), F.max(F.when(series.isNotNull(), F.col("count"))))
+        .first()
+    )
+    return Outline(sorted(days), crowded=(most_hits or 0) >= PROBE_HITS)
 
-    The answer only ever chooses between two plans with the same result.
-    """
-    probed = keyed_rows(rows, spec).select(*spec.keys).sample(PROBE_RATE, seed=0)
-    return not probed.groupBy(*spec.keys).count().where(F.col("count") >= PROBE_HITS).isEmpty()
+
+def has_crowded_series(rows: DataFrame, spec: PanelSpec = SALES) -> bool:
+    """Whether some series has far more rows than any calendar has dates."""
+    return outline_panel(rows, spec).crowded
 
 
 def validate_panel(rows: DataFrame, spec: PanelSpec = SALES) -> None:

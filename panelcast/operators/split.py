@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.panel import keyed_rows
+from panelcast.operators.panel import Outline, outline_panel
 from panelcast.spec import SALES, PanelSpec
 
 HOLDOUT_DATES = 12
@@ -52,22 +52,18 @@ class Holdout:
         return rows.where(self.is_training()), rows.where(self.is_validation())
 
 
-def latest_dates(rows: DataFrame, count: int, spec: PanelSpec = SALES) -> list[dt.date]:
-    """Up to ``count`` of the panel's latest distinct dates, ascending.
+def find_holdout(
+    rows: DataFrame | Outline, length: int = HOLDOUT_DATES, spec: PanelSpec = SALES
+) -> Holdout:
+    """Hold out the ``length`` latest dates; raise ``ValueError`` if either side would be empty.
 
-    Copies and keyless rows do not matter, so pass the raw rows where they are cheaper to scan.
+    Copies and keyless rows do not matter, so pass the raw rows or their outline where you can.
     """
-    dates = keyed_rows(rows, spec).select(spec.date).distinct()
-    return sorted(row[0] for row in dates.orderBy(F.desc(spec.date)).take(count))
-
-
-def find_holdout(rows: DataFrame, length: int = HOLDOUT_DATES, spec: PanelSpec = SALES) -> Holdout:
-    """Hold out the ``length`` latest dates; raise ``ValueError`` if either side would be empty."""
     return require_training(successive_holdouts(rows, length, 2, spec), length)[0]
 
 
 def successive_holdouts(
-    rows: DataFrame, length: int, count: int, spec: PanelSpec = SALES
+    rows: DataFrame | Outline, length: int, count: int, spec: PanelSpec = SALES
 ) -> list[Holdout]:
     """Cut up to ``count`` blocks of ``length`` dates off the end of the calendar, latest first.
 
@@ -75,7 +71,8 @@ def successive_holdouts(
     """
     if length < 1:
         raise ValueError(f"The holdout length must be at least 1, got {length}")
-    dates = latest_dates(rows, length * count, spec)
+    outline = rows if isinstance(rows, Outline) else outline_panel(rows, spec)
+    dates = outline.latest_dates(length * count)
     ends = range(len(dates), 0, -length)
     return [Holdout(tuple(dates[max(end - length, 0) : end]), spec.date) for end in ends]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models.smoothing import naive_intervals
-from panelcast.operators import backtest
+from panelcast.operators import backtest, contrasts
 from panelcast.operators.baselines import BASELINES, forecast_holdout
 from panelcast.operators.evaluation import (
     STANDARD_METRICS,
@@ -32,6 +32,24 @@ def errors_by_store(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_D
     return tidy(score_models(forecasts, BASELINES, ["store"], metrics=[*STANDARD_METRICS, "bias"]))
 
 
+def scaled_errors_by_store(
+    spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES
+) -> DataFrame:
+    """Compare stores of any size by WAPE and MASE, where a few tiny weeks would ruin the MAPE."""
+    data = RetailData(spark, data_dir)
+    split = data.holdout(holdout)
+    forecasts = forecast_holdout(contrasts.add_typical_step(data.panel, split), split)
+    return tidy(contrasts.score_free_of_scale(forecasts, BASELINES, ["store"]))
+
+
+def baseline_significance(
+    spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES
+) -> DataFrame:
+    """Tell whether the seasonal baseline's lead over the naive one holds across the stores."""
+    forecasts = _baseline_forecasts(spark, data_dir, holdout)
+    return contrasts.measure_lead(forecasts, BASELINES["seasonal"], BASELINES["naive"], "store")
+
+
 def errors_by_horizon(
     spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES
 ) -> DataFrame:
@@ -68,7 +86,7 @@ def rolling_origin_backtest(
     Fold 1 is the latest, and every fold trains only on what came before it.
     """
     data = RetailData(spark, data_dir)
-    blocks = successive_holdouts(data.sales, holdout, folds)
+    blocks = successive_holdouts(data.outline, holdout, folds)
     scores = backtest.backtest_baselines(data.panel, blocks)
     return scores.select("fold", "model", "cutoff", "scored_rows", *STANDARD_METRICS)
 

@@ -12,6 +12,35 @@ SELECT store, model, count(*) AS scored_rows, {errors()}, avg(prediction - weekl
 FROM scored GROUP BY store, model
 """
 
+SCALED_ERRORS_BY_STORE = f"""
+WITH {PANEL}, {BASELINES},
+changes AS (SELECT *, abs(weekly_sales - lag(weekly_sales) OVER ({SERIES})) AS change FROM train),
+steps AS (SELECT store, dept, nullif(avg(change), 0) AS step FROM changes GROUP BY ALL)
+SELECT store, model, count(*) AS scored_rows,
+    100 * sum(abs(prediction - weekly_sales)) / nullif(sum(abs(weekly_sales)), 0) AS wape,
+    count(step) AS scaled_rows, avg(abs(prediction - weekly_sales) / step) AS mase
+FROM scored LEFT JOIN steps USING (store, dept) GROUP BY store, model
+"""
+
+BASELINE_SIGNIFICANCE = f"""
+WITH {PANEL}, {BASELINES},
+leads AS (
+    SELECT store, loss,
+        pow(abs(naive - weekly_sales), power) - pow(abs(seasonal - weekly_sales), power) AS lead
+    FROM (SELECT *, unnest(['absolute', 'squared']) AS loss, unnest([1, 2]) AS power FROM forecasts)
+    WHERE weekly_sales IS NOT NULL
+),
+means AS (SELECT loss, count(*) AS scored_rows, avg(lead) AS mean_lead FROM leads GROUP BY loss),
+luck AS (
+    SELECT loss, store, sum(lead - mean_lead) AS excess
+    FROM leads JOIN means USING (loss) GROUP BY ALL
+)
+SELECT loss, count(*) AS n_stores, scored_rows, mean_lead,
+    sqrt(sum(excess * excess) * n_stores / nullif(n_stores - 1, 0)) / scored_rows AS standard_error,
+    coalesce(abs(mean_lead) > 1.959964 * standard_error, false) AS is_clear
+FROM luck JOIN means USING (loss) GROUP BY loss, scored_rows, mean_lead
+"""
+
 ERRORS_BY_HORIZON = f"""
 WITH {PANEL}, {BASELINES}
 SELECT date, model, (13 - age)::INT AS horizon, count(*) AS scored_rows, {errors()}

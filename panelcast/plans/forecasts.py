@@ -93,7 +93,7 @@ def forecast_top_down(
     The shares come from as many dates before the cutoff as are held out after it.
     """
     data = RetailData(spark, data_dir)
-    split, recent = require_training(successive_holdouts(data.sales, holdout, 2), holdout)
+    split, recent = require_training(successive_holdouts(data.outline, holdout, 2), holdout)
     return split_store_forecasts(data.panel, split, recent)
 
 
@@ -126,5 +126,5 @@ def forecast_trend_season(
 def forecast_blend(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DATES) -> DataFrame:
     """Forecast the held-out rows by the mix of both baselines that suited each series before."""
     data = RetailData(spark, data_dir)
-    split, trial = require_training(successive_holdouts(data.sales, holdout, 2), holdout)
+    split, trial = require_training(successive_holdouts(data.outline, holdout, 2), holdout)
     return tidy(blend_baselines(data.panel.select(*SALES.columns), split, trial))

@@ -13,8 +13,8 @@ from panelcast.functions.numeric import finite
 from panelcast.operators.enrich import MEASURES, STORE, STORE_WEEK
 from panelcast.operators.feed import MESSAGE_ORDER
 from panelcast.operators.keyed import one_per_key
-from panelcast.operators.panel import clean_panel, has_crowded_series, keyed_rows
-from panelcast.operators.split import Holdout, find_holdout, latest_dates
+from panelcast.operators.panel import Outline, clean_panel, keyed_rows, outline_panel
+from panelcast.operators.split import Holdout, find_holdout
 from panelcast.spec import SALES, require_columns
 
 
@@ -39,18 +39,25 @@ class RetailData:
         return rows.withColumn(SALES.target, finite(F.col(SALES.target)))
 
     @cached_property
-    def crowded(self) -> bool:
-        """Whether some series of the sales history was sent in masses of copies."""
-        return has_crowded_series(self.sales)
+    def outline(self) -> Outline:
+        """The dates of the sales history, and whether some series came in masses of copies."""
+        return outline_panel(self.sales)
 
     @cached_property
     def panel(self) -> DataFrame:
         """The sales history with one row per store, department and date: the last one sent."""
-        return clean_panel(self.sales, crowded=self.crowded)
+        return clean_panel(self.sales, crowded=self.outline.crowded)
+
+    @cached_property
+    def panel_in_ranges(self) -> DataFrame:
+        """The panel shuffled by ranges of series, so that sorting it needs no second shuffle."""
+        if self.outline.crowded:
+            return self.panel
+        return clean_panel(keyed_rows(self.sales).repartitionByRange(*SALES.keys), crowded=False)
 
     def panel_where(self, condition: Column) -> DataFrame:
         """The panel rows that meet a condition on their key, which is applied at the scan."""
-        return clean_panel(self.sales.where(condition), crowded=self.crowded)
+        return clean_panel(self.sales.where(condition), crowded=self.outline.crowded)
 
     def panel_spanning(self, rows: DataFrame) -> DataFrame:
         """The part of the panel from the rows' first date to their last."""
@@ -60,11 +67,11 @@ class RetailData:
     @cached_property
     def latest_date(self) -> dt.date | None:
         """The last date of the panel, if it has any rows."""
-        return next(iter(latest_dates(self.sales, 1)), None)
+        return next(iter(self.outline.latest_dates(1)), None)
 
     def holdout(self, length: int) -> Holdout:
         """The panel's latest dates; ``ValueError`` unless earlier ones remain for training."""
-        return find_holdout(self.sales, length)
+        return find_holdout(self.outline, length)
 
     @cached_property
     def stores(self) -> DataFrame:

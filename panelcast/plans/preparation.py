@@ -25,8 +25,8 @@ def sorted_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     data, output = RetailData(spark, data_dir), OutputFolder(spark, output_dir)
     tables = {
-        "panel": number_rows(data.panel, SALES.row_key, "row_index"),
-        "quarantine": discarded_rows(data.sales, crowded=data.crowded),
+        "panel": number_rows(data.panel_in_ranges, SALES.row_key, "row_index"),
+        "quarantine": discarded_rows(data.sales, crowded=data.outline.crowded),
     }
     return output.write_all(tables)["panel"]
 
