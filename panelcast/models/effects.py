@@ -2,8 +2,8 @@
 
 The logarithm of sales is taken as the sum of a department, a date and a store effect, and each
 sweep refits the three in turn, holding the other two fixed (backfitting). All that a refit needs
-from the rows is how often each pair of levels occurs together. So the panel is read once into a
-graph with a node for every level, and a refit is one pass of the effects along its edges.
+from the rows is how often each pair of levels occurs together. So the panel is read once, and each
+refit is then the product of a sparse matrix and the vector of all effects: a join and a sum.
 """
 
 from __future__ import annotations
@@ -14,55 +14,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.keyed import lookup
-from panelcast.sources.tables import OutputFolder
 from panelcast.spec import SALES
-from panelcast.workspace import checkpoint
+from panelcast.workspace import checkpoint, side_by_side, small_frame
 
 FACTORS = ("dept", "date", "store")
 
-# A node is a factor's place in FACTORS and one of its levels.
-NODE = ("factor", "level")
+# The vector has one more entry, fixed at 1, through which a matrix adds constants.
+UNIT = -1
 
-# What one effect takes up in a join's hash table.
-EFFECT_BYTES = 96
+# Upper bounds on what an effect and a whole level take up in a join's hash table.
+EFFECT_BYTES, LEVEL_BYTES = 64, 160
 
 
 def fit_store_effects(panel: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each store's ``n_rows`` with positive sales and its ``effect``; the effects sum to zero."""
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, got {sweeps}")
-    scratch = OutputFolder(panel.sparkSession)
-    edges = scratch.write("edges", _edges(panel))
-    # Each row of a level is counted on two of its edges, one to each of the other factors.
-    nodes = scratch.write(
-        "nodes",
-        edges.groupBy(F.col("to.factor"), F.col("to.level")).agg(
-            (F.sum("n") / 2).cast("bigint").alias("n_rows"),
-            (F.sum("log") / F.sum("n")).alias("mean_log"),
-        ),
-    )
-    size = nodes.count() * EFFECT_BYTES
-    refits = [_Refit(place, nodes, edges, size) for place in range(len(FACTORS))]
-
-    effects = nodes.select(*NODE, F.lit(0.0).alias("effect"))
+    spark = panel.sparkSession
+    pairs = checkpoint(_pairs(panel))
+    levels = checkpoint(_levels(pairs))
+    count = levels.count()
+    terms = checkpoint(_terms(pairs, levels, count * LEVEL_BYTES))
+    refits = side_by_side(spark, lambda factor: checkpoint(_refit(factor, terms, levels)), FACTORS)
+
+    # Effects that the vector lacks are 0.
+    effects = small_frame(spark, [(UNIT, 1.0)], "id bigint, effect double")
+    target, product = F.col("target").alias("id"), F.sum(F.col("weight") * F.col("effect"))
     for _ in range(sweeps):
-        for refit in refits:
-            effects = refit(effects)
+        for matrix in refits:
+            weighted = lookup(matrix, effects, ["id"], "inner", count * EFFECT_BYTES)
+            effects = weighted.groupBy(target).agg(product.alias("effect"))
         effects = checkpoint(effects)
 
-    stores = effects.where(F.col("factor") == FACTORS.index("store"))
+    stores = levels.where(F.col("level.factor") == "store").join(effects, "id")
     centred = F.col("effect") - stores.agg(F.avg("effect")).scalar()
-    return stores.join(nodes, list(NODE)).select(
-        F.col("level").alias("store"), "n_rows", centred.alias("effect")
-    )
+    return stores.select(F.col("level.value").alias("store"), "n_rows", centred.alias("effect"))
 
 
-def _edges(panel: DataFrame) -> DataFrame:
-    """From every node ``to`` each one that shares rows with it: their number and sum of logs."""
+def _pairs(panel: DataFrame) -> DataFrame:
+    """Each ``level`` and ``other`` level that share rows, with those rows' ``n`` and ``log``."""
 
-    def node(place: int) -> Column:
-        level = F.col(FACTORS[place]).cast("bigint").alias("level")
-        return F.when(level.isNotNull(), F.struct(F.lit(place).alias("factor"), level))
+    def level(factor: str) -> Column:
+        value = F.col(factor).cast("bigint").alias("value")
+        return F.when(value.isNotNull(), F.struct(F.lit(factor).alias("factor"), value))
 
     tallies = (
         panel.where(F.col(SALES.target) > 0)
@@ -70,37 +64,35 @@ def _edges(panel: DataFrame) -> DataFrame:
         .groupingSets(list(combinations(FACTORS, 2)), *FACTORS)
         .agg(F.count("*").alias("n"), F.sum(F.log(SALES.target)).alias("log"))
     )
-    first, middle, last = map(node, range(len(FACTORS)))
-    ends = F.array(F.coalesce(first, middle), F.coalesce(last, middle))
-    return tallies.select("n", "log", ends.alias("ends"), F.posexplode(ends)).select(
-        "col.*", F.get("ends", 1 - F.col("pos")).alias("to"), "n", "log"
+    first, middle, last = map(level, FACTORS)
+    ends = F.coalesce(first, middle), F.coalesce(last, middle)
+    both_ways = (F.struct(a.alias("level"), b.alias("other")) for a, b in (ends, ends[::-1]))
+    return tallies.select(F.inline(F.array(*both_ways)), "n", "log")
+
+
+def _levels(pairs: DataFrame) -> DataFrame:
+    """Each level's ``id``, ``n_rows`` and ``mean_log``. Its pairs count each of its rows twice."""
+    totals = pairs.groupBy("level").agg(
+        (F.sum("n") / 2).cast("bigint").alias("n_rows"),
+        (F.sum("log") / F.sum("n")).alias("mean_log"),
+    )
+    return totals.withColumn("id", F.monotonically_increasing_id())
+
+
+def _terms(pairs: DataFrame, levels: DataFrame, size: int) -> DataFrame:
+    """Each ``target`` effect as a weighted sum: its mean log less the mean of the other effects."""
+    factor, targets = F.col("level.factor"), levels.withColumnRenamed("id", "target")
+    others = levels.select(F.col("level").alias("other"), "id")
+    numbered = lookup(pairs, others, ["other"], "inner", size)
+    pulls = lookup(numbered, targets, ["level"], "inner", size).select(
+        factor, "target", "id", (-F.col("n") / F.col("n_rows")).alias("weight")
     )
+    return pulls.union(targets.select(factor, "target", F.lit(UNIT), "mean_log"))
 
 
-class _Refit:
-    """Sets one factor's effects to each level's mean log less the mean of the other effects.
-
-    The other factors' nodes hand their effect to themselves. The effects are then read just once
-    per refit, so the plan of a sweep grows with the number of factors and not exponentially.
-    """
-
-    def __init__(self, factor: int, nodes: DataFrame, edges: DataFrame, effects_bytes: int):
-        refitted, itself = F.col("factor") == factor, F.struct(*NODE).alias("to")
-        pulls = edges.where(F.col("to.factor") == factor).withColumn("share", -F.col("n"))
-        loops = nodes.where(~refitted).select(*NODE, itself, F.lit(1).alias("share"))
-        self._routes = pulls.select(*loops.columns).union(loops)
-        self._own = nodes.where(refitted).select(
-            *NODE, (F.col("mean_log") * F.col("n_rows")).alias("amount"), "n_rows"
-        )
-        self._effects_bytes = effects_bytes
-        self._amount = (F.col("share") * F.col("effect")).alias("amount")
-        self._effect = (F.sum("amount") / F.coalesce(F.max("n_rows"), F.lit(1))).alias("effect")
-
-    def __call__(self, effects: DataFrame) -> DataFrame:
-        return (
-            lookup(self._routes, effects, NODE, "inner", self._effects_bytes)
-            .select("to.*", self._amount)
-            .unionByName(self._own, allowMissingColumns=True)
-            .groupBy(*NODE)
-            .agg(self._effect)
-        )
+def _refit(factor: str, terms: DataFrame, levels: DataFrame) -> DataFrame:
+    """The matrix that works one factor's effects out anew and hands all other entries on."""
+    unit = small_frame(terms.sparkSession, [(UNIT,)], "id bigint")
+    kept = levels.where(F.col("level.factor") != factor).select("id").union(unit)
+    refitted = terms.where(F.col("factor") == factor).select("target", "id", "weight")
+    return refitted.union(kept.select("id", "id", F.lit(1.0))).hint("rebalance", "target")

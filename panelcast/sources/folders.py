@@ -22,8 +22,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def input_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()`` in one call to the JVM, where PySpark makes several for each file."""
     strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    names = strings.join("\r\n", scan._jdf.inputFiles())
-    return names.split("\r\n") if names else []
+    names = strings.join("\n", scan._jdf.inputFiles())
+    return names.split("\n") if names else []
 
 
 def literal_pattern(path: str) -> str:

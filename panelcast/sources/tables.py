@@ -4,6 +4,7 @@ A table is a folder of numbered commits, each a plain Parquet folder::
 
     features/0000000001-full/       the whole table
     features/0000000002-changes/    rows that replace or delete others by key
+    features/0000000019-folded/     all changes since the last full commit, in one
 
 A commit counts once Spark has marked it complete, so readers see a table either before or after a
 write and never in between. Nothing is overwritten or deleted: ``superseded`` names the folders
@@ -26,10 +27,12 @@ from panelcast.workspace import scratch_folder, side_by_side
 
 DELETED = "_deleted"
 
-FULL, CHANGES = "full", "changes"
+FULL, CHANGES, FOLDED = "full", "changes", "folded"
 
-# A keyed table is rewritten in full once this many change commits have piled up.
+# Changes are folded together once this many commits have piled up. The whole table is rewritten
+# only when they also amount to this share of its rows, so small batches stay cheap on a large one.
 MAX_PENDING_COMMITS = 16
+MAX_PENDING_SHARE = 0.2
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -74,6 +77,8 @@ class StoredTable:
         """The complete commits that make up the current content, oldest first."""
         current = []
         for commit in self._attempts():
+            if commit.kind != FULL and current and current[-1].kind == FOLDED:
+                continue
             if exists(self.spark, f"{commit.path}/_SUCCESS"):
                 current.append(commit)
                 if commit.kind == FULL:
@@ -90,7 +95,7 @@ class StoredTable:
         """Every write that was ever begun, newest first."""
         for name in entries_descending(self.spark, self.path):
             number, _, kind = name.partition("-")
-            if number.isdigit() and kind in (FULL, CHANGES):
+            if number.isdigit() and kind in (FULL, CHANGES, FOLDED):
                 yield Commit(int(number), kind, f"{self.path}/{name}")
 
     def _required_commits(self) -> list[Commit]:
@@ -104,7 +109,7 @@ class StoredTable:
         commit = Commit(number, kind, f"{self.path}/{number:010d}-{kind}")
         writer = rows.write.options(**self._options, **_MARK_SUCCESS, **_plain_amounts(rows))
         writer.save(commit.path, self._format, partitionBy=list(partition_by) or None)
-        if kind == FULL:
+        if kind != CHANGES:
             self._schemas.clear()
         self._schemas[commit] = rows.schema
         return commit
@@ -140,8 +145,13 @@ class KeyedTable(StoredTable):
         A row whose optional ``DELETED`` column is true removes its key.
         """
         stored = self._scan(self._write(_flagged(changes), CHANGES))
-        if len(self.commits()) > MAX_PENDING_COMMITS:
-            self.compact()
+        first, *later = self.commits()
+        if len(later) >= MAX_PENDING_COMMITS:
+            pending, room = self._stacked(later), MAX_PENDING_SHARE * self._scan(first).count()
+            if first.kind == FULL and pending.count() < room:
+                self._write(self._winners(pending), FOLDED)
+            else:
+                self.compact()
         return stored
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
@@ -154,27 +164,23 @@ class KeyedTable(StoredTable):
 
     def entries(self, within: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but with the ``DELETED`` column and the rows that it marks."""
+        first, *later = self._required_commits()
+        # A table's first merge is usually just what ``within`` came from, so nothing would go.
+        on_dates = _on_dates_of(within if later or first.kind == FULL else None)
 
-        def scan(commit: Commit) -> DataFrame:
-            return self._scan(commit).withColumn("_commit", F.lit(commit.number))
-
-        def narrowed(rows: DataFrame) -> DataFrame:
+        def narrowed(commits: Sequence[Commit]) -> DataFrame:
+            rows = self._stacked(commits).where(on_dates)
             return rows if within is None else matching(rows, within)
 
-        first, *later = self._required_commits()
-        base = narrowed(scan(first))
-        if within is not None and later:
-            for name in _date_columns(within):
-                base = base.where(F.col(name).isin(within.agg(F.collect_set(name)).first()[0]))
+        base = narrowed([first])
         if not later:
             return base.drop("_commit")
-        contested = narrowed(reduce(DataFrame.unionByName, map(scan, later)))
+        contested = narrowed(later)
         changed_keys = contested.select(*self.keys)
         if self.precedence:
             contested = contested.unionByName(base.join(changed_keys, self.keys, "left_semi"))
-        winners = latest_per_key(contested, self.keys, [*self.precedence, "_commit"])
-        untouched = base.join(changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(winners).select(*base.columns).drop("_commit")
+        untouched = base.join(changed_keys, self.keys, "left_anti").select(*base.columns)
+        return untouched.drop("_commit").unionByName(self._winners(contested))
 
     def compact(self) -> None:
         """Fold all pending changes into a full commit, sorted by date so that reads can skip.
@@ -184,6 +190,21 @@ class KeyedTable(StoredTable):
         rows = self.entries() if self.precedence else self.read()
         self.replace(rows.orderBy(*_date_columns(rows.select(*self.keys)), *self.keys))
 
+    def _stacked(self, commits: Sequence[Commit]) -> DataFrame:
+        scans = (self._scan(one).withColumn("_commit", F.lit(one.number)) for one in commits)
+        return reduce(DataFrame.unionByName, scans)
+
+    def _winners(self, stacked: DataFrame) -> DataFrame:
+        return latest_per_key(stacked, self.keys, [*self.precedence, "_commit"]).drop("_commit")
+
+
+def _on_dates_of(rows: DataFrame | None) -> Column:
+    """True where every date column of ``rows``, if any, has one of the values that it has there."""
+    condition = F.lit(True)
+    for name in _date_columns(rows) if rows is not None else ():
+        condition &= F.col(name).isin(rows.agg(F.collect_set(name)).first()[0])
+    return condition
+
 
 def _date_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "date"]

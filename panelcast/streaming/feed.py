@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.baselines import forecast_from_profile, mean_of_profile, week_profile
+from panelcast.operators.baselines import WEEK, forecast_from_profile, mean_of_profile, week_profile
 from panelcast.operators.enrich import STORE_WEEK
 from panelcast.operators.evaluation import score_models
 from panelcast.operators.features import add_growth_features, add_lag_features, add_rolling_features
@@ -53,11 +53,13 @@ def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_stream(spark).schema(FEED_SCHEMA).parquet(pattern)
 
 
-def _sales_ledger(output: OutputFolder) -> Ledger:
+def _sales_ledger(
+    output: OutputFolder, winners_of: Callable[[DataFrame], DataFrame] = winning_messages
+) -> Ledger:
     """The winning message of every key. Retractions stay on record, to beat older messages."""
     return Ledger(
         output.keyed_table("reported_sales", SALES.row_key, precedence=MESSAGE_ORDER),
-        lambda messages: winning_messages(messages).withColumnRenamed("retracted", DELETED),
+        lambda messages: winners_of(messages).withColumnRenamed("retracted", DELETED),
     )
 
 
@@ -141,7 +143,8 @@ def stream_forecast_monitor(
     """Score the seasonal baseline week by week as actual sales arrive and get corrected.
 
     The baseline is fitted once on the sales history and stored as ``profile`` and ``fit``. Only
-    weeks after that history are scored, and messages never change the forecasts.
+    weeks after that history are scored, and messages never change the forecasts. So a message is
+    given its forecast once, on arrival, and keeps it in the ledger.
     """
     data, output = RetailData(spark, data_dir), OutputFolder(spark, output_dir)
     profile_table, fit_table = output.table("profile"), output.table("fit")
@@ -150,12 +153,17 @@ def stream_forecast_monitor(
         fit_table.replace(mean.withColumn("last_date", F.lit(data.latest_date).cast("date")))
     profile, fit = profile_table.read(), fit_table.read()
 
+    def with_forecasts(messages: DataFrame) -> DataFrame:
+        weeks = messages.agg(F.collect_set(F.weekofyear(SALES.date))).first()[0]
+        needed = profile.where(F.col(WEEK).isin(weeks))
+        return forecast_from_profile(needed, fit, winning_messages(messages))
+
     def scores(rows: DataFrame) -> DataFrame:
-        forecasts = forecast_from_profile(profile, fit, rows)
-        return score_models(forecasts, {"seasonal": "prediction"}, [SALES.date]).drop("model")
+        return score_models(rows, {"seasonal": "prediction"}, [SALES.date]).drop("model")
 
     feed = _read_feed(spark, data_dir).where(F.col(SALES.date) > F.lit(fit.first().last_date))
-    return _keep_summary(feed, output, _sales_ledger(output), [SALES.date], scores, every)
+    ledger = _sales_ledger(output, with_forecasts)
+    return _keep_summary(feed, output, ledger, [SALES.date], scores, every)
 
 
 def stream_reporting_delay(

@@ -8,6 +8,7 @@ import importlib.util
 import pytest
 
 from panelcast.cli import find_jobs
+from panelcast.operators import keyed, panel
 from tests.sql_check import assert_matches_sql
 
 
@@ -27,3 +28,18 @@ def _stated_jobs() -> list:
 def test_job_matches_its_statement(spark, request, chain, job, statement):
     data_dir = request.getfixturevalue(chain)
     assert_matches_sql(job(spark, data_dir), statement, data_dir)
+
+
+PLANNED_BY_SIZE = ("sorted_panel", "rolling_panel_scope", "baseline_comparison", "store_effects")
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"), [case for case in _stated_jobs() if case.id in PLANNED_BY_SIZE]
+)
+def test_plans_for_hot_keys_and_large_tables_give_the_same_rows(
+    spark, odd_chain, configure, monkeypatch, job, statement
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(panel, "PROBE_HITS", 0)
+    assert_matches_sql(job(spark, odd_chain), statement, odd_chain)
