@@ -77,7 +77,7 @@ def panel_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each series' span, holes and longest run, to judge where lags by row can be trusted."""
+    """Show each series' span, holes and longest run, to see where lags by row can be trusted."""
     data = RetailData(spark, data_dir)
     return describe_series(data.panel, data.latest_date)
 

@@ -8,11 +8,20 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from panelcast.sources import tables
 from panelcast.sources.tables import KeyedTable
 
 
+def lose_cached_partitions(spark: SparkSession) -> int:
+    """Drop everything that is cached, as losing all executors would, and count the tables lost."""
+    held = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+    for rdd in held:
+        rdd.unpersist(True)
+    return len(held)
+
+
 @contextmanager
 def stopping_in_merge(table_name: str, completed: bool) -> Iterator[None]:
     """Fail the next merge into a table once its files are written, and expect the job to fail.

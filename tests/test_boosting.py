@@ -1,4 +1,4 @@
-"""The boosted-tree model and the jobs built on it, judged on rows that it was not trained on."""
+"""The boosted-tree model and the jobs built on it, scored on rows that it was not trained on."""
 
 from __future__ import annotations
 
