@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Generic, TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.batches import slices
 from panelcast.operators.keyed import lookup
 from panelcast.workspace import checkpoint, setting
 
@@ -71,6 +73,20 @@ def annotated(work: DataFrame, results: Sequence[str]) -> DataFrame:
     return work.select(*(F.col("row")[name].alias(name) for name in carried), *results)
 
 
+def annotate_texts(
+    docs: DataFrame, describe: Callable[[pa.Array], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Add the columns that ``describe`` makes of the texts, which it gets a slice at a time."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        parts = [describe(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
+        return pa.concat_batches(parts).to_struct_array()
+
+    described = docs.select(whole_row(), F.arrow_udf(apply, schema)(whole_text()).alias("found"))
+    work = described.select("row", "found.*")
+    return annotated(work, work.columns[1:])
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows to the shared folder, and free the shuffle files that led to them."""
     with setting(rows.sparkSession, FREE_SHUFFLES_SETTING, True):

@@ -2,19 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import decontamination
+from panelcast.llm import decontamination, quality
 from panelcast.llm.corpus import read_documents, read_table
+from panelcast.llm.jaccard_join import jaccard_join
+from panelcast.llm.language_id import fit_language_model, identify_language
+from panelcast.llm.licenses import scan_licenses
 from panelcast.llm.packing import pack_documents
+from panelcast.llm.pii import DETECTORS, sanitise
+from panelcast.llm.substring_dedup import remove_repeats
 from panelcast.llm.token_files import read_token_files, write_token_files
 from panelcast.llm.tokenizing import Encoder, tokenizer_file
+from panelcast.llm.toxicity import fit_toxicity_model, score_toxicity
 from panelcast.workspace import scratch_folder
 
 VOCABULARY = "word_bpe_49k.json"
 
 
+def held_out() -> Column:
+    """Marks the fifth of the documents from which no model learns, so that they can judge it."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return (fold == 0).alias("held_out")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated runs of 35 words, and report what is left of each document."""
+    cleaned = remove_repeats(read_documents(spark, data_dir), window=35)
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of 4-word shingles are at least 85% alike."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def pii_sanitisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list the personal data of each document, and the terms that would disclose it."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    kinds = [detector.kind for detector in DETECTORS]
+    return sanitise(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the token ids of all documents, and report what reading the files back gives."""
     folder = output_dir or scratch_folder(spark, "token-files")
@@ -25,6 +70,21 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document with the licenses that it states, and say where the base phrases are."""
+    base_labels = F.sort_array(F.array_distinct("base_matches.label"))
+    return scan_licenses(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        F.size("base_matches").cast("bigint").alias("n_base"),
+        F.array_min("base_matches.start").alias("first_word"),
+        F.array_max("base_matches.start").alias("last_word"),
+        F.array_join(base_labels, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each document which benchmark items it holds, with up to a fifth of words edited."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -32,6 +92,19 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", *decontamination.RESULTS)
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from the documents that are not held out, and predict them for all."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out())
+    model = fit_language_model(docs.where("NOT held_out"))
+    return identify_language(docs, model).drop("text", "lang")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each document, and decide whether enough of it is its own to keep it."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
+    return quality.apply_quality_rules(docs).drop("text", "source", "clean_text")
+
+
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all tokens in sequences of 4,096 that each mirror the corpus's mixture of sources."""
     encoder = Encoder(tokenizer_file(VOCABULARY))
@@ -40,3 +113,12 @@ def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "queue"
     )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the insults from the labels that are not held out, and score every document."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", held_out())
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id", "held_out", "score", "predicted", "evidence", "n_clauses"
+    )

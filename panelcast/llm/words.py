@@ -54,8 +54,8 @@ class Words:
         self.inside = np.frombuffer(self.raw.translate(word_bytes), bool)
         edges = np.flatnonzero(self.inside[1:] != self.inside[:-1]) + 1
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
-        text_starts = bounds_of(pc.binary_length(encoded).to_numpy() + 1)
-        self.bounds = np.searchsorted(self.starts, text_starts)
+        self.text_starts = bounds_of(pc.binary_length(encoded).to_numpy() + 1) + 1
+        self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
 
     @classmethod
@@ -93,13 +93,26 @@ class Words:
         np.add.at(hashes, word, hash_octets(self.starts[word] + offset, lengths[word] - offset))
         return hashes
 
-    def codes(self) -> np.ndarray:
-        """A small number for each word, the same exactly for equal words."""
+    def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words as bytes, and the number of each word among them."""
         letters = np.frombuffer(self.raw, np.uint8)[self.inside]
-        spelled = to_binary(letters, bounds_of(self.ends - self.starts))
-        return spelled.dictionary_encode().indices.to_numpy()
+        coded = to_binary(letters, bounds_of(self.ends - self.starts)).dictionary_encode()
+        return coded.dictionary, coded.indices.to_numpy()
 
     def stretches(self, first: np.ndarray, end: np.ndarray) -> list[bytes]:
         """The text from each ``first`` word up to, but without, its ``end`` word."""
         lows, highs = self.starts[first].tolist(), self.ends[end - 1].tolist()
         return [self.raw[low:high] for low, high in zip(lows, highs, strict=True)]
+
+    def texts_without(self, first: np.ndarray, end: np.ndarray) -> pa.Array:
+        """The texts less some disjoint word ranges, each with the white space that follows it."""
+        text = np.searchsorted(self.bounds, first, "right") - 1
+        lows, following = self.starts[first], np.append(self.starts, len(self.raw))[end]
+        highs = np.minimum(following, self.text_starts[text + 1] - 1)
+        kept = np.ones(self.text_starts[-1], bool)
+        kept[self.text_starts - 1] = False
+        kept[ranges(lows, highs - lows)] = False
+        sizes = np.diff(self.text_starts) - 1
+        np.subtract.at(sizes, text, highs - lows)
+        remaining = np.frombuffer(self.raw, np.uint8, len(kept))[kept]
+        return to_binary(remaining, bounds_of(sizes)).view(pa.string())
