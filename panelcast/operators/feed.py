@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.numeric import finite
 from panelcast.operators.baselines import WEEK
 from panelcast.operators.features import REACH, add_features
-from panelcast.operators.keyed import latest_per_key, one_per_key
+from panelcast.operators.keyed import latest_per_key, matching, one_per_key
 from panelcast.operators.panel import all_present, is_superseded, keyed_rows
 from panelcast.spec import SALES, PanelSpec
 
@@ -27,17 +27,20 @@ def keyless_messages(messages: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
     return one_per_key(messages.where(~all_present(spec.row_key)), ["message_id"])
 
 
+def in_touched_weeks(rows: DataFrame, winners: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
+    """The rows whose series has a message about the same ISO week of any year."""
+    week = F.weekofyear(spec.date).alias(WEEK)
+    return matching(rows.select("*", week), winners.select(*spec.keys, week).distinct()).drop(WEEK)
+
+
 def _merged_series(panel: DataFrame, winners: DataFrame, spec: PanelSpec) -> DataFrame:
-    """The panel rows and the messages of every touched series, together.
+    """The panel rows and the messages together.
 
     ``retracted`` is null on panel rows, and ``_live`` marks what remains once messages apply.
     Stacking the two needs only the shuffle by series that the callers go on to use, where a join
     on the whole key would need one more.
     """
-    keys = list(spec.keys)
-    rows = panel.join(winners.select(*keys).distinct(), keys, "left_semi").unionByName(
-        winners.select(*panel.columns, "retracted"), allowMissingColumns=True
-    )
+    rows = panel.unionByName(winners.select(*panel.columns, "retracted"), allowMissingColumns=True)
     live = ~is_superseded(spec, ["retracted"]) & ~F.col("retracted").eqNullSafe(True)
     return rows.withColumn("_live", live)
 
@@ -53,8 +56,9 @@ def features_after(
     date, since = F.col(spec.date), F.col("_since")
     first_message = F.min(F.when(F.col("retracted").isNotNull(), date)).over(spec.series())
     out_of_reach = F.lead(date, REACH).over(spec.timeline()) < since
+    touched = panel.join(winners.select(*spec.keys).distinct(), list(spec.keys), "left_semi")
     history = (
-        _merged_series(panel, winners, spec)
+        _merged_series(touched, winners, spec)
         .withColumn("_since", first_message)
         .where("_live")
         .withColumn("_needed", ~out_of_reach.eqNullSafe(True))
@@ -67,7 +71,8 @@ def features_after(
 def profile_changes(panel: DataFrame, winners: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
     """Count and mean, before and after the messages, of each series and ISO week they touch.
 
-    ``emptied`` marks the groups that are left without any row.
+    ``emptied`` marks the groups that are left without any row. Only the panel rows
+    ``in_touched_weeks`` are needed.
     """
     target, from_panel = F.col(spec.target), F.col("retracted").isNull()
     old, new = F.when(from_panel, target), F.when(F.col("_live"), target)

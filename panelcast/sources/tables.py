@@ -17,16 +17,18 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.operators.keyed import latest_per_key, matching
 from panelcast.sources.folders import entries_descending, exists
-from panelcast.workspace import scratch_folder, side_by_side
+from panelcast.workspace import checkpoint, scratch_folder, side_by_side
 
 DELETED = "_deleted"
 
+BUCKET, BUCKETS = "_bucket", 4096
+
 FULL, CHANGES, FOLDED = "full", "changes", "folded"
 
 # Changes are folded together once this many commits have piled up. The whole table is rewritten
@@ -126,25 +128,34 @@ class KeyedTable(StoredTable):
     with one key, the one that is higher in the ``precedence`` columns wins, and then the one
     merged later. So merging the same rows twice changes nothing, and with a precedence the order
     of merges does not matter either.
+
+    Reads of some dates skip the files of others. A table that is instead read by some of its other
+    keys names them in ``bucket_by``; it is then stored in order of their hash bucket.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], precedence: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.precedence = list(precedence)
+        self.bucket_by = list(bucket_by)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's content, and return them as stored."""
-        return _live(super().replace(_flagged(rows), partition_by))
+        return _live(super().replace(self._laid_out(rows), partition_by)).drop(BUCKET)
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Apply rows with distinct keys, and return them as stored.
 
         A row whose optional ``DELETED`` column is true removes its key.
         """
-        stored = self._scan(self._write(_flagged(changes), CHANGES))
+        stored = self._scan(self._write(self._laid_out(changes), CHANGES)).drop(BUCKET)
         first, *later = self.commits()
         if len(later) >= MAX_PENDING_COMMITS:
             pending, room = self._stacked(later), MAX_PENDING_SHARE * self._scan(first).count()
@@ -158,19 +169,22 @@ class KeyedTable(StoredTable):
         """The live rows; with ``within``, only those that match one of its rows.
 
         ``within`` holds some of the key columns. It is applied before commits are reconciled, and
-        its dates, of which the calendar has few, let the scan skip the files of other dates.
+        its dates or buckets, of which there are only so many, let the scan skip all others.
         """
         return _live(self.entries(within))
 
     def entries(self, within: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but with the ``DELETED`` column and the rows that it marks."""
         first, *later = self._required_commits()
+        # One date may be most of the table, so it makes a poor join key; the filter is enough.
+        dates_only = within is not None and [kind for _, kind in within.dtypes] == ["date"]
         # A table's first merge is usually just what ``within`` came from, so nothing would go.
-        on_dates = _on_dates_of(within if later or first.kind == FULL else None)
+        worth_filtering = within is not None and (dates_only or later or first.kind == FULL)
+        scan_filters = self._scan_filters(within) if worth_filtering else {}
 
         def narrowed(commits: Sequence[Commit]) -> DataFrame:
-            rows = self._stacked(commits).where(on_dates)
-            return rows if within is None else matching(rows, within)
+            rows = self._stacked(commits, scan_filters)
+            return rows if within is None or dates_only else matching(rows, within)
 
         base = narrowed([first])
         if not later:
@@ -183,29 +197,50 @@ class KeyedTable(StoredTable):
         return untouched.drop("_commit").unionByName(self._winners(contested))
 
     def compact(self) -> None:
-        """Fold all pending changes into a full commit, sorted by date so that reads can skip.
+        """Fold all pending changes into a full commit, sorted so that reads can skip.
 
         With a precedence, deletions are kept, as they must still beat older rows that come late.
         """
         rows = self.entries() if self.precedence else self.read()
-        self.replace(rows.orderBy(*_date_columns(rows.select(*self.keys)), *self.keys))
-
-    def _stacked(self, commits: Sequence[Commit]) -> DataFrame:
-        scans = (self._scan(one).withColumn("_commit", F.lit(one.number)) for one in commits)
-        return reduce(DataFrame.unionByName, scans)
+        leading = [self._bucket()] if self.bucket_by else _date_columns(rows.select(*self.keys))
+        self.replace(rows.orderBy(*leading, *self.keys))
+
+    def _bucket(self) -> Column:
+        # Hashing the keys as text gives the same bucket whatever their width.
+        keys = (F.col(name).cast("string") for name in self.bucket_by)
+        return F.pmod(F.hash(*keys), F.lit(BUCKETS))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return _flagged(rows)
+        return _flagged(rows).withColumn(BUCKET, self._bucket()).sortWithinPartitions(BUCKET)
+
+    def _scan_filters(self, within: DataFrame) -> dict[str, Column]:
+        """Conditions, by stored column, that keep just the dates and buckets of ``within``."""
+        filters = {
+            name: F.col(name).isin(within.agg(F.collect_set(name)).first()[0])
+            for name in _date_columns(within)
+        }
+        if self.bucket_by and set(self.bucket_by) <= set(within.columns):
+            buckets = within.agg(F.collect_set(self._bucket())).first()[0]
+            filters[BUCKET] = F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return filters
+
+    def _stacked(
+        self, commits: Sequence[Commit], filters: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        def scan(commit: Commit) -> DataFrame:
+            rows = self._scan(commit)
+            for name in (filters or {}).keys() & rows.columns:
+                rows = rows.where(filters[name])
+            return rows.drop(BUCKET).withColumn("_commit", F.lit(commit.number))
+
+        return reduce(DataFrame.unionByName, map(scan, commits))
 
     def _winners(self, stacked: DataFrame) -> DataFrame:
         return latest_per_key(stacked, self.keys, [*self.precedence, "_commit"]).drop("_commit")
 
 
-def _on_dates_of(rows: DataFrame | None) -> Column:
-    """True where every date column of ``rows``, if any, has one of the values that it has there."""
-    condition = F.lit(True)
-    for name in _date_columns(rows) if rows is not None else ():
-        condition &= F.col(name).isin(rows.agg(F.collect_set(name)).first()[0])
-    return condition
-
-
 def _date_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "date"]
 
@@ -230,21 +265,30 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/") if path else scratch_folder(spark, "output")
+        self._chosen = bool(path)
 
     def table(self, name: str, file_format: str = "parquet", **options: str) -> StoredTable:
         """The table of that name, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.path}/{name}", file_format, **options)
 
     def keyed_table(
-        self, name: str, keys: Sequence[str], precedence: Sequence[str] = ()
+        self,
+        name: str,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> KeyedTable:
         """The keyed table of that name, whether or not it has been written yet."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys, precedence)
+        return KeyedTable(self.spark, f"{self.path}/{name}", keys, precedence, bucket_by)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's content, and return it as stored."""
         return self.table(name).replace(rows, partition_by)
 
+    def write_if_wanted(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a large intermediate: as a table in a chosen folder, else only while it is used."""
+        return self.write(name, rows) if self._chosen else checkpoint(rows)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``write`` several independent tables at once."""
         stored = side_by_side(self.spark, lambda name: self.write(name, tables[name]), tables)

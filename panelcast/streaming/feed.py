@@ -54,11 +54,13 @@ def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sales_ledger(
-    output: OutputFolder, winners_of: Callable[[DataFrame], DataFrame] = winning_messages
+    output: OutputFolder,
+    winners_of: Callable[[DataFrame], DataFrame] = winning_messages,
+    bucket_by: Sequence[str] = (),
 ) -> Ledger:
     """The winning message of every key. Retractions stay on record, to beat older messages."""
     return Ledger(
-        output.keyed_table("reported_sales", SALES.row_key, precedence=MESSAGE_ORDER),
+        output.keyed_table("reported_sales", SALES.row_key, MESSAGE_ORDER, bucket_by),
         lambda messages: winners_of(messages).withColumnRenamed("retracted", DELETED),
     )
 
@@ -134,7 +136,8 @@ def stream_series_features(
         )
 
     feed, output = _read_feed(spark, data_dir), OutputFolder(spark, output_dir)
-    return _keep_summary(feed, output, _sales_ledger(output), SALES.keys, newest, every)
+    ledger = _sales_ledger(output, bucket_by=SALES.keys)
+    return _keep_summary(feed, output, ledger, SALES.keys, newest, every)
 
 
 def stream_forecast_monitor(
