@@ -13,6 +13,12 @@ from panelcast import build_session
 from tests.odd_tables import write_odd_tables
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
@@ -31,13 +37,13 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_chain() -> str:
     """Sample tables of a chain with about 60 series."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_chain() -> str:
     """Sample tables of a chain with about 550 series."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

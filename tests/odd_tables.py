@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -58,6 +58,21 @@ def write_table(path: Path, columns: str, rows: Sequence[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def write_history(
+    folder: Path, series: Mapping[tuple[int, int], Sequence], holidays: Sequence[int] = ()
+) -> str:
+    """Write ``dept_sales`` with each series' values on consecutive Fridays; ``...`` skips a week."""
+    rows = [
+        (*key, friday(week), value, week in holidays)
+        for key, values in series.items()
+        for week, value in enumerate(values)
+        if value is not ...
+    ]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    write_table(folder / "dept_sales.parquet", f"row_id int64, {SALES_COLUMNS}", numbered)
+    return str(folder)
+
+
 def write_odd_tables(folder: Path) -> None:
     """Write all source tables into the folder."""
     chance = random.Random(11)
