@@ -32,7 +32,8 @@ def exploration_report(
     ``csv_folder`` has the subfolders ``sales``, ``stores`` and ``covariates``. Besides the loaded
     tables, this stores ``enriched``, its ``profile`` and ``preview``, ``weekly_trend``,
     ``monthly_means``, ``holiday_means`` and ``store_ranking``. The result lists their figures as
-    ``section``, ``label`` and ``value``, ready to chart.
+    ``section``, ``label`` and ``value``, ready to chart. Unknown columns of the three kinds of file
+    reach ``enriched`` in the maps ``extra``, ``extra_store`` and ``extra_store_week``.
     """
     output = OutputFolder(spark, output_dir)
     sales, stores, covariates = side_by_side(
@@ -41,9 +42,9 @@ def exploration_report(
         [SALES_CSV, STORES_CSV, COVARIATES_CSV],
     )
     joined = enrich(
-        sales.select("file_id", "line_no", *SALES_CSV.columns),
-        stores.select(*STORES_CSV.columns),
-        covariates.select(*COVARIATES_CSV.columns, "file_id"),
+        sales.select("file_id", "line_no", *SALES_CSV.columns, "extra"),
+        stores.select(*STORES_CSV.columns, "extra"),
+        covariates.select(*COVARIATES_CSV.columns, "file_id", "extra"),
     )
     rows = output.write("enriched", joined)
     covered = rows.agg(F.count("file_id_store_week")).scalar()

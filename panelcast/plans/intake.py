@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.csv_text import ISO_DATE
+from panelcast.operators.enrich import STORE, STORE_WEEK, enrich
+from panelcast.operators.features import model_inputs
 from panelcast.operators.panel import roll_up_weeks
 from panelcast.plans.inputs import RetailData
-from panelcast.sources.csv_intake import audit_contents, load_csv_folder
+from panelcast.sources.csv_intake import audit_contents, column_types_of_contents, load_csv_folder
 from panelcast.sources.csv_layouts import COVARIATES_CSV, SALES_CSV, STORES_CSV
-from panelcast.sources.csv_tables import write_csv_table
+from panelcast.sources.csv_tables import read_csv_table, write_csv_table
 from panelcast.sources.tables import OutputFolder
-from panelcast.spec import SALES
+from panelcast.spec import HOLIDAY, SALES
+from panelcast.workspace import checkpoint, small_frame
 
 
 def load_sales_csv(
@@ -47,6 +51,62 @@ def sales_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_contents(archive.where(F.col("kind") == SALES_CSV.name), SALES_CSV)
 
 
+def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the type of every column of every archived file, and whether a model would get it.
+
+    A single stray word turns a column of amounts into ``string``, which shows where to look. Each
+    file is judged alone, whatever its kind and header.
+    """
+    archive = RetailData(spark, data_dir).table("csv_files", ["file_id", "content"])
+    usable = F.col("column_type").isin("bigint", "double", "boolean")
+    reserved = F.col("column_name").isin(*SALES.columns, HOLIDAY)
+    return column_types_of_contents(archive).withColumn("is_model_input", usable & ~reserved)
+
+
+def open_schema_join(
+    spark: SparkSession,
+    sales_csv: str,
+    stores_csv: str,
+    covariates_csv: str,
+    date_format: str = ISO_DATE,
+    null_token: str = "NA",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Join three CSV tables with whatever columns they have, and describe each joined column.
+
+    Only the keys and the sales are required; other names come from the headers and all types from
+    the values. A missing column or a date in another format is an error. Stores ``joined``, in
+    order of store, department and date. The result gives each column's type, its number of values,
+    their mean, and whether it would become a model input.
+    """
+
+    def load(path: str, required: tuple[str, ...]) -> DataFrame:
+        dated = {SALES.date: "date"} if SALES.date in required else {}
+        return read_csv_table(
+            spark, path, required, types=dated, date_format=date_format, null_token=null_token
+        )
+
+    rows = enrich(
+        load(sales_csv, SALES.columns), load(stores_csv, STORE), load(covariates_csv, STORE_WEEK)
+    )
+    # Sorting samples its input first, which would parse and join everything twice.
+    ordered = checkpoint(rows).orderBy(*SALES.row_key)
+    joined = OutputFolder(spark, output_dir).write("joined", ordered)
+
+    def figures(place: int, kind: str) -> Column:
+        number = joined[place] if kind in ("bigint", "double") else F.lit(None).cast("double")
+        return F.struct(F.count(joined[place]), F.avg(number))
+
+    measured = joined.agg(*(figures(i, kind) for i, (_, kind) in enumerate(joined.dtypes))).first()
+    inputs = model_inputs(joined)
+    return small_frame(
+        spark,
+        [(name, kind, *own, name in inputs) for (name, kind), own in zip(joined.dtypes, measured)],
+        "column_name string, column_type string, n_values bigint, mean_value double, "
+        "is_model_input boolean",
+    )
+
+
 def weekly_panel_from_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

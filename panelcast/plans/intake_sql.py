@@ -3,8 +3,9 @@
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 
 
-def csv_lines(kind: str) -> str:
+def csv_lines(kind: str, chosen: str | None = None) -> str:
     """``<kind>_headers`` and the non-empty later ``<kind>_lines`` of the archived files."""
+    chosen = chosen or f"kind = '{kind}'"
     return f"""
 {kind}_texts AS (
     SELECT file_id, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
@@ -12,7 +13,7 @@ def csv_lines(kind: str) -> str:
         SELECT file_id,
             regexp_split_to_array(regexp_replace(content, '^' || chr(65279), ''), '\\r?\\n')
                 AS texts
-        FROM csv_files WHERE kind = '{kind}'
+        FROM csv_files WHERE {chosen}
     )
 ),
 {kind}_fields AS (
@@ -83,6 +84,36 @@ SELECT file_id,
 FROM files
 """
 
+CSV_COLUMN_TYPES = f"""
+WITH {csv_lines("every", "true")},
+names AS (
+    SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name
+    FROM every_headers
+),
+cells AS (
+    SELECT *, nullif(nullif(nullif(field, ''), 'NA'), 'NaN') AS value FROM (
+        SELECT file_id, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS field
+        FROM every_lines WHERE len(fields) = len(header)
+    )
+),
+typed AS (
+    SELECT file_id, column_no, column_name,
+        CASE WHEN count(value) = 0 THEN 'double'
+            WHEN count(value) = count(try_cast(value AS BIGINT))
+                AND bool_and(regexp_full_match(value, '-?[0-9]+')) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(value, '-?[0-9]+([.][0-9]+)?')) THEN 'double'
+            WHEN bool_and(lower(value) IN ('true', 'false')) THEN 'boolean'
+            WHEN count(value) = count(try_cast(value AS DATE)) AND min(value) >= '0001'
+                AND bool_and(regexp_full_match(value, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')) THEN 'date'
+            ELSE 'string' END AS column_type,
+        count(value) AS n_values, count(field) - count(value) AS n_nulls
+    FROM names LEFT JOIN cells USING (file_id, column_no) GROUP BY ALL
+)
+SELECT *, column_type IN ('bigint', 'double', 'boolean')
+    AND column_name NOT IN ('store', 'dept', 'date', 'weekly_sales', 'isholiday') AS is_model_input
+FROM typed
+"""
+
 WEEKLY_PANEL_FROM_TRANSACTIONS = """
 SELECT s_nationkey::BIGINT AS store, p_type AS dept,
     l_shipdate::DATE + ((12 - isodow(l_shipdate)) % 7)::INT AS date,

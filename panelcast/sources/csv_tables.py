@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
 
+from panelcast.functions.csv_text import FIELD_TYPES, ISO_DATE, as_date, first_fitting
 from panelcast.functions.numeric import finite
 from panelcast.operators.panel import validate_panel
 from panelcast.sources.tables import OutputFolder
@@ -25,6 +25,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Programs also write doubles with an exponent, or as one of the values that are not finite.
+_DOUBLE = r"(?i)\A[-+]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[-+]?[0-9]+)?|nan|inf|infinity)\z"
+
 
 def read_csv_table(
     spark: SparkSession,
@@ -33,23 +36,19 @@ def read_csv_table(
     *,
     types: Mapping[str, str] | None = None,
     infer_types: bool = True,
-    date_format: str = "yyyy-MM-dd",
+    date_format: str = ISO_DATE,
     null_token: str = "NA",
 ) -> DataFrame:
     """Read CSV files that share a header, with column names trimmed and in lower case.
 
-    ``types`` gives Spark types by column name. The other columns are inferred, which takes an
-    extra pass, or stay text with ``infer_types=False``. Numbers that are not finite become null.
+    ``types`` gives Spark types by column name. Each other column gets the first of bigint, double,
+    boolean, date and string that fits all its values, or double if it has none. That takes an extra
+    pass; with ``infer_types=False`` they stay text. Numbers that are not finite become null.
     Missing or colliding names raise ``ValueError``; a malformed line, a value that does not fit
     its type or a file with another header fails the job that reads it.
     """
     raw = spark.read.options(**_DIALECT).csv(
-        path,
-        inferSchema=infer_types,
-        nullValue=null_token,
-        dateFormat=date_format,
-        enforceSchema=False,
-        mode="FAILFAST",
+        path, nullValue=null_token, enforceSchema=False, mode="FAILFAST"
     )
     header = spark.read.csv(path, escape='"').first() or ()
     names = [(name or f"_c{place}").strip().lower() for place, name in enumerate(header)]
@@ -59,15 +58,41 @@ def read_csv_table(
     table = raw.toDF(*names)
     require_columns(table, [*dict.fromkeys([*required, *(types or ())])], path)
 
-    def typed(field: StructField) -> Column:
-        value, wanted = F.col(f"`{field.name}`"), (types or {}).get(field.name)
-        if wanted == "date" and field.dataType.typeName() != "date":
-            return F.to_date(F.trim(value.cast("string")), date_format)
-        if wanted == "double" or (wanted is None and field.dataType == DoubleType()):
-            return finite(value)
-        return value.cast(wanted) if wanted else value
+    types = dict(types or {})
+    if infer_types and len(types) < len(names):
+        types |= _inferred_types(table, types, date_format)
+    return table.select(*(_typed(name, types.get(name, "string"), date_format) for name in names))
+
+
+def _text(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def _typed(name: str, kind: str, date_format: str) -> Column:
+    text = F.trim(_text(name))
+    if kind == "date":
+        complaint = F.concat(F.lit(f"{name} is not a date of the form {date_format}: "), text)
+        day = F.coalesce(as_date(text, date_format), F.raise_error(complaint))
+        return F.when(text.isNotNull(), day).alias(name)
+    value = _text(name) if kind == "string" else text.cast(kind)
+    return (finite(value) if kind == "double" else value).alias(name)
+
+
+def _inferred_types(table: DataFrame, known: Mapping[str, str], date_format: str) -> dict[str, str]:
+    """The types of the other columns, in a pass that also tries every value of the known ones."""
+    tests = FIELD_TYPES | {
+        "double": lambda text: text.rlike(_DOUBLE),
+        "date": lambda text: as_date(text, date_format).isNotNull(),
+    }
+
+    def type_of(name: str) -> Column:
+        text = F.trim(_text(name))
+        fitting = {kind: F.count_if(fits(text)) for kind, fits in tests.items()}
+        return first_fitting(fitting, F.count(text))
 
-    return table.select(*(typed(field).alias(field.name) for field in table.schema))
+    unknown = [name for name in table.columns if name not in known]
+    trials = (F.count(_typed(name, kind, date_format)) for name, kind in known.items())
+    return dict(zip(unknown, table.agg(*map(type_of, unknown), *trials).first()))
 
 
 def read_panel_csv(

@@ -19,11 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()`` in one call to the JVM, where PySpark makes several for each file."""
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    names = strings.join("\n", scan._jdf.inputFiles())
-    return names.split("\n") if names else []
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan. None passes through Python."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
 
 
 def literal_pattern(path: str) -> str:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.keyed import latest_per_key
-from panelcast.sources.csv_intake import ORIGIN, parse_files
+from panelcast.sources.csv_intake import ORIGIN, parse_files, refuse_empty
 from panelcast.sources.csv_layouts import SALES_CSV
 from panelcast.sources.tables import OutputFolder
 from panelcast.sources.text_lines import empty_files, scan_text
@@ -21,21 +23,32 @@ def stream_csv_ingest(
 
     The last line of the file with the highest delivery number wins, whenever that file lands.
     Faults never stop the stream: they go to ``refused_files`` and ``rejected_lines``. Each
-    file is read once, so write it elsewhere and move it in when it is complete.
+    file is read once, so write it elsewhere and move it in when it is complete. Empty files
+    never reach a batch; a sweep of the folder refuses them, hourly and when the stream ends.
     """
     output = OutputFolder(spark, output_dir)
     panel = output.keyed_table("panel", SALES_CSV.keys, precedence=ORIGIN)
     refused_files = output.keyed_table("refused_files", ["file"])
     rejected_lines = output.keyed_table("rejected_lines", ["file", "line_no"])
+    one_writer = Lock()
 
     def take_batch(lines: DataFrame) -> None:
-        with parse_files(lines, SALES_CSV, empty_files(spark, csv_folder)) as intake:
-            changes = {
-                panel: latest_per_key(intake.rows, SALES_CSV.keys, ORIGIN),
-                rejected_lines: intake.rejected_lines,
-                refused_files: intake.refused_files,
-            }
+        intake = parse_files(lines, SALES_CSV)
+        changes = {
+            panel: latest_per_key(intake.rows, SALES_CSV.keys, ORIGIN),
+            rejected_lines: intake.rejected_lines,
+            refused_files: intake.refused_files,
+        }
+        with one_writer:
             side_by_side(spark, lambda table: table.merge(changes[table]), changes)
 
-    run_stream(scan_text(file_stream(spark), csv_folder), output, take_batch, every)
+    def refuse_empty_files() -> None:
+        empty = empty_files(spark, csv_folder)
+        with one_writer:
+            if refused_files.exists():
+                empty = empty.join(refused_files.read(), "file", "left_anti")
+            refused_files.merge(refuse_empty(empty, SALES_CSV))
+
+    lines = scan_text(file_stream(spark), csv_folder)
+    run_stream(lines, output, take_batch, every, upkeep=refuse_empty_files)
     return panel.read().select(*SALES_CSV.columns, "file_id", F.col("line_no").cast("int"))

@@ -14,6 +14,8 @@ from panelcast.workspace import setting
 # A backlog is worked off in batches of about this size, so that a failure loses little.
 BATCH_BYTES = 64 * 1024**3
 
+UPKEEP_SECONDS = 3600
+
 # Left at its default, this makes Spark start a task for every file of a batch, just to look it up.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -28,8 +30,13 @@ def run_stream(
     output: OutputFolder,
     take_batch: Callable[[DataFrame], None],
     every: str | None = None,
+    upkeep: Callable[[], None] = lambda: None,
 ) -> None:
-    """Pass each batch to ``take_batch``, which must be safe to repeat, until the stream ends."""
+    """Pass each batch to ``take_batch``, which must be safe to repeat, until the stream ends.
+
+    ``upkeep`` is for work that is too large for every batch. It runs now and then beside the
+    batches, and once after the last.
+    """
     progress = f"{output.path}/progress"
     is_first_run = not exists(output.spark, progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -37,9 +44,11 @@ def run_stream(
     with setting(output.spark, LISTING_TASKS, output.spark.sparkContext.defaultParallelism):
         query = writer.start(checkpointLocation=progress)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(UPKEEP_SECONDS):
+                upkeep()
         finally:
             query.stop()
     if is_first_run and not any(batch.numInputRows for batch in query.recentProgress):
         # Nothing has ever arrived, so the job's tables still have to be created, empty.
         take_batch(output.spark.createDataFrame([], rows.schema))
+    upkeep()

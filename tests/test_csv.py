@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import gzip
+from collections import Counter
 
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from panelcast import OutputFolder, read_csv_table, read_panel_csv
 from panelcast.plans.exploration import exploration_report
 from panelcast.plans.intake import (
+    csv_column_types,
     load_covariates_csv,
     load_sales_csv,
     load_stores_csv,
+    open_schema_join,
     weekly_panel_from_transactions,
 )
 from panelcast.sources import text_lines
-from panelcast.sources.csv_intake import audit_contents
+from panelcast.sources.csv_intake import audit_contents, parse_files
 from panelcast.sources.csv_layouts import SALES_CSV
 from panelcast.workspace import small_frame
-from tests.odd_tables import BYTE_ORDER_MARK, SALES_FILES, land
+from tests.failures import lose_cached_partitions
+from tests.odd_tables import BYTE_ORDER_MARK, SALES_FILES, land, write_table
 from tests.panels import day, rows_of
 
 HEADER = "Store,Dept,Date,Weekly_Sales"
@@ -96,6 +102,102 @@ def test_audit_counts_a_file_that_is_parsed_in_many_batches(spark, monkeypatch):
     assert rows_of(audit_contents(files, SALES_CSV), "loaded_lines", "rejected_lines") == [(89, 1)]
 
 
+_FRAGMENTS = ["\r", "\n", "\r\n", BYTE_ORDER_MARK, '"', "\n1,1,2020-01-03,5", '\n1,2,2020-01-03,"6"']
+_FILES = st.builds(
+    lambda mark, header, rest: "".join([mark, header, *rest]),
+    st.sampled_from(["", BYTE_ORDER_MARK]),
+    st.sampled_from([HEADER, ""]),
+    st.lists(st.sampled_from(_FRAGMENTS), max_size=8),
+)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(_FILES, min_size=40, max_size=40))
+@example([f"{HEADER}\n1,1,2020-01-03,5\r", f"{BYTE_ORDER_MARK}{HEADER}\r", BYTE_ORDER_MARK])
+def test_loader_and_audit_agree_on_every_file(spark, tmp_path_factory, contents):
+    folder = tmp_path_factory.mktemp("agree")
+    output = OutputFolder(spark, str(folder / "out"))
+    load_sales_csv(spark, land(folder / "in", *contents), output.path)
+    loaded, rejected, refused = (
+        Counter(row.file_id for row in output.read(name).collect())
+        for name in ("sales", "sales_rejected_lines", "sales_refused_files")
+    )
+    files = small_frame(spark, enumerate(contents, start=1), "file_id bigint, content string")
+    for row in audit_contents(files, SALES_CSV).collect():
+        counts = (loaded[row.file_id], rejected[row.file_id], refused[row.file_id])
+        assert counts == (row.loaded_lines, row.rejected_lines, row.status != "ok")
+
+
+def test_hidden_files_are_neither_read_nor_reported(spark, tmp_path):
+    for name in ("_1_sales.csv", ".2_sales.csv", "3_sales.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n1,1,2020-01-03,5\n")
+    lose_cached_partitions(spark)
+    scanned = text_lines.scan_text(spark.read, str(tmp_path))
+    intake = parse_files(scanned, SALES_CSV, text_lines.listed_files(scanned))
+    assert lose_cached_partitions(spark) == 0
+    assert rows_of(intake.rows, "file_id") == [(3,)] and intake.refused_files.isEmpty()
+
+
+def test_column_types_by_hand(spark, tmp_path):
+    content = (
+        ' Store ,"A,b",,Flag,Day,Day,Big\r\n1,2,NA,TRUE,2020-01-03,2020-02-30,1\r\n'
+        '2,2.5,,false,2020-01-10,2020-01-03,99999999999999999999\r\nshort,line\n\n"bad,,,,,,\n'
+    )
+    files = [(1, content), (2, "\na\n"), (3, 'a"\n1\n'), (4, "only")]
+    write_table(tmp_path / "csv_files.parquet", "file_id int64, content string", files)
+    assert rows_of(csv_column_types(spark, str(tmp_path))) == [
+        (1, 1, "store", "bigint", 2, 0, False),
+        (1, 2, "a,b", "double", 2, 0, True),
+        (1, 3, "", "double", 0, 2, True),
+        (1, 4, "flag", "boolean", 2, 0, True),
+        (1, 5, "day", "date", 2, 0, False),
+        (1, 6, "day", "string", 2, 0, False),
+        (1, 7, "big", "double", 2, 0, True),
+        (4, 1, "only", "double", 0, 0, True),
+    ]
+
+
+def _open_tables(folder, sales: str) -> list[str]:
+    return [
+        land(folder / "sales", sales),
+        land(folder / "stores", "Store,Type,Size\n1,NA,10\n2,?,2.5\n"),
+        land(folder / "weeks", "Store,Date,IsHoliday,Rain\n1,05/02/2010,true,?\n"),
+    ]
+
+
+def test_undeclared_columns_survive_the_join_with_their_types(spark, tmp_path):
+    sales = (
+        f"{HEADER},IsHoliday\n1,2,12/02/2010,1.0E1,?\n1,2,05/02/2010,20,false\n9,2,05/02/2010,7,true"
+    )
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    listed = open_schema_join(spark, *_open_tables(tmp_path, sales), "dd/MM/yyyy", "?", output.path)
+    assert [tuple(row) for row in listed.collect()] == [
+        ("store", "bigint", 2, 1, False),
+        ("dept", "bigint", 2, 2, False),
+        ("date", "date", 2, None, False),
+        ("weekly_sales", "double", 2, 15, False),
+        ("isholiday", "boolean", 1, None, False),
+        ("type", "string", 2, None, False),
+        ("size", "double", 2, 10, True),
+        ("isholiday_store_week", "boolean", 1, None, True),
+        ("rain", "double", 0, None, True),
+    ]
+    assert [row.weekly_sales for row in output.read("joined").collect()] == [20, 10]
+
+
+@pytest.mark.parametrize(
+    ("sales", "complaint"),
+    [
+        ("Store,Dept,Date\n1,1,05/02/2010\n", r"missing \['weekly_sales'\], found \['store'"),
+        (f"{HEADER}\n9,1,2010-02-05,1\n", "not a date of the form"),
+        (f"{HEADER}\n1,1,05/02/2010 noon,1\n", "not a date of the form"),
+    ],
+)
+def test_open_join_fails_on_missing_columns_and_odd_dates(spark, tmp_path, sales, complaint):
+    with pytest.raises((ValueError, PySparkException), match=complaint):
+        open_schema_join(spark, *_open_tables(tmp_path, sales), "dd/MM/yyyy", "?")
+
+
 def test_an_empty_folder_loads_nothing(spark, tmp_path):
     assert load_sales_csv(spark, str(tmp_path)).isEmpty()
 
@@ -128,7 +230,7 @@ def test_exploration_by_hand(spark, tmp_path):
         f"{HEADER},IsHoliday\n1,1,2010-02-05,10,false\n1,2,2010-02-05,30,false\n"
         "1,1,2010-02-12,50,true\n2,1,2010-03-05,80,false\n3,1,2010-03-05,999,true\n",
     )
-    land(tmp_path / "in" / "stores", "Store\n1\n2\n")
+    land(tmp_path / "in" / "stores", "Store,Type,Size\n1,A,150\n2,B,\n")
     land(tmp_path / "in" / "covariates", "Store,Date,IsHoliday\n1,2010-02-05,true\n")
     report = exploration_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert rows_of(report) == [
@@ -153,6 +255,7 @@ def test_exploration_by_hand(spark, tmp_path):
     assert rows_of(output.read("store_ranking"), "sales_rank", "store") == [(1, 2), (2, 1)]
     first = output.read("preview").first()
     assert (first.dept, first.isholiday, first.isholiday_store_week) == (1, False, True)
+    assert (first.extra, first.extra_store) == (None, {"type": "A", "size": "150"})
 
 
 def test_strict_reader_normalises_names_and_infers_extra_columns(spark, tmp_path):

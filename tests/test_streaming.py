@@ -5,14 +5,22 @@ from __future__ import annotations
 import datetime as dt
 import random
 import shutil
+from unittest import mock
 
 import pytest
 
 from panelcast import OutputFolder
-from panelcast.streaming import feed, feed_sql, runner
+from panelcast.streaming import csv_ingest, feed, feed_sql, runner
 from panelcast.streaming.csv_ingest import stream_csv_ingest
 from tests.failures import stopping_in_merge
-from tests.odd_tables import FEED_COLUMNS, SALES_FILES, feed_messages, land, write_table
+from tests.odd_tables import (
+    BYTE_ORDER_MARK,
+    FEED_COLUMNS,
+    SALES_FILES,
+    feed_messages,
+    land,
+    write_table,
+)
 from tests.panels import day, friday, rows_of
 from tests.sql_check import assert_matches_sql
 
@@ -86,3 +94,21 @@ def test_csv_stream_prefers_the_later_file_whenever_it_lands(spark, tmp_path):
     refused = output.keyed_table("refused_files", ["file"]).read()
     assert rows_of(refused, "file_id") == [(3,), (4,), (5,), (6,), (7,), (8,)]
     assert output.keyed_table("rejected_lines", ["file", "line_no"]).read().count() == 16
+
+
+def test_a_later_batch_does_no_work_for_files_already_taken(spark, tmp_path, monkeypatch):
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    landing = land(tmp_path / "landing", SALES_FILES[0], "", BYTE_ORDER_MARK)
+    stream_csv_ingest(spark, landing, output.path)
+    refused = output.keyed_table("refused_files", ["file"])
+    earlier = refused.commits()
+
+    sweep = mock.Mock(wraps=csv_ingest.empty_files)
+    monkeypatch.setattr(csv_ingest, "empty_files", sweep)
+    monkeypatch.setattr(runner, "BATCH_BYTES", 1)
+    land(tmp_path / "landing", "spoiled after it was taken")
+    land(tmp_path / "landing", SALES_FILES[0], SALES_FILES[0], first_id=4)
+    assert rows_of(stream_csv_ingest(spark, landing, output.path), "file_id") == [(5,), (5,)]
+    later = [commit.path for commit in refused.commits() if commit not in earlier]
+    assert sweep.call_count == 1 and len(later) == 3 and spark.read.parquet(*later).isEmpty()
+    assert rows_of(refused.read(), "file_id") == [(2,), (3,)]
