@@ -44,6 +44,9 @@ INPUT_HELP = {
     "data_dir": "folder of the source tables",
     "csv_folder": "folder of raw CSV files",
     "csv_path": "CSV file, or folder of files with one header",
+    "sales_csv": "CSV table of sales",
+    "stores_csv": "CSV table of stores",
+    "covariates_csv": "CSV table of store weeks",
 }
 
 # Job parameters that can be set from the command line.
@@ -57,13 +60,16 @@ OPTIONS = {
     "changepoints": {"action": "store_true", "help": "enter the changepoint model as well"},
     "own_growth": {"action": "store_true", "help": "use growth that reveals the row's own sales"},
     "scope": {"choices": ("series", "panel"), "help": "how far rolling frames may reach"},
+    "date_format": {"help": "how the files write dates, such as dd/MM/yyyy"},
+    "null_token": {"help": "how the files write a missing value"},
 }
 
 # Fields of the boosting settings that can be set for any job that trains trees.
 BOOSTING_OPTIONS = {
     "max_rounds": {"type": int, "help": "most trees to grow"},
     "learning_rate": {"type": float, "help": "weight of each tree"},
-    "max_trees_per_pass": {"type": int, "help": "trees grown together; 1 is strict boosting"},
+    "patience": {"type": int, "help": "rounds without a lower error that end the training"},
+    "tasks": {"type": int, "help": "partitions to train on (default: by rows and cores)"},
 }
 
 

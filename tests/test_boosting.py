@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import math
 from dataclasses import replace
@@ -27,17 +28,18 @@ from panelcast import (
 from panelcast.cli import main
 from panelcast.models import boosting
 from panelcast.models.encoding import training_set
+from panelcast.models.ensembles import TREE_OUTPUT
 from panelcast.models.recursive import forecast_recursively
 from panelcast.operators.feed import winning_messages
 from panelcast.plans import boosted, comparison, refresh_sql
 from panelcast.plans.inputs import RetailData
 from panelcast.workspace import checkpoint
-from tests.odd_tables import land
+from tests.odd_tables import land, write_history, write_table
 from tests.panels import column_of, friday, rows_of, seasonal_series, weekly_panel
 from tests.sql_check import assert_matches_sql
 
-# A short run, which keeps the tests quick while still crossing from one block to the next.
-SHORT = BoostingSettings(max_rounds=8, patience=3, max_trees_per_pass=2)
+# A short run, which keeps the tests quick while still leaving the patience room to matter.
+SHORT = BoostingSettings(max_rounds=8, patience=3)
 
 
 def rmse_of(rows: DataFrame, prediction: str = "prediction") -> float:
@@ -76,47 +78,68 @@ def naive_rmse(spark, small_chain) -> float:
     return rmse_of(naive_forecast(*data.holdout(12).split(data.panel)))
 
 
-def test_default_settings_reach_the_learners(spark):
+def test_default_settings_reach_the_learner(spark):
     settings = BoostingSettings()
+    learner = settings.regressor(10)
     assert (settings.max_rounds, settings.patience) == (1000, 50)
-    assert 2 * settings.regressor(10).getStepSize() == 0.05
-    for learner in (settings.regressor(10), settings.forest(10)):
-        assert 2 ** learner.getMaxDepth() <= 63 < 2 ** (learner.getMaxDepth() + 1)
-        assert (learner.getMinInstancesPerNode(), learner.getSeed()) == (30, 42)
-        assert (learner.getFeatureSubsetStrategy(), learner.getSubsamplingRate()) == ("0.8", 1.0)
+    assert (2 * learner.getStepSize(), learner.getMaxDepth()) == (0.05, 6)
+    assert (learner.getMinInstancesPerNode(), learner.getSeed()) == (30, 42)
+    assert (learner.getFeatureSubsetStrategy(), learner.getSubsamplingRate()) == ("0.8", 1.0)
+    assert [replace(settings, max_leaves=leaves).depth for leaves in (8, 1000, None)] == [3, 8, 8]
 
 
-@pytest.mark.parametrize(("rate", "together"), [(0.01, 10), (0.05, 10), (0.1, 5), (0.3, 1), (1, 1)])
-def test_fewer_trees_share_a_pass_at_higher_learning_rates(rate, together):
-    assert BoostingSettings(learning_rate=rate).trees_per_pass == together
-
-
-@pytest.mark.parametrize("name", ["learning_rate", "patience", "max_trees_per_pass"])
+@pytest.mark.parametrize("name", ["learning_rate", "patience", "tasks"])
 def test_impossible_settings_are_refused(name):
     with pytest.raises(ValueError, match=name):
         BoostingSettings(**{name: 0})
 
 
-def test_every_tree_after_the_first_counts_at_the_learning_rate(model):
-    assert model.trees.weights == [1.0] + [0.05] * (model.best_round - 1)
+def test_the_number_of_tasks_can_be_set(sides):
+    assert training_set(sides[0], tasks=3).examples.rdd.getNumPartitions() == 3
+
+
+@pytest.mark.parametrize("before", [1, 3])
+def test_each_tree_fits_the_residuals_of_all_before_it(training, before):
+    settings = replace(SHORT, max_rounds=before + 1, column_share=1.0)
+    trees = boosting.boost(training, settings).trees
+
+    def outputs(ensemble) -> np.ndarray:
+        return ensemble.transform(training.examples).select(TREE_OUTPUT).toArrow()[0].to_numpy()
 
+    scored = trees.first(before).transform(training.examples)
+    residuals = scored.withColumn("label", F.col("label") - F.col(TREE_OUTPUT)).drop(TREE_OUTPUT)
+    lone = boosting.boost(replace(training, examples=residuals), replace(settings, max_rounds=1))
+    step = outputs(trees) - outputs(trees.first(before))
+    assert step == pytest.approx(settings.learning_rate * outputs(lone.trees), abs=1e-9)
 
-def test_strict_boosting_in_blocks_equals_one_uninterrupted_fit(training, sides):
-    settings = replace(SHORT, max_rounds=6, max_trees_per_pass=1, column_share=1.0)
-    in_blocks = boosting.boost(training, settings, sides[1])
+
+def test_enlarged_fits_equal_one_uninterrupted_fit(training, sides, caplog):
+    settings = replace(SHORT, max_rounds=9, patience=1)
+    # The error on the training rows falls with every tree, so the first fit cannot be enough.
+    with caplog.at_level(logging.INFO, logger="panelcast"):
+        enlarged = boosting.boost(training, settings, sides[0])
     at_once = boosting.boost(training, settings)
-    assert in_blocks.best_round == at_once.best_round == 6
-    forecasts = [column_of(fit.predict(sides[1]), "prediction") for fit in (in_blocks, at_once)]
+    assert "Growing 4 trees of depth 6, so with up to 64 leaves" in caplog.messages
+    assert enlarged.best_round == at_once.best_round == 9
+    forecasts = [column_of(fit.predict(sides[1]), "prediction") for fit in (enlarged, at_once)]
     assert forecasts[0] == pytest.approx(forecasts[1])
 
 
-def test_sharing_passes_is_about_as_accurate_as_strict_boosting(training, sides):
-    shared, strict = (
-        boosting.boost(training, BoostingSettings(max_rounds=21, max_trees_per_pass=together))
-        for together in (10, 1)
-    )
-    assert shared.best_round == strict.best_round == 21
-    assert rmse_of(shared.predict(sides[1])) < 1.03 * rmse_of(strict.predict(sides[1]))
+def test_the_size_is_found_on_the_latest_training_dates(training, sides):
+    sized = boosting.boost_to_size(training, boosting.BRISK)
+    assert len(sized.curve) == sized.best_round + boosting.BRISK.patience
+    assert sized.best_round == np.argmin(sized.curve) + 1
+    on_all_rows = boosting.boost(training, replace(boosting.BRISK, max_rounds=sized.best_round))
+    assert rows_of(sized.predict(sides[1])) == rows_of(on_all_rows.predict(sides[1]))
+
+
+def test_the_full_budget_stops_fifty_rounds_after_the_best(spark, small_chain, naive_rmse):
+    curve = boosted.boosted_learning_curve(spark, small_chain).collect()
+    (best,) = [point for point in curve if point.is_best]
+    assert [point.boost_round for point in curve] == list(range(1, len(curve) + 1))
+    assert best == min(curve, key=lambda point: point.validation_rmse)
+    assert len(curve) == min(best.boost_round + 50, 1000)
+    assert best.validation_rmse < naive_rmse
 
 
 def test_trees_beat_the_naive_forecast_on_a_seasonal_panel(model, sides):
@@ -126,7 +149,7 @@ def test_trees_beat_the_naive_forecast_on_a_seasonal_panel(model, sides):
 
 
 def test_the_model_kept_is_the_one_with_the_lowest_validation_error(model, sides):
-    assert model.best_round == np.argmin(model.curve) + 1 > SHORT.patience + 1
+    assert model.best_round == np.argmin(model.curve) + 1 == len(model.curve) - SHORT.patience > 1
     assert rmse_of(model.predict(sides[1])) == pytest.approx(min(model.curve))
 
 
@@ -233,7 +256,7 @@ def test_saved_model_scores_new_weeks_without_training_again(
     spark, small_chain, tmp_path, monkeypatch
 ):
     first = checkpoint(boosted.boosted_saved_model_scoring(spark, small_chain, str(tmp_path)))
-    monkeypatch.setattr(boosted, "fit_boosted", None)
+    monkeypatch.setattr(boosted, "boost_to_size", None)
     second = boosted.boosted_saved_model_scoring(spark, small_chain, str(tmp_path))
     assert rows_of(second) == rows_of(first)
 
@@ -255,6 +278,26 @@ def test_requested_weeks_beat_naive_on_the_sales_that_were_later_reported(spark,
     assert errors[0] < errors[1]
 
 
+def test_a_request_is_forecast_alike_whatever_else_is_asked_or_else_set_aside(spark, tmp_path):
+    def run(name: str, requests: list[tuple]) -> OutputFolder:
+        folder = write_history(tmp_path / name, seasonal_series(count=4, weeks=60))
+        columns = "store int64, dept int64, date date32"
+        write_table(tmp_path / name / "forecast_requests.parquet", columns, requests)
+        boosted.boosted_requested_weeks(spark, folder, f"{folder}/out", replace(SHORT, max_rounds=2))
+        return OutputFolder(spark, f"{folder}/out")
+
+    thursday = friday(62) - dt.timedelta(days=1)
+    sound = [(0, 1, friday(60)), (0, 1, friday(61)), (0, 1, thursday), (0, 1, friday(62))]
+    unsound = [(0, None, friday(61)), (0, 1, friday(59)), (0, 1, friday(900))]
+    alone, together = run("alone", sound[-1:]), run("together", [*sound, *sound, *unsound])
+    forecasts = rows_of(together.read("forecasts"))
+    assert [row[:3] for row in forecasts] == sound
+    assert rows_of(alone.read("forecasts")) == forecasts[-1:]
+    assert forecasts[0][3] != forecasts[2][3] == forecasts[3][3]
+    reasons = ["null_key", "not_after_history", "too_far_ahead"]
+    assert rows_of(together.read("quarantine")) == [(*row, why) for row, why in zip(unsound, reasons)]
+
+
 def test_both_covariate_models_beat_naive_on_every_scored_row(
     spark, small_chain, tmp_path, naive_rmse
 ):
@@ -278,6 +321,19 @@ def test_tuning_scores_the_block_before_the_holdout(spark, odd_chain):
     assert [trial for trial in trials if trial.is_best] == [min(trials, key=lambda row: row.rmse)]
 
 
+def test_tuning_beats_the_mean_and_never_sees_the_holdout(spark, tmp_path):
+    series = seasonal_series(count=8, weeks=70)
+    spoiled = {key: [*values[:-12], *[1e9] * 12] for key, values in series.items()}
+    trials, despite_holdout = (
+        boosted.boosted_tuning(spark, write_history(tmp_path / name, sales), settings=SHORT).collect()
+        for name, sales in {"true": series, "spoiled": spoiled}.items()
+    )
+    values = np.array(list(series.values()))
+    rmse_of_mean = np.sqrt(np.mean((values[:, -24:-12] - values[:, :-24].mean()) ** 2))
+    assert trials == despite_holdout
+    assert min(trial.rmse for trial in trials) < rmse_of_mean
+
+
 def _as_csv(header: str, line: str) -> str:
     rows = (
         line.format(*key, friday(week), round(value, 2))
@@ -303,6 +359,16 @@ def test_whole_run_from_raw_files(spark, tmp_path):
     assert rows_of(output.read("summary")) == [summary]
 
 
+def test_whole_run_with_another_date_format_and_null_token(spark, tmp_path):
+    text = _as_csv("Store,Dept,Date,Weekly_Sales", "{},{},{:%d/%m/%Y},{}")
+    landing = land(tmp_path / "in", f"{text}\n0,0,{friday(109):%d/%m/%Y},?\n0,0,{friday(109)},1")
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    options = ["--date-format", "dd/MM/yyyy", "--null-token", "?", "--max-rounds", "1"]
+    main(["model_comparison", landing, *options, "--output-dir", output.path])
+    assert rows_of(output.read("report"), "scored_rows") == [(95,)] * 3
+    assert rows_of(output.read("sales_rejected_lines"), "reason") == [("bad_date",)]
+
+
 def test_a_further_numeric_column_of_a_single_table_becomes_an_input(spark, tmp_path):
     text = _as_csv("Store,Dept,Date,Weekly_Sales,Footfall", "shop {0},{1},{2},{3},{3}")
     (tmp_path / "sales.csv").write_text(text)

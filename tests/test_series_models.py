@@ -93,5 +93,8 @@ def test_changepoint_model_beats_both_baselines_on_held_out_weeks(spark, medium_
     forecasts = forecast_changepoint_model(spark, medium_chain, output_dir=str(tmp_path))
     report = OutputFolder(spark, str(tmp_path)).read("report")
     inside = F.col("weekly_sales").between(F.col("lower_bound"), F.col("upper_bound"))
-    assert rows_of(report.where("is_best"), "model") == [("Changepoint model",)]
+    naive, seasonal, trees, own = rows = report.collect()
+    assert (trees.model, own.model) == ("Boosted trees", "Changepoint model")
+    assert len({row.scored_rows for row in rows}) == 1
+    assert own.rmse < min(0.7 * naive.rmse, seasonal.rmse)
     assert 0.7 < forecasts.agg(F.avg(inside.cast("int"))).first()[0] < 0.9
