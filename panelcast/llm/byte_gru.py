@@ -49,7 +49,7 @@ class ByteGru:
     def gradients(
         self, symbols: np.ndarray, labels: np.ndarray
     ) -> tuple[float, dict[str, np.ndarray]]:
-        """The mean cross-entropy of all bytes and, by backpropagation through time, its gradient."""
+        """The mean cross-entropy per byte and, by backpropagation through time, its gradient."""
         both, tape = self._both_ways(symbols), []
         states = self._run(both, tape)
         real, columns = symbols != PAD, np.arange(len(labels))

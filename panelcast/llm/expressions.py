@@ -95,7 +95,7 @@ def outermost(intervals: Column, rank: Callable[[Column], Column]) -> Column:
     def keep(ordered: Column) -> Column:
         return let(
             running(ordered["end"], F.greatest),
-            lambda reach: F.filter(ordered, lambda each, i: (i == 0) | (each["end"] > reach[i - 1])),
+            lambda reach: F.filter(ordered, lambda one, i: (i == 0) | (one["end"] > reach[i - 1])),
         )
 
     return let(F.sort_array(keyed)["interval"], keep)

@@ -94,7 +94,7 @@ def suffices(overlap, sizes, threshold: Fraction):
 
 
 def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of homes that may hold a link. The lighter is the guest; a home may visit itself."""
+    """Pairs of homes that may hold a link. The lighter is the guest; a home may visit itself."""
     groups = sets.groupBy("home", "size", F.slice("shared", 1, "prefix_size").alias("prefix")).agg(
         F.max(F.size("shared")).cast("bigint").alias("shared_size"),
         F.sum(F.greatest(F.size("shared"), F.lit(MIN_WEIGHT))).alias("weight"),
@@ -187,7 +187,8 @@ class Tile:
         """Filter the pairs of groups, and expand them to positions among the hosts and guests."""
         (left, host_group), (right, guest_group) = self._groups(hosts), self._groups(guests)
         sizes = self.size[left, None] + self.size[right]
-        passed = suffices(np.minimum.outer(self.size[left], self.size[right]), sizes, self.threshold)
+        smaller = np.minimum.outer(self.size[left], self.size[right])
+        passed = suffices(smaller, sizes, self.threshold)
         i, j = np.nonzero(passed)
         # Common shingles outside the two prefixes all lie behind the prefix that ends first.
         common = self._overlaps(left, right, self.prefix_size, i, j)

@@ -31,9 +31,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     the label that sorts first.
 
     Adds ``n_words``, all ``base_matches`` whether suppressed or not, the surviving ``detections``,
-    the sorted distinct ``labels`` of both, and a ``score`` from 0 to 1 for how surely the text makes
-    some such statement. A null text counts as empty: no words, no labels and a score of 0. Every
-    input row gives one row.
+    the sorted distinct ``labels`` of both, and a ``score`` from 0 to 1 for how surely the text
+    makes some such statement. A null text counts as empty: no words, no labels and a score of 0.
+    Every input row gives one row.
     """
     text = whole_text()
     keywords = F.expr(f"array({', '.join(sorted({_sql(rule.keyword) for rule in rules}))})")
@@ -108,8 +108,8 @@ def _survivors(matches: Column) -> Column:
                 return overlaps & (other["priority"] > match["priority"])
 
             reach = (match["end"] - match["start"]).cast("int")
-            near = F.sequence(F.greatest(i - reach, F.lit(0)), F.least(i + reach, F.size(outer) - 1))
-            return ~F.exists(near, lambda j: defeats(outer[j]))
+            first, last = F.greatest(i - reach, F.lit(0)), F.least(i + reach, F.size(outer) - 1)
+            return ~F.exists(F.sequence(first, last), lambda j: defeats(outer[j]))
 
         return F.filter(outer, survives)
 

@@ -25,7 +25,7 @@ RESULTS = (*FIGURES, "base_failed", "kept", "n_removed_lines", "n_removed_words"
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line goes if it is beyond both of its limits; a document, if it is beyond any of its own."""
+    """A line goes if it is beyond both of its limits, and a document if beyond any of its own."""
 
     max_line_documents: int = 5
     max_line_share: float = 0.01

@@ -36,7 +36,8 @@ shingles AS (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
     ) AS shingle
     FROM (
-        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+            generate_subscripts(words, 1) AS place
         FROM split
     )
     QUALIFY place <= greatest(n - 3, 1)
@@ -88,7 +89,8 @@ lines AS (
 ),
 line_figures AS (
     SELECT doc_id,
-        count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS n_dup_lines,
+        count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0)
+            AS n_dup_lines,
         count(*) FILTER (frequent) AS n_removed_lines,
         coalesce(sum(line_words) FILTER (frequent), 0)::BIGINT AS n_removed_words
     FROM (

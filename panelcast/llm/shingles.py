@@ -1,4 +1,4 @@
-"""The shingle set of every document, ordered from the rarest shingle in the corpus to the commonest.
+"""Each document's set of shingles, ordered from the rarest shingle in the corpus to the commonest.
 
 A row for each shingle would make the shuffle many times larger than the corpus. Instead, documents
 are dealt into shards and shingles into buckets. Each shard sends every bucket one packed message

@@ -178,7 +178,8 @@ def fit_toxicity_model(
         return ToxicityModel()
     candidates = _candidates(counts, all_toxic / (all_toxic + all_clean), terms).take(max_terms)
     insults = _weigh_terms(examples, [row.term for row in candidates])
-    scored = _in_fixed_order(score_toxicity(examples, ToxicityModel(insults)), "evidence", "density")
+    uncalibrated = score_toxicity(examples, ToxicityModel(insults))
+    scored = _in_fixed_order(uncalibrated, "evidence", "density")
     design = _design(scored["evidence"].to_numpy(), scored["density"].to_numpy())
     return ToxicityModel(insults, _calibrate(design, scored["toxic"].to_numpy()))
 

@@ -50,7 +50,8 @@ def edited(text: str, edits: int, seed: int) -> str:
     """The text with so many words replaced, dropped or inserted."""
     chance, words = random.Random(seed), text.split()
     for _ in range(edits):
-        place, (dropped, added) = chance.randrange(len(words)), chance.choice([(1, 1), (1, 0), (0, 1)])
+        place = chance.randrange(len(words))
+        dropped, added = chance.choice([(1, 1), (1, 0), (0, 1)])
         words[place : place + dropped] = prose(chance.getrandbits(30), added).split()
     return " ".join(words)
 

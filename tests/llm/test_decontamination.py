@@ -49,7 +49,8 @@ def test_bit_parallel_distance_equals_the_table_beyond_one_machine_word():
     st.sampled_from([0, 0.25, 0.5]),
 )
 def test_pieces_miss_no_match_within_the_budget(items, texts, rate):
-    spaced_items, spaced_texts = (pa.array(map(" ".join, own), pa.string()) for own in (items, texts))
+    spaced_items = pa.array(map(" ".join, items), pa.string())
+    spaced_texts = pa.array(map(" ".join, texts), pa.string())
     table = pa.table({"item_id": pa.array(range(len(items)), pa.int64()), "text": spaced_items})
     assert PieceIndex(table, rate, min_words=2).matches(spaced_texts) == {
         (t, i): plain_distance(item, text)
@@ -62,13 +63,13 @@ def test_pieces_miss_no_match_within_the_budget(items, texts, rate):
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 150])
 def test_edited_items_are_found_up_to_their_budget(spark, block_bytes):
     # These benchmark items are made up for the test.
-    question, long_item = "Which river flows through the old town of Élanor today?", prose(1, 30)
-    items = [(7, question), (7, question), (8, long_item), (None, "a b c d"), (9, None), (10, "one")]
+    question, essay = "Which river flows through the old town of Élanor today?", prose(1, 30)
+    items = [(7, question), (7, question), (8, essay), (None, "a b c d"), (9, None), (10, "one")]
     texts = [
         "Quiz: “WHICH river\nflows through the old town of élanor—today”",
         "which stream flows through the town of Élanor today",
         "which stream flows through the town of Élanor tomorrow then",
-        f"{long_item} and {question} a b c d",
+        f"{essay} and {question} a b c d",
         *ODD_TEXTS,
     ]
     benchmark = small_frame(spark, items, ITEM_SCHEMA)

@@ -72,7 +72,8 @@ def test_a_corpus_without_any_word_has_no_link(spark):
 def test_components_of_a_long_path_and_of_a_star_around_its_largest_node(spark):
     edges = [(n, n + 1) for n in range(20)] + [(200, n) for n in range(100, 120)] + [(300, 300)]
     found = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
-    assert rows_of(found) == [(n, 0) for n in range(21)] + [(n, 100) for n in (*range(100, 120), 200)]
+    path, star = [(n, 0) for n in range(21)], [(n, 100) for n in (*range(100, 120), 200)]
+    assert rows_of(found) == path + star
 
 
 def test_query_matches_its_statement(spark, medium_chain):

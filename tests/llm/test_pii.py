@@ -40,7 +40,8 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def test_entities_are_the_matches_of_the_plain_patterns(spark):
-    parts = [*"aZ@.-+ ()\n_é😀019", "255", "256", "a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+1 555"]
+    parts = [*"aZ@.-+ ()\n_é😀019", "255", "256", "a@b.c", "1.2.3.4"]
+    parts += ["4111 1111 1111 1111", "+1 555"]
     chance = random.Random(5)
     texts = [
         *ODD_TEXTS,

@@ -38,7 +38,8 @@ def test_lines_go_only_where_their_host_repeats_them(spark, monkeypatch, broadca
     ]
     docs = table_of(spark, [(n, text, None, host) for n, (host, text) in enumerate(pages)])
     judged = apply_quality_rules(docs, QualityLimits(max_line_documents=2, max_line_share=0.3))
-    _, removed, kept, texts = zip(*rows_of(judged, "doc_id", "n_removed_words", "kept", "clean_text"))
+    rows = rows_of(judged, "doc_id", "n_removed_words", "kept", "clean_text")
+    _, removed, kept, texts = zip(*rows)
     assert removed == (31, 31, 30, 0, 0, 0, 0, 30, 30, 30, *[0] * 10)
     assert [number for number, stays in enumerate(kept) if not stays] == [1]
     assert (texts[0], texts[3]) == (f"{prose(1, 30)}\n---", pages[3][1])

@@ -63,11 +63,13 @@ def test_clauses_are_scored_rather_than_words(text, toxic):
 
 def test_insults_are_learned_with_their_stems_and_bystanders_are_not(spark):
     texts = [f"{prose(n, 20)} ordinary" for n in range(100)]
-    texts[:15] = [f"{text} snarg{prose(n, 1)} snarg{prose(n + 1, 1)}" for n, text in enumerate(texts[:15])]
+    for n in range(15):
+        texts[n] += f" snarg{prose(n, 1)} snarg{prose(n + 1, 1)}"
     labels = [(n, int(n < 15)) for n in range(100)] + [(None, 1), (20, None), (0, 0), (999, 1)]
     model = fit_toxicity_model(documents(spark, texts), small_frame(spark, labels, LABEL_SCHEMA))
-    fresh = ["Fine. Such a Snargling snargfish!", "never a snargling snargfish", "ordinary", *ODD_TEXTS]
-    rows = rows_of(score_toxicity(documents(spark, fresh), model), "doc_id", "predicted", "worst_clause")
+    fresh = ["Fine. Such a Snargling snargfish!", "never a snargling snargfish", "ordinary"]
+    scored = score_toxicity(documents(spark, [*fresh, *ODD_TEXTS]), model)
+    rows = rows_of(scored, "doc_id", "predicted", "worst_clause")
     assert set(model.insults) - set(grammar.SEED_INSULTS.split()) == {"snar*"}
     assert rows[0] == (0, 1, "such a snargling snargfish")
     assert not any(row[1] for row in rows[1:]) and not any(row[2] for row in rows[2:])
