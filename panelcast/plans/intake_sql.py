@@ -104,7 +104,8 @@ typed AS (
             WHEN bool_and(regexp_full_match(value, '-?[0-9]+([.][0-9]+)?')) THEN 'double'
             WHEN bool_and(lower(value) IN ('true', 'false')) THEN 'boolean'
             WHEN count(value) = count(try_cast(value AS DATE)) AND min(value) >= '0001'
-                AND bool_and(regexp_full_match(value, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')) THEN 'date'
+                AND bool_and(regexp_full_match(value, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))
+                THEN 'date'
             ELSE 'string' END AS column_type,
         count(value) AS n_values, count(field) - count(value) AS n_nulls
     FROM names LEFT JOIN cells USING (file_id, column_no) GROUP BY ALL

@@ -61,7 +61,7 @@ def write_table(path: Path, columns: str, rows: Sequence[tuple]) -> None:
 def write_history(
     folder: Path, series: Mapping[tuple[int, int], Sequence], holidays: Sequence[int] = ()
 ) -> str:
-    """Write ``dept_sales`` with each series' values on consecutive Fridays; ``...`` skips a week."""
+    """Write ``dept_sales`` with each series' values on consecutive Fridays; ``...`` skips one."""
     rows = [
         (*key, friday(week), value, week in holidays)
         for key, values in series.items()

@@ -283,8 +283,9 @@ def test_a_request_is_forecast_alike_whatever_else_is_asked_or_else_set_aside(sp
         folder = write_history(tmp_path / name, seasonal_series(count=4, weeks=60))
         columns = "store int64, dept int64, date date32"
         write_table(tmp_path / name / "forecast_requests.parquet", columns, requests)
-        boosted.boosted_requested_weeks(spark, folder, f"{folder}/out", replace(SHORT, max_rounds=2))
-        return OutputFolder(spark, f"{folder}/out")
+        output = OutputFolder(spark, f"{folder}/out")
+        boosted.boosted_requested_weeks(spark, folder, output.path, replace(SHORT, max_rounds=2))
+        return output
 
     thursday = friday(62) - dt.timedelta(days=1)
     sound = [(0, 1, friday(60)), (0, 1, friday(61)), (0, 1, thursday), (0, 1, friday(62))]
@@ -295,7 +296,8 @@ def test_a_request_is_forecast_alike_whatever_else_is_asked_or_else_set_aside(sp
     assert rows_of(alone.read("forecasts")) == forecasts[-1:]
     assert forecasts[0][3] != forecasts[2][3] == forecasts[3][3]
     reasons = ["null_key", "not_after_history", "too_far_ahead"]
-    assert rows_of(together.read("quarantine")) == [(*row, why) for row, why in zip(unsound, reasons)]
+    set_aside = [(*row, reason) for row, reason in zip(unsound, reasons)]
+    assert rows_of(together.read("quarantine")) == set_aside
 
 
 def test_both_covariate_models_beat_naive_on_every_scored_row(
@@ -324,9 +326,9 @@ def test_tuning_scores_the_block_before_the_holdout(spark, odd_chain):
 def test_tuning_beats_the_mean_and_never_sees_the_holdout(spark, tmp_path):
     series = seasonal_series(count=8, weeks=70)
     spoiled = {key: [*values[:-12], *[1e9] * 12] for key, values in series.items()}
+    folders = write_history(tmp_path / "true", series), write_history(tmp_path / "spoiled", spoiled)
     trials, despite_holdout = (
-        boosted.boosted_tuning(spark, write_history(tmp_path / name, sales), settings=SHORT).collect()
-        for name, sales in {"true": series, "spoiled": spoiled}.items()
+        boosted.boosted_tuning(spark, folder, settings=SHORT).collect() for folder in folders
     )
     values = np.array(list(series.values()))
     rmse_of_mean = np.sqrt(np.mean((values[:, -24:-12] - values[:, :-24].mean()) ** 2))

@@ -102,12 +102,12 @@ def test_audit_counts_a_file_that_is_parsed_in_many_batches(spark, monkeypatch):
     assert rows_of(audit_contents(files, SALES_CSV), "loaded_lines", "rejected_lines") == [(89, 1)]
 
 
-_FRAGMENTS = ["\r", "\n", "\r\n", BYTE_ORDER_MARK, '"', "\n1,1,2020-01-03,5", '\n1,2,2020-01-03,"6"']
+_PARTS = ["\r", "\n", "\r\n", BYTE_ORDER_MARK, '"', "\n1,1,2020-01-03,5", '\n1,2,2020-01-03,"6"']
 _FILES = st.builds(
     lambda mark, header, rest: "".join([mark, header, *rest]),
     st.sampled_from(["", BYTE_ORDER_MARK]),
     st.sampled_from([HEADER, ""]),
-    st.lists(st.sampled_from(_FRAGMENTS), max_size=8),
+    st.lists(st.sampled_from(_PARTS), max_size=8),
 )
 
 
@@ -167,7 +167,8 @@ def _open_tables(folder, sales: str) -> list[str]:
 
 def test_undeclared_columns_survive_the_join_with_their_types(spark, tmp_path):
     sales = (
-        f"{HEADER},IsHoliday\n1,2,12/02/2010,1.0E1,?\n1,2,05/02/2010,20,false\n9,2,05/02/2010,7,true"
+        f"{HEADER},IsHoliday\n1,2,12/02/2010,1.0E1,?\n1,2,05/02/2010,20,false\n"
+        "9,2,05/02/2010,7,true"
     )
     output = OutputFolder(spark, str(tmp_path / "out"))
     listed = open_schema_join(spark, *_open_tables(tmp_path, sales), "dd/MM/yyyy", "?", output.path)

@@ -13,7 +13,7 @@ from panelcast.plans import refresh_sql
 from panelcast.plans.refresh import feature_refresh, panel_upsert, seasonal_profile_refresh
 from tests.failures import stopping_in_merge
 from tests.odd_tables import FEED_COLUMNS, SALES_COLUMNS, write_table
-from tests.panels import friday, rows_of, weekly_panel
+from tests.panels import friday, panel_of, rows_of, weekly_panel
 from tests.sql_check import assert_matches_sql, assert_same_table, run_sql
 
 
@@ -79,6 +79,6 @@ def test_refreshed_profile_equals_a_refit(spark, odd_chain, merged_panel, tmp_pa
 
 def test_a_profile_refresh_takes_only_the_touched_weeks_of_each_series(spark):
     history = weekly_panel(spark, {(1, dept): [1.0] * 60 for dept in (1, 2, 3)})
-    winners = history.where(f"dept = 1 AND date = '{friday(0)}' OR dept = 2 AND date = '{friday(1)}'")
+    winners = panel_of(spark, [(1, 1, str(friday(0)), 2.0), (1, 2, str(friday(53)), 2.0)])
     expected = [(1, friday(0)), (1, friday(52)), (2, friday(1)), (2, friday(53))]
     assert rows_of(in_touched_weeks(history, winners), "dept", "date") == expected

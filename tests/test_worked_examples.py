@@ -92,7 +92,7 @@ def test_gaps_are_interpolated_and_ends_carried(spark, tmp_path):
     series = {(1, 1): [None, 10, ..., None, 40, None], (1, 2): [None]}
     filled = preparation.gap_filled_panel(spark, write_history(tmp_path, series))
     assert rows_of(filled, "dept", "date", "filled_sales", "is_added") == [
-        *((1, friday(week), value, week == 2) for week, value in enumerate([10, 10, 20, 30, 40, 40])),
+        *((1, friday(n), value, n == 2) for n, value in enumerate([10, 10, 20, 30, 40, 40])),
         (2, friday(0), None, False),
     ]
 
