@@ -109,7 +109,7 @@ def term_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .dropna()
     )
     entities = mentions.groupBy("entity").agg(F.count_distinct("doc").alias("with_entity"))
-    pairs = materialize(
+    pairs = (
         mentions.groupBy("entity", "context")
         .agg(F.min("doc").alias("doc"))
         .select("entity", "doc", _each_term(F.col("context")))
@@ -117,12 +117,7 @@ def term_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .agg(F.count_distinct("doc").alias("together"))
         .where(F.col("together") >= policy.min_support)
     )
-    candidates = pairs.select("term").distinct()
-    terms = (
-        measured_lookup(texts.select(_each_term(text)), candidates, ["term"], "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
+    terms = texts.select(_each_term(text)).groupBy("term").agg(F.count("*").alias("with_term"))
     information = F.log(docs.count() / F.col("with_entity"))
     mutual_information = F.log(F.col("together") / F.col("with_term")) + information
     return (
