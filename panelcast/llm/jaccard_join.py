@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -24,8 +25,8 @@ from panelcast.llm.corpus import materialize, measured_lookup
 from panelcast.llm.shingles import shingle_profiles
 from panelcast.operators.keyed import lookup
 
-# Each side of a tile holds about this many shingles.
-TILE_SHINGLES = 1 << 19
+# Where a home is cut up, each side of a tile holds between so many shingles.
+MIN_TILE_SHINGLES, TILE_SHINGLES = 1 << 15, 1 << 19
 
 # Smaller sets weigh this much all the same, which bounds the pairs of a tile too.
 MIN_WEIGHT = 256
@@ -127,12 +128,20 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _tile_side(visits: DataFrame, tile_shingles: int) -> float:
+    """Large tiles copy fewer sets, but none should get over half a task's share of the work."""
+    work = visits.agg(F.expr("sum(double(host_weight) * guest_weight)")).first()[0] or 0
+    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(math.sqrt(work / tasks / 2), MIN_TILE_SHINGLES), tile_shingles)
+
+
 def _deal_into_tiles(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """Cut each home and all its guests into parts, and give every pair of parts a tile."""
     visits = materialize(_visits(sets, threshold))
+    side = _tile_side(visits, tile_shingles)
     grids = visits.groupBy("host").agg(
-        F.ceil(F.max("host_weight") / tile_shingles).alias("host_parts"),
-        F.ceil(F.sum("guest_weight") / tile_shingles).alias("guest_parts"),
+        F.ceil(F.max("host_weight") / side).alias("host_parts"),
+        F.ceil(F.sum("guest_weight") / side).alias("guest_parts"),
     )
     hosting = grids.selectExpr("host AS home", "true AS is_host", *grids.columns)
     visiting = lookup(visits, grids, ["host"], "inner").selectExpr("guest", "false", *grids.columns)
