@@ -114,7 +114,7 @@ def test_each_tree_fits_the_residuals_of_all_before_it(training, before):
 
 
 def test_enlarged_fits_equal_one_uninterrupted_fit(training, sides, caplog):
-    settings = replace(SHORT, max_rounds=9, patience=1)
+    settings = replace(SHORT, max_rounds=9, patience=1, learning_rate=1.0)
     # The error on the training rows falls with every tree, so the first fit cannot be enough.
     with caplog.at_level(logging.INFO, logger="panelcast"):
         enlarged = boosting.boost(training, settings, sides[0])
