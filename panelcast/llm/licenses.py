@@ -39,7 +39,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     keywords = F.expr(f"array({', '.join(sorted({_sql(rule.keyword) for rule in rules}))})")
 
     # Unicode lower case is much faster than A to Z alone, and alters no word count or keyword.
-    def survey(words: Column) -> Column:
+    def prefilter(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             F.array_intersect(words, keywords).alias("present"),
@@ -48,7 +48,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     found = F.when(F.size("present") > 0, _matches(F.col("text"), F.col("present"), rules))
     labelled = F.filter(_survivors(F.col("matches")), lambda match: match["label"].isNotNull())
     scanned = (
-        docs.select(whole_row(), text, fields_of(let(_words(F.lower(text)), survey)))
+        docs.select(whole_row(), text, fields_of(let(_words(F.lower(text)), prefilter)))
         .select("row", "n_words", fields_of(F.struct(found.otherwise(F.array()).alias("matches"))))
         .withColumn("base_matches", F.filter("matches", lambda match: match["base"]))
         .withColumn("detections", labelled)

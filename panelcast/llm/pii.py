@@ -32,6 +32,8 @@ from panelcast.operators.keyed import lookup
 
 LETTER = r"\p{L}"
 
+BLOCK_CHARS = 256
+
 # The kinds of span that disclosing terms get.
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -210,17 +212,18 @@ def _term_spans(text: Column, kind: str) -> Column:
 
 
 def _mask(text: Column, spans: Column) -> Column:
-    """Text is taken from an array of characters, since each substring would rescan the start."""
+    """Text is taken from short blocks, since a substring of the whole would rescan its start."""
 
-    def rebuild(characters: Column, masks: Column) -> Column:
+    def rebuild(blocks: Column, masks: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
-            slots = F.array_repeat(F.lit(0), end - start)
-            return F.array_join(F.transform(slots, lambda _, i: characters[start + i]), "")
+            numbers = F.sequence(*((place / BLOCK_CHARS).cast("int") for place in (start, end)))
+            around = F.array_join(F.transform(numbers, lambda number: F.get(blocks, number)), "")
+            return F.substring(around, start % BLOCK_CHARS + 1, end - start)
 
         def from_mask(span: Column, i: Column) -> Column:
-            initial = F.concat(characters[span["start"]], F.lit("…"))
+            initial = F.concat(stretch(span["start"], span["start"] + 1), F.lit("…"))
             tag = F.format_string("[%s]", F.upper(span["kind"]))
-            next_start = F.coalesce(F.get(masks, i + 1)["start"], F.size(characters))
+            next_start = F.coalesce(F.get(masks, i + 1)["start"], F.size(blocks) * BLOCK_CHARS)
             replacement = F.when(span["kind"] == GENERALISED, initial).otherwise(tag)
             return F.concat(replacement, stretch(span["end"], next_start))
 
@@ -228,5 +231,6 @@ def _mask(text: Column, spans: Column) -> Column:
         return F.concat(opening, F.array_join(F.transform(masks, from_mask), ""))
 
     outer = outermost(spans, lambda span: span["kind"] == GENERALISED)
-    rebuilt = let(F.split(text, ""), lambda chars: let(outer, lambda masks: rebuild(chars, masks)))
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), 0)
+    rebuilt = let(in_blocks, lambda blocks: let(outer, lambda masks: rebuild(blocks, masks)))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)

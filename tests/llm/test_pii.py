@@ -61,7 +61,8 @@ def test_masks_replace_whole_spans_even_where_they_overlap(spark):
         "+1 555 010 0199@example.com!": "[PHONE][EMAIL]!",
         "4111-1111-1111-1111, 4111-1111-1111-1112": "[CARD], 4111-1111-1111-1112",
         "1" * 100_000 + " " + "a" * 100_000 + "@": "1" * 100_000 + " " + "a" * 100_000 + "@",
-        "b@example.com " * 20_000: "[EMAIL] " * 20_000,
+        "b@example.com😀\n" * 20_000: "[EMAIL]😀\n" * 20_000,
+        "😀é\n" * 999 + "c@example.com" + "😀é\n" * 999: "[EMAIL]".join(["😀é\n" * 999] * 2),
     }
     cleaned = sanitise(documents(spark, list(texts)))
     assert [text for _, text in rows_of(cleaned, "doc_id", "clean_text")] == list(texts.values())
