@@ -113,7 +113,8 @@ def test_each_tree_fits_the_residuals_of_all_before_it(training, before):
     assert step == pytest.approx(settings.learning_rate * outputs(lone.trees), abs=1e-9)
 
 
-def test_enlarged_fits_equal_one_uninterrupted_fit(training, sides, caplog):
+def test_enlarged_fits_equal_one_uninterrupted_fit(training, sides, caplog, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_FIT_TREES", 1)
     settings = replace(SHORT, max_rounds=9, patience=1, learning_rate=1.0)
     # The error on the training rows falls with every tree, so the first fit cannot be enough.
     with caplog.at_level(logging.INFO, logger="panelcast"):
@@ -126,7 +127,7 @@ def test_enlarged_fits_equal_one_uninterrupted_fit(training, sides, caplog):
 
 
 def test_the_size_is_found_on_the_latest_training_dates(training, sides):
-    sized = boosting.boost_to_size(training, boosting.BRISK)
+    sized = boosting.boost_to_size(training, replace(boosting.BRISK, min_gain=0))
     assert len(sized.curve) == sized.best_round + boosting.BRISK.patience
     assert sized.best_round == np.argmin(sized.curve) + 1
     on_all_rows = boosting.boost(training, replace(boosting.BRISK, max_rounds=sized.best_round))
@@ -167,6 +168,12 @@ def test_only_a_strictly_lower_error_renews_the_patience(curve, wanted):
     assert boosting.trees_until_stop(curve, SHORT) == wanted
 
 
+@pytest.mark.parametrize(("rate", "wanted"), [(0.5, 0), (0.25, 3), (0.15, 2)])
+def test_the_gain_that_renews_the_patience_grows_with_the_learning_rate(rate, wanted):
+    settings = replace(SHORT, learning_rate=rate, min_gain=0.1)
+    assert boosting.trees_until_stop([100, 99, 98, 97], settings) == wanted
+
+
 def test_training_stops_when_patience_runs_out(sides, monkeypatch, caplog):
     train, validation = sides
     first_tree = fit_boosted(train, model_inputs(train), replace(SHORT, max_rounds=1))
