@@ -10,14 +10,17 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Iterable
 from functools import reduce
 
-# Word classes. ATTACK is never a word's own: the insult and threat transducers write it.
-SYMBOLS = OTHER, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, CONTRAST, ATTACK = range(9)
+# Word classes, and then the two that only transducers write.
+SYMBOLS = range(11)
+OTHER, INSULT, VIOLENCE, INTENT, TARGET, PERSON, NEGATION, REPORT, CONTRAST = SYMBOLS[:-2]
+MENACE, ATTACK = SYMBOLS[-2:]
 
 # English words of each closed class. Apostrophes split words, so "t" is the end of "isn't".
 CUES = {
     VIOLENCE: "kill murder hurt harm shoot stab strangle choke punch beat burn destroy torture die",
     INTENT: "will ll gonna going shall should must wanna want hope deserve deserves",
     TARGET: "you your yours yourself yourselves u ur ya",
+    PERSON: "he him she her they them everyone everybody anyone anybody people",
     NEGATION: "not t never no nobody neither nor hardly cannot dont isnt arent wont",
     REPORT: "said says told wrote writes called claimed claims quoted reported shouted tweeted",
     CONTRAST: "but however yet although",
@@ -100,13 +103,13 @@ def negation(reach: int = 3, weight: float = 0.2) -> Transducer:
 
 
 def threat(reach: int = 4, announced: float = 0.75) -> Transducer:
-    """A violent verb is an attack only soon after a word of intent."""
+    """A violent verb is a menace only soon after a word of intent."""
 
     def step(left: int, symbol: int) -> Arc:
         if symbol == INTENT:
             return reach, OTHER, 1.0
         if symbol == VIOLENCE:
-            return left, ATTACK if left else OTHER, announced
+            return left, MENACE if left else OTHER, announced
         return max(left - 1, 0), symbol, 1.0
 
     return Transducer(0, step)
@@ -124,12 +127,16 @@ def insult(stacked: float = 1.5) -> Transducer:
 
 
 def target(addressed: float = 2.0) -> Transducer:
-    """A clause weighs more if it addresses someone, before the attack or after it."""
-    return Transducer(
-        False,
-        lambda seen, symbol: (seen or symbol == TARGET, symbol, 1.0),
-        lambda seen: addressed if seen else 1.0,
-    )
+    """A menace needs a person in its clause, and any attack weighs more if one is addressed.
+
+    The state is the weight that the clause has so far. An insult stands for a person by itself.
+    """
+    weights = {TARGET: addressed, PERSON: 1.0, ATTACK: 1.0}
+
+    def step(weight: float, symbol: int) -> Arc:
+        return max(weight, weights.get(symbol, 0.0)), ATTACK if symbol == MENACE else symbol, 1.0
+
+    return Transducer(0.0, step, lambda weight: weight)
 
 
 def abuse_grammar() -> Transducer:

@@ -54,6 +54,9 @@ def test_the_composed_machine_equals_running_its_parts_in_turn(symbols):
         ("I will hurt you!", True),
         ("I will never hurt you.", False),
         ("You can kill the process.", False),
+        ("We will kill the job. That should destroy the cache. It must die.", False),
+        ("Ich will die Zeitung. Er will die Karte. Wer will die Suppe?", False),
+        ("They deserve to die. I will shoot them.", True),
         ("The witness said: I will hurt you.", False),
     ],
 )
