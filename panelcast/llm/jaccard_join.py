@@ -2,10 +2,12 @@
 
 1. Shingles are ordered by rarity, which leaves most documents without any candidate.
 2. Equal sets become one, and sets with the same prefix and size form a group.
-3. Groups live in homes. An index of prefix shingles finds the homes whose groups may be similar.
-4. Those homes meet in tiles of bounded size. A tile filters its pairs of groups by prefix, length
+3. Groups live in homes. The core of a crowded home is proven to be linked without any pairs, and
+   moves to a home of its own.
+4. An index of prefix shingles finds the homes whose groups may be similar.
+5. Those homes meet in tiles of bounded size. A tile filters its pairs of groups by prefix, length
    and count, expands the survivors to their members and verifies these on bit sets.
-5. Pairs never leave a tile. It reports only link counts and a spanning forest, so a large cluster
+6. Pairs never leave a tile. It reports only link counts and a spanning forest, so a loose cluster
    of near copies costs bit operations in many tasks rather than rows.
 """
 
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.batches import from_lists, owners_of, portions, ranges
 from panelcast.llm.components import connected_components, unite
+from panelcast.llm.cores import distinct_sets
 from panelcast.llm.corpus import materialize, measured_lookup
-from panelcast.llm.shingles import shingle_profiles
+from panelcast.llm.shingles import shingle_profiles, suffices
 from panelcast.operators.keyed import lookup
 
 # Where a home is cut up, each side of a tile holds between so many shingles.
@@ -33,7 +36,11 @@ MIN_WEIGHT = 256
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
@@ -45,20 +52,13 @@ def jaccard_join(
     to, its own included) and ``n_links`` (the documents that it links with directly). Rows with a
     null id are left out, and rows with one id are one document, with the text that sorts last.
     Other columns are ignored. ``tile_shingles`` bounds memory and never changes the result.
+    Without ``count_links`` there is no ``n_links``, and the same components take fewer comparisons.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("The width must be at least 1, and the threshold in (0, 1]")
     exact = Fraction(threshold).limit_denominator(10**6)
     profiles = shingle_profiles(docs, width, exact)
-    sets = materialize(
-        profiles.where("prefix_size > 0")
-        .groupBy("fingerprint", "size", "prefix_size", "group", "home")
-        .agg(
-            F.min("doc_id").alias("set_id"),
-            F.count("*").alias("copies"),
-            F.max("shared").alias("shared"),
-        )
-    )
+    sets = distinct_sets(profiles, exact, cliques=count_links)
 
     def link(rows: pa.Table) -> pa.Table:
         return Tile(rows, exact).links()
@@ -67,6 +67,7 @@ def jaccard_join(
         _deal_into_tiles(sets.drop("fingerprint"), exact, tile_shingles)
         .groupBy("host", "host_part", "guest_part")
         .applyInArrow(link, "set_id bigint, root bigint, links bigint")
+        .union(_core_links(sets))
     )
     components = connected_components(links.selectExpr("set_id AS a", "root AS b"))
     facts = (
@@ -81,34 +82,40 @@ def jaccard_join(
         )
     )
     members = profiles.select("doc_id", "size", "fingerprint")
-    return lookup(members, facts, ["fingerprint"]).select(
+    joined = lookup(members, facts, ["fingerprint"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "doc_id").alias("component_id"),
         F.coalesce("links", F.lit(0)).alias("n_links"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
-def suffices(overlap, sizes, threshold: Fraction):
-    """Whether two sets, whose sizes add up to ``sizes``, are similar with this overlap."""
-    return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+def _core_links(sets: DataFrame) -> DataFrame:
+    """What tiles would report from within each core, were all its members linked."""
+    members = sets.where("in_core").select("home", "set_id", "copies")
+    cores = members.groupBy("home").agg(
+        F.min("set_id").alias("root"), F.sum("copies").alias("documents")
+    )
+    linked = lookup(members, cores, ["home"], "inner")
+    return linked.selectExpr("set_id", "root", "documents - copies AS links")
 
 
-def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of homes that may hold a link. The lighter is the guest; a home may visit itself."""
+def home_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of homes to compare. The lighter is the guest; any but a core may visit itself."""
     groups = sets.groupBy("home", "size", F.slice("shared", 1, "prefix_size").alias("prefix")).agg(
         F.max(F.size("shared")).cast("bigint").alias("shared_size"),
         F.sum(F.greatest(F.size("shared"), F.lit(MIN_WEIGHT))).alias("weight"),
-        F.count("*").alias("members"),
+        F.count_if(~F.col("in_core")).alias("loose"),
     )
     homes = groups.groupBy("home").agg(
-        F.sum("weight").alias("weight"), F.sum("members").alias("members")
+        F.sum("weight").alias("weight"), F.sum("loose").alias("loose")
     )
     # The overlap of two sets is at most what each has left from their first common shingle on.
     postings = (
-        lookup(groups.drop("weight", "members"), homes, ["home"], "inner")
+        lookup(groups.drop("weight", "loose"), homes, ["home"], "inner")
         .select("*", F.posexplode("prefix").alias("position", "shingle"))
-        .groupBy("shingle", "home", "weight", "members")
+        .groupBy("shingle", "home", "weight", "loose")
         .agg(F.min("size").alias("size"), F.expr("max(shared_size - position) AS rest"))
     )
     may_link = suffices(
@@ -120,7 +127,7 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(may_link)
         .where(
             "(host.weight, host.home) > (guest.weight, guest.home)"
-            " OR host.home = guest.home AND host.members > 1"
+            " OR host.home = guest.home AND host.loose > 1"
         )
         .select("host.home", "host.weight", "guest.home", "guest.weight")
         .toDF("host", "host_weight", "guest", "guest_weight")
@@ -137,7 +144,7 @@ def _tile_side(visits: DataFrame, tile_shingles: int) -> float:
 
 def _deal_into_tiles(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """Cut each home and all its guests into parts, and give every pair of parts a tile."""
-    visits = materialize(_visits(sets, threshold))
+    visits = materialize(home_visits(sets, threshold))
     side = _tile_side(visits, tile_shingles)
     grids = visits.groupBy("host").agg(
         F.ceil(F.max("host_weight") / side).alias("host_parts"),

@@ -9,7 +9,9 @@ import pytest
 
 from panelcast.llm import queries, queries_sql
 from panelcast.llm.components import connected_components
-from panelcast.llm.jaccard_join import TILE_SHINGLES, jaccard_join
+from panelcast.llm.cores import distinct_sets
+from panelcast.llm.jaccard_join import TILE_SHINGLES, home_visits, jaccard_join
+from panelcast.llm.shingles import shingle_profiles
 from panelcast.workspace import small_frame
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
 from tests.panels import rows_of
@@ -53,6 +55,38 @@ def test_links_and_components_equal_comparing_every_pair(spark, width, threshold
     assert rows_of(result) == compare_all(texts, width, threshold)
 
 
+def test_a_tight_cluster_is_linked_without_comparing_any_pair(spark):
+    docs = documents(spark, [f"{prose(1, 200)} visitor {n % 500}" for n in range(600)])
+    sets = distinct_sets(shingle_profiles(docs, 5, Fraction(4, 5)), Fraction(4, 5))
+    assert home_visits(sets, Fraction(4, 5)).isEmpty()
+    assert rows_of(jaccard_join(docs)) == [(n, 198, 0, 599) for n in range(600)]
+
+
+@pytest.mark.parametrize(("count_links", "reach"), [(True, 5), (False, 10)])
+def test_sets_on_either_side_of_a_cores_edge_lose_and_gain_no_link(spark, count_links, reach):
+    # With ten of their 90 words apart, two texts are exactly 80% alike.
+    def swapped(number: int, count: int) -> str:
+        gone = random.Random(number).sample(range(90), count)
+        return " ".join(f"{number}-{n}" if n in gone else f"word{n}" for n in range(90))
+
+    swaps = [0, *[1, 5, 6, 10, 11] * 60]
+    texts = [swapped(number, count) for number, count in enumerate(swaps)]
+    texts += texts[:4]
+    docs = documents(spark, texts)
+    sets = distinct_sets(shingle_profiles(docs, 1, Fraction(4, 5)), Fraction(4, 5), count_links)
+    assert max(swaps[row.set_id] for row in sets.where("in_core").collect()) == reach
+    result = jaccard_join(docs, width=1, count_links=count_links)
+    assert rows_of(result) == [row[: 3 + count_links] for row in compare_all(texts, 1, 0.8)]
+
+
+def test_the_homes_of_a_scattered_cluster_share_one_core(spark):
+    words = prose(1, 30).split()
+    texts = [" ".join([*words[: n % 30], str(n), *words[n % 30 + 1 :]]) for n in range(1200)]
+    profiles = shingle_profiles(documents(spark, texts), 1, Fraction(4, 5))
+    assert profiles.select("home").distinct().count() > 1
+    assert home_visits(distinct_sets(profiles, Fraction(4, 5)), Fraction(4, 5)).isEmpty()
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [prose(1, 23), prose(1, 20), prose(2, 23), prose(2, 19)]
     result = jaccard_join(documents(spark, texts), width=4, threshold=0.85)
