@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.corpus import read_table, spread, whole_row
+from panelcast.llm.corpus import ROW_KEY, read_table, row_key, spread, whole_row
 from panelcast.llm.decontamination import flag_contamination
 from panelcast.llm.jaccard_join import jaccard_join
 from panelcast.llm.packing import pack_documents
@@ -17,6 +17,7 @@ from panelcast.llm.pii import sanitise
 from panelcast.llm.quality import apply_quality_rules
 from panelcast.llm.queries import VOCABULARY
 from panelcast.llm.tokenizing import Encoder, tokenizer_file
+from panelcast.operators.keyed import lookup
 from panelcast.workspace import scratch_folder
 
 
@@ -28,15 +29,27 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents whose 5-word shingles are 80% alike.
 
-    Rows without an id go, and of several rows with one id only the one that was compared stays.
+    Only its text decides whether a row goes: rows without an id, or with another row's id, are
+    compared like any other. A null id counts as the largest, and a repeated row stays once.
     """
-    first_of_group = jaccard_join(docs, width=5, threshold=0.8).where("doc_id = component_id")
-    versions = Window.partitionBy("doc_id").orderBy(F.desc("row.text"), "row.source")
+    version = F.xxhash64(*ROW_KEY).alias("doc_id")
+    rows = docs.select(whole_row(), *row_key())
+    texts = rows.select(version, "row.text")
+    groups = jaccard_join(texts, width=5, threshold=0.8, count_links=False)
+    precedence = F.struct(F.isnull("row.doc_id"), *ROW_KEY).alias("precedence")
+    firsts = (
+        lookup(rows.select(version, precedence), groups, ["doc_id"], "inner")
+        .groupBy("component_id")
+        .agg(F.min("precedence").alias("first"))
+    )
+    # Copies of a row are dropped before the join, so every task sends on at most one of them.
+    copies = Window.partitionBy(*ROW_KEY).orderBy(
+        F.isnull("row.doc_id"), F.xxhash64(F.col("row").cast("string"))
+    )
     return (
-        docs.select(whole_row(), "doc_id")
-        .join(first_of_group, "doc_id", "left_semi")
-        .withColumn("version", F.row_number().over(versions))
-        .where("version = 1")
+        rows.withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1")
+        .join(firsts.select("first.*"), list(ROW_KEY), "left_semi")
         .select("row.*")
     )
 

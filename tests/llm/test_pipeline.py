@@ -42,19 +42,29 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     assert [[n for (n,) in rows_of(stage, "doc_id")] for stage in stages] == [
         [None, -1, 5, 5, 6, 6, 11, 12, 13, 14, 15, *range(20, 26)],
-        [-1, 5, 6, 11, 14, 15, *range(20, 26)],
-        *[[-1, 5, 6, 11, 15, *range(20, 26)]] * 2,
+        [None, -1, 5, 6, 6, 11, 14, 15, *range(20, 26)],
+        *[[None, -1, 5, 6, 6, 11, 15, *range(20, 26)]] * 2,
     ]
     final = {row.doc_id: row for row in stages[-1].collect()}
     assert (final[11].text, final[20].text) == (texts[11], prose(20, 60))
     assert final[15].text == f"{prose(15, 60)} [EMAIL]"
     assert all((row.n_chars, row.kept) == (len(row.text), "kept") for row in final.values())
 
-    packed = b"".join(ids for _, _, ids in rows_of(pieces, "doc_id", "start", "ids"))
-    expected = [each for n in sorted(final) for each in plain_ids(final[n].text)]
+    packed = b"".join(row[-1] for row in rows_of(pieces, "doc_id", "queue", "start", "ids"))
+    kept = rows_of(stages[-1], "doc_id", "source", "text")
+    expected = [each for _, _, text in kept for each in plain_ids(text)]
     assert np.frombuffer(packed, "<u4").tolist() == expected
 
 
+def test_only_its_text_makes_a_row_a_duplicate(spark, folder):
+    one, two, three = (prose(seed, 200) for seed in range(3))
+    rows = [(None, one), (9, edited(one, 1, seed=1)), (None, two), (7, three), (9, three)]
+    rows += [(8, None), (8, None), (10, ""), *[(7, three)] * 50]
+    docs = with_clashes(table_of(spark, [(*row, None, None) for row in rows]))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert rows_of(kept, "doc_id", "text") == [rows[2], rows[3], (8, None), rows[1], (10, "")]
+
+
 def test_no_documents_give_no_pieces(spark, folder, nothing):
     nothing.write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
