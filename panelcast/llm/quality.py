@@ -1,7 +1,7 @@
 """Quality rules: too short, too repetitive, or mostly lines that the host puts on many pages.
 
 Everything here is a built-in Spark expression. Documents are never shuffled while the table of
-frequent lines is small enough to broadcast; only the hashes of their lines are.
+the lines they lose is small enough to broadcast; only the hashes of their lines are.
 """
 
 from __future__ import annotations
@@ -11,7 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.corpus import annotated, materialize, measured_lookup, whole_row, whole_text
+from panelcast.llm.corpus import (
+    annotated,
+    doc_id,
+    materialize,
+    measured_lookup,
+    whole_row,
+    whole_text,
+)
 from panelcast.llm.expressions import fields_of, let, sorted_contains, with_equal_keys
 from panelcast.operators.keyed import lookup
 
@@ -19,19 +26,27 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
+PAGE_KEY = ("host_key", "text_key")
+LINE_KEY = ("host_key", "line_key")
+
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RESULTS = (*FIGURES, "base_failed", "kept", "n_removed_lines", "n_removed_words", "clean_text")
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line goes if it is beyond both of its limits, and a document if beyond any of its own."""
+    """A document goes if it is beyond any of its limits, and a line if too many documents hold it.
+
+    A line may always be in ``max_line_documents`` of a host's documents. ``max_line_share`` of them
+    is allowed only up to ``line_documents_ceiling``, so by default all hosts have the same limit.
+    """
 
     max_line_documents: int = 5
     max_line_share: float = 0.01
     min_words: int = 50
     max_repeated_share: float = 0.5
     max_removed_share: float = 0.5
+    line_documents_ceiling: int = 5
 
 
 def frequent_lines(
@@ -42,23 +57,7 @@ def frequent_lines(
     Lines are compared by their letters in lower case, so dates and counters in them do not matter.
     Exact copies of a text are one document: they are a matter for deduplication.
     """
-    # Every document is given the line without letters, so its count is the size of the host.
-    no_letters = _line_key(F.lit(""))
-    keys = F.array_union(F.transform(F.split(whole_text(), "\n"), _line_key), F.array(no_letters))
-    counts = materialize(
-        docs.select(_host_key(host), F.xxhash64(whole_text()).alias("text_key"), keys.alias("keys"))
-        .select("host_key", "text_key", F.explode_outer("keys").alias("line_key"))
-        .groupBy("host_key", "line_key")
-        .agg(F.count_distinct("text_key").alias("documents"))
-        .where(F.col("documents") > limits.max_line_documents)
-    )
-    is_total = F.col("line_key") == no_letters
-    host_sizes = counts.where(is_total).selectExpr("host_key", "documents AS host_size")
-    return (
-        lookup(counts.where(~is_total), host_sizes, ["host_key"], "inner")
-        .where(F.col("documents") > limits.max_line_share * F.col("host_size"))
-        .drop("host_size")
-    )
+    return _frequent_lines(_pages(docs, host), limits)
 
 
 def apply_quality_rules(
@@ -72,22 +71,21 @@ def apply_quality_rules(
     repetitive texts. ``clean_text`` lacks ``n_removed_lines`` with ``n_removed_words``. A document
     is ``kept`` unless it failed or lost too many of its words.
 
+    Near copies make each other's lines frequent, so one of them is spared. A line counts as copied
+    if most documents with it would lose too many words. The first of those by id, short texts last,
+    keeps such lines if they are most of what it would lose. So do its exact copies.
+
     A null text counts as empty and fails. Null hosts form one host, and lines without letters
     always stay. Every input row gives one row, whatever its id.
     """
-    # The share limit bounds a host's list by its mean lines per document over that share.
-    by_host = (
-        frequent_lines(docs, limits, host)
-        .groupBy("host_key")
-        .agg(F.sort_array(F.collect_list("line_key")).alias("frequent"))
-    )
-    rows = docs.select(whole_row(), whole_text(), _host_key(host))
+    losses = _lines_to_remove(_pages(docs, host), limits)
+    rows = docs.select(whole_row(), whole_text(), *_page_key(host))
     text, n_words = F.col("text"), F.col("n_words")
     measured = F.struct(_figures(text).alias("own"), _strip(text, F.col("frequent")).alias("lines"))
     repetitive = F.col("n_repeat_words") > limits.max_repeated_share * n_words
     depleted = F.col("n_removed_words") > limits.max_removed_share * n_words
     judged = (
-        measured_lookup(rows, by_host, ["host_key"])
+        measured_lookup(rows, losses, PAGE_KEY)
         .select("row", fields_of(measured))
         .select("row", "own.*", "lines.*")
         .withColumn("base_failed", (n_words < limits.min_words) | repetitive)
@@ -96,8 +94,85 @@ def apply_quality_rules(
     return annotated(judged, RESULTS)
 
 
-def _host_key(host: str) -> Column:
-    return F.xxhash64(F.col(host).cast("string")).alias("host_key")
+def _pages(docs: DataFrame, host: str) -> DataFrame:
+    """Each distinct text of a host, with its smallest id and each line's key and word count."""
+    lines = F.split(whole_text(), "\n")
+    keys = F.transform(lines, _line_key).alias("line_key")
+    words = F.transform(lines, lambda line: F.regexp_count(line, F.lit(WORD))).alias("words")
+    return materialize(
+        docs.select(*_page_key(host), doc_id(), keys, words)
+        .groupBy(*PAGE_KEY)
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            *(F.first(name).alias(name) for name in ("line_key", "words")),
+        )
+        .withColumn("n_words", F.aggregate("words", F.lit(0), lambda total, count: total + count))
+    )
+
+
+def _frequent_lines(pages: DataFrame, limits: QualityLimits) -> DataFrame:
+    # Every document is given the line without letters, so its count is the size of the host.
+    no_letters = _line_key(F.lit(""))
+    keys = F.array_union("line_key", F.array(no_letters))
+    counts = materialize(
+        pages.select("host_key", F.explode_outer(keys).alias("line_key"))
+        .groupBy(*LINE_KEY)
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > limits.max_line_documents)
+    )
+    is_total = F.col("line_key") == no_letters
+    host_sizes = counts.where(is_total).selectExpr("host_key", "documents AS host_size")
+    by_share = limits.max_line_share * F.col("host_size")
+    return (
+        lookup(counts.where(~is_total), host_sizes, ["host_key"], "inner")
+        .where(F.col("documents") > F.least(by_share, F.lit(limits.line_documents_ceiling)))
+        .drop("host_size")
+    )
+
+
+def _lines_to_remove(pages: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The sorted keys of the ``frequent`` lines that each page loses; no list outgrows its page."""
+    page = (*PAGE_KEY, "doc_id", "n_words")
+    lines = pages.select(*page, F.inline(F.arrays_zip("line_key", "words")))
+    hits = materialize(
+        measured_lookup(lines, _frequent_lines(pages, limits), LINE_KEY, "inner")
+        .groupBy(*page, "line_key")
+        .agg(F.sum("words").alias("words"))
+        .groupBy(*page)
+        .agg(
+            F.sum("words").alias("lost"),
+            F.collect_list(F.struct("line_key", "words")).alias("lines"),
+        )
+    ).select(*page, "lost", F.inline("lines"))
+
+    n_words, lost = F.col("n_words"), F.col("lost")
+    depleted = lost > limits.max_removed_share * n_words
+    precedence = F.struct(n_words < limits.min_words, F.isnull("doc_id"), "doc_id", "text_key")
+    keepers = (
+        hits.groupBy(*LINE_KEY)
+        .agg(
+            (2 * F.count_if(depleted) > F.count("*")).alias("copied"),
+            F.min(F.when(depleted, precedence))["text_key"].alias("keeper"),
+        )
+        .where("copied")
+        .drop("copied")
+    )
+    own = F.col("keeper").eqNullSafe(F.col("text_key"))
+    spared = 2 * F.sum(F.when(own, F.col("words"))) > F.max(lost)
+    foreign = F.collect_list(F.when(~own, F.col("line_key")))
+    gone = F.when(spared, foreign).otherwise(F.collect_list("line_key"))
+    return (
+        measured_lookup(hits, keepers, LINE_KEY)
+        .groupBy(*PAGE_KEY)
+        .agg(F.sort_array(gone).alias("frequent"))
+    )
+
+
+def _page_key(host: str) -> list[Column]:
+    return [
+        F.xxhash64(F.col(host).cast("string")).alias("host_key"),
+        F.xxhash64(whole_text()).alias("text_key"),
+    ]
 
 
 def _line_key(line: Column) -> Column:

@@ -87,16 +87,34 @@ lines AS (
         FROM split
     )
 ),
+counted AS (
+    SELECT *,
+        letters <> '' AND count(DISTINCT digest) OVER (PARTITION BY source, letters) > 5 AS frequent
+    FROM lines
+),
+weighed AS (
+    SELECT *, sum(line_words) OVER page AS total, sum(line_words * frequent::INT) OVER page AS lost
+    FROM counted WINDOW page AS (PARTITION BY doc_id)
+),
+claimed AS (
+    SELECT *, frequent
+        AND 2 * count(DISTINCT CASE WHEN 2 * lost > total THEN digest END) OVER holders
+            > count(DISTINCT digest) OVER holders
+        AND digest = first_value(digest) OVER (
+            PARTITION BY source, letters ORDER BY 2 * lost <= total, total < 50, doc_id
+        ) AS own
+    FROM weighed WINDOW holders AS (PARTITION BY source, letters)
+),
 line_figures AS (
     SELECT doc_id,
         count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0)
             AS n_dup_lines,
-        count(*) FILTER (frequent) AS n_removed_lines,
-        coalesce(sum(line_words) FILTER (frequent), 0)::BIGINT AS n_removed_words
+        count(*) FILTER (gone) AS n_removed_lines,
+        coalesce(sum(line_words) FILTER (gone), 0)::BIGINT AS n_removed_words
     FROM (
-        SELECT *, letters <> '' AND count(DISTINCT digest) OVER (PARTITION BY source, letters)
-            > greatest(5, 0.01 * count(DISTINCT digest) OVER (PARTITION BY source)) AS frequent
-        FROM lines
+        SELECT *, frequent
+            AND NOT (own AND 2 * sum(line_words * own::INT) OVER page > lost) AS gone
+        FROM claimed WINDOW page AS (PARTITION BY doc_id)
     )
     GROUP BY doc_id
 )

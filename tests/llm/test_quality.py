@@ -45,6 +45,29 @@ def test_lines_go_only_where_their_host_repeats_them(spark, monkeypatch, broadca
     assert (texts[0], texts[3]) == (f"{prose(1, 30)}\n---", pages[3][1])
 
 
+def test_the_limit_for_lines_does_not_grow_with_the_host(spark):
+    menu, rare = prose(1000, 40), prose(1001, 10)
+    texts = [f"{menu}\n{prose(0, 15)}", *(f"{menu}\n{prose(n, 60)}" for n in range(1, 6))]
+    texts += [f"{rare}\n{prose(n, 60)}" for n in range(6, 11)]
+    texts += [prose(n, 60) for n in range(11, 800)]
+    judged = apply_quality_rules(documents(spark, texts))
+    rows = rows_of(judged, "doc_id", "n_removed_words", "kept")
+    assert [row[1:] for row in rows] == [(40, False), *[(40, True)] * 5, *[(0, True)] * 794]
+
+
+def test_one_of_a_group_of_near_copies_keeps_its_text(spark, tmp_path):
+    menu, article = prose(100, 5), "\n".join(prose(n, 20) for n in range(101, 105))
+    texts = [f"{menu}\n{article}\n{prose(n, 3)}" for n in range(8)]
+    texts += [texts[0], *(f"{menu}\n{prose(n, 60)}" for n in range(10, 20))]
+    docs = documents(spark, texts)
+    rows = rows_of(apply_quality_rules(docs).where("kept AND doc_id < 9"), "doc_id", "clean_text")
+    assert rows == [(number, f"{article}\n{prose(0, 3)}") for number in (0, 8)]
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.quality_rules(spark, str(tmp_path))
+    assert_matches_sql(result, queries_sql.QUALITY_RULES, tmp_path)
+
+
 def test_unruly_rows_pass_through_and_no_rows_give_none(unruly, nothing):
     judged = apply_quality_rules(unruly)
     assert rows_of(judged.groupBy("kept", "`with.dot`").count()) == [
