@@ -86,10 +86,9 @@ DETECTORS = (
 
 @dataclass(frozen=True)
 class Policy:
-    """What is protected, how co-occurrence is observed, and how much disclosure is too much."""
+    """What is protected, how much evidence a term needs, and how much disclosure is too much."""
 
     detectors: Sequence[Detector] = DETECTORS
-    context_words: int = 8
     min_support: int = 3
     generalise_from: float = 0.9
     remove_from: float = 0.99
@@ -98,32 +97,51 @@ class Policy:
 def term_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term`` that keeps an entity company, and its greatest ``disclosure`` of any.
 
-    Terms are runs of letters in lower case. A term is seen with an entity in a document if it
-    stands within ``context_words`` of it. Copies of one context are one observation, and a pair
-    needs ``min_support`` of them, so duplicated pages do not make their rare words revealing.
+    Terms are runs of letters in lower case, outside the entities. A term is seen with an entity if
+    one text holds both, however far apart, and a pair needs ``min_support`` such texts. All counts
+    are of distinct whole texts, so exact copies change no figure.
     """
-    text = F.col("text")
-    texts = docs.select(whole_text())
-    found = F.concat(*(_mentions(text, each, policy.context_words) for each in policy.detectors))
+    text, found = F.col("text"), F.col("found")
+    texts, corpus_size = _distinct_texts(docs)
+    matches = F.concat(*(_mentions(text, each) for each in policy.detectors))
+    search = fields_of(F.struct(matches.alias("found")))
+    each_term = _each_term(_mask(text, found))
+
     mentions = materialize(
-        texts.select(F.xxhash64(text).alias("doc"), found.alias("found"))
-        .select("doc", F.inline_outer("found"))
-        .dropna()
+        texts.select("doc", search).select(
+            "doc", F.explode(F.array_distinct(found["entity"])).alias("entity")
+        )
+    )
+    # Entities found in the very same texts give the same figures, so one stands for all of them.
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.bit_xor("doc").alias("texts_key"))
+        .where(F.col("with_entity") >= policy.min_support)
+        .groupBy("with_entity", "texts_key")
+        .agg(F.min("entity").alias("entity"))
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc").alias("with_entity"))
-    pairs = (
-        mentions.groupBy("entity", "context")
-        .agg(F.min("doc").alias("doc"))
-        .select("entity", "doc", _each_term(F.col("context")))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("doc").alias("together"))
+    by_text = (
+        lookup(mentions, entities, ["entity"], "inner")
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
+    )
+    # Every text is given a null entity, so a term's count with that is its own frequency.
+    anything = F.array(F.lit(None))
+    counts = materialize(
+        measured_lookup(texts, by_text, ["doc"])
+        .select("text", "entities", search)
+        .select("entities", each_term)
+        .select("term", F.inline(F.coalesce(F.concat("entities", anything), anything)))
+        .groupBy("entity", "with_entity", "term")
+        .agg(F.count("*").alias("together"))
         .where(F.col("together") >= policy.min_support)
     )
-    terms = texts.select(_each_term(text)).groupBy("term").agg(F.count("*").alias("with_term"))
-    information = F.log(docs.count() / F.col("with_entity"))
+    pairs = counts.where("entity IS NOT NULL")
+    terms = counts.where("entity IS NULL").selectExpr("term", "together AS with_term")
+    information = F.log(corpus_size / F.col("with_entity"))
     mutual_information = F.log(F.col("together") / F.col("with_term")) + information
     return (
-        lookup(lookup(pairs, entities, ["entity"], "inner"), terms, ["term"], "inner")
+        lookup(pairs, terms, ["term"], "inner")
         .groupBy("term")
         .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
     )
@@ -172,25 +190,33 @@ def _each_term(text: Column) -> Column:
     return F.explode(F.array_distinct(terms)).alias("term")
 
 
-def _mentions(text: Column, detector: Detector, reach: int) -> Column:
-    """``entity`` (a hash of its spelling) and ``context`` of each accepted match."""
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` once with its hash ``doc``, and their number. Only copied texts are grouped."""
+    texts = docs.select(F.xxhash64(whole_text()).alias("doc"), whole_text())
+    copies = materialize(texts.groupBy("doc").agg(F.count("*").alias("copies")))
+    marked = measured_lookup(texts, copies.where("copies > 1"), ["doc"])
+    distinct = marked.where("copies IS NULL").union(marked.where("copies > 1").distinct())
+    return distinct.drop("copies"), copies.count()
+
 
-    def between(gaps: Column) -> Column:
-        def mention(value: Column, i: Column) -> Column:
-            spelling = F.lower(F.regexp_replace(value, r"[\x20()-]", ""))
-            before = F.substring_index(gaps[i], " ", -reach - 1)
-            after = F.substring_index(gaps[i + 1], " ", reach + 1)
-            entity = F.xxhash64(F.lit(detector.kind), spelling).alias("entity")
-            context = F.concat_ws(" ", before, after).alias("context")
-            return F.when(detector.accepts(value), F.struct(entity, context))
+def _mentions(text: Column, detector: Detector) -> Column:
+    """Each accepted match as a span without a kind, with ``entity``, a hash of its spelling."""
 
-        matches = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
-        return F.array_compact(F.transform(matches, mention))
+    def mention(match: Column) -> Column:
+        spelling = F.lower(F.regexp_replace(match["value"], r"[\x20()-]", ""))
+        entity = F.xxhash64(F.lit(detector.kind), spelling).alias("entity")
+        places = (match[name].alias(name) for name in ("start", "end"))
+        return F.struct(F.lit("").alias("kind"), *places, entity)
 
-    mentions = let(F.split(text, detector.pattern), between)
+    mentions = F.transform(_accepted(text, detector), mention)
     return F.when(text.rlike(detector.hint), mentions).otherwise(F.array())
 
 
+def _accepted(text: Column, detector: Detector) -> Column:
+    matches = locate_all(text, F.lit(detector.pattern))
+    return F.filter(matches, lambda match: detector.accepts(match["value"]))
+
+
 def _spans(kind: str, worth_a_search: Column, matches: Column) -> Column:
     def span(match: Column) -> Column:
         places = (match[name].alias(name) for name in ("start", "end"))
@@ -200,9 +226,7 @@ def _spans(kind: str, worth_a_search: Column, matches: Column) -> Column:
 
 
 def _entity_spans(text: Column, detector: Detector) -> Column:
-    matches = locate_all(text, F.lit(detector.pattern))
-    accepted = F.filter(matches, lambda match: detector.accepts(match["value"]))
-    return _spans(detector.kind, text.rlike(detector.hint), accepted)
+    return _spans(detector.kind, text.rlike(detector.hint), _accepted(text, detector))
 
 
 def _term_spans(text: Column, kind: str) -> Column:

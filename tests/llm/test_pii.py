@@ -84,7 +84,8 @@ def gossip(spark):
 
 def test_disclosure_is_mutual_information_over_the_entitys_information(gossip):
     def share(with_term: int) -> float:
-        return math.log((4 / with_term) / (4 / 100)) / math.log(100 / 4)
+        # Five of the 100 rows are one text, which leaves 96.
+        return math.log((4 / with_term) / (4 / 96)) / math.log(96 / 4)
 
     expected = {"ambleford": share(5), "of": 1, "quillfeather": 1, "the": 0}
     assert dict(term_disclosure(gossip).collect()) == pytest.approx(expected, abs=1e-12)
@@ -100,6 +101,22 @@ def test_disclosing_terms_are_removed_or_generalised(gossip, monkeypatch, broadc
     assert all(text == clean for _, text, clean in rows[10:])
 
 
+def test_a_term_discloses_an_entity_from_any_distance(spark):
+    texts = [f"Quillfeather {prose(n, 300)} q@example.com 10.0.0.1" for n in range(3)]
+    cleaned = sanitise(documents(spark, [*texts, *(prose(n, 9) for n in range(10, 40))]))
+    assert rows_of(cleaned, "doc_id", "clean_text")[:3] == [
+        (n, f"[REMOVED] {prose(n, 300)} [EMAIL] [IP]") for n in range(3)
+    ]
+
+
+def test_exact_copies_and_equal_surroundings_do_not_hide_a_term(spark):
+    signature = f"{prose(99, 10)} quillfeather"
+    texts = [f"{prose(n, 5)} {signature} q@example.com" for n in range(4)]
+    texts += [*[texts[0]] * 5, *(prose(n, 9) for n in range(10, 40))]
+    disclosure = dict(term_disclosure(documents(spark, texts)).collect())
+    assert disclosure == pytest.approx(dict.fromkeys(signature.split(), 1), abs=1e-12)
+
+
 def test_other_entities_can_be_protected_and_one_in_every_document_discloses_nothing(spark):
     docs = documents(spark, [f"ward {letter} case-17" for letter in "abc"])
     cleaned = sanitise(docs, Policy([Detector("case", "case-[0-9]+")]))
