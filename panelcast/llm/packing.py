@@ -27,11 +27,20 @@ from panelcast.llm.batches import (
     slices,
     to_binary,
 )
+from panelcast.llm.corpus import materialize, measured_lookup
 from panelcast.llm.tokenizing import Encoder, token_streams
+from panelcast.operators.keyed import lookup
 
 # Credit is counted in this fraction of a token, which keeps the arithmetic exact.
 CREDIT_PER_TOKEN = 1 << 16
 
+# Multiples of this number, modulo 1, lie evenly spread however many of them are taken.
+GOLDEN_RATIO = (5**0.5 - 1) / 2
+
+PACKET_SCHEMA = (
+    "due double, stream int, start bigint, size bigint, doc_id bigint, skipped bigint, "
+    "n_tokens bigint, ids binary"
+)
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, queue string, ids binary"
@@ -101,8 +110,9 @@ def pack_documents(
     ``shares`` sets the part of each sequence that some sources get. The others divide what is left
     by their numbers of tokens, so by default every sequence mirrors the corpus. A queue that runs
     out leaves its part to the rest; no token is repeated or dropped. Sources named in ``shares``
-    and the ``own_queues`` with most documents have a queue each. All others, null included, share
-    one. A larger ``packet`` gives longer pieces and a coarser mixture.
+    and the ``own_queues`` with most tokens have a queue each. All others, null included, share one,
+    in which their packets alternate in proportion to their tokens, so each of them keeps its part
+    too. A larger ``packet`` gives longer pieces and a coarser mixture.
 
     A row is a piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` ids of the
     document, its ``sequence_id`` and ``offset`` there, its ``queue`` (null for the shared one) and
@@ -115,18 +125,27 @@ def pack_documents(
     if not 1 <= packet <= length:
         raise ValueError("A packet must hold at least one token and at most one sequence")
 
-    source = F.col("source").cast("string").alias("source")
-    by_size = docs.select(source).dropna().groupBy("source").count()
-    largest = by_size.orderBy(F.desc("count"), "source").limit(own_queues).collect()
-    named = sorted({*shares, *(row.source for row in largest)})
+    encoded, sources = _encode_by_source(docs, encoder)
+    largest = sources.dropna().orderBy(F.desc("tokens"), "source").limit(own_queues).collect()
+    requested = sources.where(F.col("source").isin(*shares)).collect()
+    own = {row.source: row for row in (*largest, *requested)}
+    named = sorted({*shares, *own})
     names = [None, *named]
-    queue = F.coalesce(F.array_position(F.lit(named).cast("array<string>"), source), F.lit(0))
-    queued = token_streams(
-        docs.select("doc_id", "text", queue.cast("int").alias("stream")), encoder, len(names)
+    streams = F.lit([own[name].stream if name in own else -1 for name in named]).cast("array<int>")
+    queued = encoded.withColumns(
+        {
+            "queue": F.array_position(streams, F.col("stream")),
+            "position": F.col("start"),
+            "skipped": F.lit(0).cast("bigint"),
+        }
     )
+    n_sources, n_tokens = sources.agg(F.count("*"), F.sum("tokens")).first()
+    if n_sources - len(own) > 1:
+        shared = _interleave(queued.where("queue = 0"), sources, packet, encoder.dtype)
+        queued = queued.where("queue > 0").unionByName(shared.withColumn("queue", F.lit(0)))
 
-    totals = dict(queued.groupBy("stream").sum("n_tokens").collect())
-    sizes = np.array([totals.get(number, 0) for number in range(len(names))], np.int64)
+    own_sizes = [own[name].tokens if name in own else 0 for name in named]
+    sizes = np.array([(n_tokens or 0) - sum(own_sizes), *own_sizes], np.int64)
     chosen = np.array([shares.get(name, 0.0) for name in names])
     others = np.where(chosen > 0, 0, sizes)
     mixture = chosen + max(1 - chosen.sum(), 0) * others / max(others.sum(), 1)
@@ -135,16 +154,16 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
             ids, doc_bounds = from_binary(batch["ids"], dtype)
-            queues, doc_tokens = batch["stream"].to_numpy(), np.diff(doc_bounds)
-            run_doc, *runs = schedule.place(queues, batch["start"].to_numpy(), doc_tokens)
+            queues, starts = batch["queue"].to_numpy(), batch["position"].to_numpy()
+            run_doc, *runs = schedule.place(queues, starts, np.diff(doc_bounds))
             run, position, size = cut_at_multiples(*runs, length)
             doc, bounds = run_doc[run], bounds_of(size)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(doc),
-                    "start": bounds[:-1] - doc_bounds[doc],
+                    "start": batch["skipped"].to_numpy()[doc] + bounds[:-1] - doc_bounds[doc],
                     "length": size,
-                    "doc_tokens": doc_tokens[doc],
+                    "doc_tokens": batch["n_tokens"].take(doc),
                     "sequence_id": position // length,
                     "offset": position % length,
                     "queue": pa.array(names, pa.string()).take(queues[doc]),
@@ -178,3 +197,69 @@ def assemble_sequences(pieces: DataFrame, length: int = 4096, pad_id: int = 0) -
             F.concat(joined, pad_bytes).alias("ids"),
         )
     )
+
+
+def _encode_by_source(docs: DataFrame, encoder: Encoder) -> tuple[DataFrame, DataFrame]:
+    """One token stream for each source, and a table of ``stream``, ``tokens`` and ``source``."""
+    source = F.col("source").cast("string").alias("source")
+    key = F.xxhash64(source).alias("source_key")
+    in_order = docs.select(source).distinct().orderBy("source").withColumn("size", F.lit(1))
+    numbered = _end_to_end(in_order).selectExpr("source", "int(position) AS stream")
+    streamed = measured_lookup(
+        docs.select("doc_id", "text", key), numbered.select(key, "stream"), ["source_key"]
+    )
+    encoded = token_streams(streamed, encoder, numbered.count())
+    totals = encoded.groupBy("stream").agg(F.sum("n_tokens").alias("tokens"))
+    return encoded, materialize(lookup(totals, numbered, ["stream"], "inner"))
+
+
+def _interleave(encoded: DataFrame, sources: DataFrame, packet: int, dtype: np.dtype) -> DataFrame:
+    """Merge streams into one queue, where a packet lies as far along as it does in its stream.
+
+    A row is the part of a document in one packet, with the ids ``skipped`` before it in the
+    document and its ``position`` in the queue.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            ids, doc_bounds = from_binary(batch["ids"], dtype)
+            doc_starts = batch["start"].to_numpy()
+            doc, start, size = cut_at_multiples(doc_starts, np.diff(doc_bounds), packet)
+            stream, tokens = batch["stream"].to_numpy()[doc], batch["tokens"].to_numpy()[doc]
+            # Streams are staggered, or all those of one packet would fall due at once.
+            first, phase = start - start % packet, stream * GOLDEN_RATIO % 1
+            yield pa.record_batch(
+                {
+                    "due": (first + phase * np.minimum(packet, tokens - first)) / tokens,
+                    "stream": stream,
+                    "start": start,
+                    "size": size,
+                    "doc_id": batch["doc_id"].take(doc),
+                    "skipped": start - doc_starts[doc],
+                    "n_tokens": batch["n_tokens"].take(doc),
+                    "ids": to_binary(ids, bounds_of(size)),
+                }
+            )
+
+    sized = measured_lookup(encoded, sources.drop("source"), ["stream"], "inner")
+    packets = sized.mapInArrow(split, PACKET_SCHEMA).orderBy("due", "stream", "start")
+    return _end_to_end(packets.drop("due")).drop("size")
+
+
+def _end_to_end(ordered: DataFrame) -> DataFrame:
+    """Give sorted rows a ``position``, the total ``size`` before them, without moving them."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = 0
+        for batch in batches:
+            edges = filled + bounds_of(batch["size"].to_numpy())
+            filled = edges[-1]
+            yield batch.append_column("position", pa.array(edges[:-1]))
+
+    schema = ordered.withColumn("position", F.lit(None).cast("bigint")).schema
+    summed = ordered.mapInArrow(add_up, schema)
+    stored = materialize(summed.withColumn("part", F.spark_partition_id()))
+    totals = dict(stored.groupBy("part").sum("size").collect())
+    sizes = np.array([totals.get(part, 0) for part in range(max(totals, default=0))], np.int64)
+    shift = F.lit(bounds_of(sizes).tolist())[F.col("part")]
+    return stored.withColumn("position", F.col("position") + shift).drop("part")
