@@ -67,3 +67,17 @@ def final_plan(table: DataFrame) -> str:
     table.collect()
     plan = table._jdf.queryExecution().executedPlan().toString()
     return plan.split("\n+- == Initial Plan ==")[0]
+
+
+def shuffled_rows(table: DataFrame) -> int:
+    """Run the query and count the rows that all its stages write to shuffles."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan().executedPlan())

@@ -7,13 +7,14 @@ import datetime as dt
 import pytest
 
 from panelcast import SALES, OutputFolder, add_features
+from panelcast.operators import keyed
 from panelcast.operators.baselines import week_profile
-from panelcast.operators.feed import in_touched_weeks
+from panelcast.operators.feed import features_after, in_touched_weeks
 from panelcast.plans import refresh_sql
 from panelcast.plans.refresh import feature_refresh, panel_upsert, seasonal_profile_refresh
 from tests.failures import stopping_in_merge
 from tests.odd_tables import FEED_COLUMNS, SALES_COLUMNS, write_table
-from tests.panels import friday, panel_of, rows_of, weekly_panel
+from tests.panels import friday, panel_of, rows_of, shuffled_rows, weekly_panel
 from tests.sql_check import assert_matches_sql, assert_same_table, run_sql
 
 
@@ -82,3 +83,15 @@ def test_a_profile_refresh_takes_only_the_touched_weeks_of_each_series(spark):
     winners = panel_of(spark, [(1, 1, str(friday(0)), 2.0), (1, 2, str(friday(53)), 2.0)])
     expected = [(1, friday(0)), (1, friday(52)), (2, friday(1)), (2, friday(53))]
     assert rows_of(in_touched_weeks(history, winners), "dept", "date") == expected
+
+
+@pytest.mark.parametrize("words", [1, keyed.SIEVE_WORDS])
+def test_redoing_features_shuffles_the_panel_once(spark, configure, monkeypatch, words):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", words)
+    history = weekly_panel(spark, {(1, dept): [1.0] * 20 for dept in range(100)})
+    messages = panel_of(spark, [(1, dept, str(friday(20)), 2.0) for dept in range(80)])
+    winners = messages.withColumn("dept", messages.dept.cast("int"))
+    redone = features_after(history, winners.selectExpr("*", "false AS retracted"))
+    assert 1600 < shuffled_rows(redone) < 2200
+    assert rows_of(redone, "dept", "lag_1") == [(dept, 1.0) for dept in range(80)]
