@@ -11,7 +11,7 @@ from panelcast.operators.keyed import latest_per_key
 from panelcast.sources.csv_intake import ORIGIN, parse_files, refuse_empty
 from panelcast.sources.csv_layouts import SALES_CSV
 from panelcast.sources.tables import OutputFolder
-from panelcast.sources.text_lines import empty_files, scan_text
+from panelcast.sources.text_lines import empty_files, packing_small_files, scan_text
 from panelcast.streaming.runner import file_stream, run_stream
 from panelcast.workspace import side_by_side
 
@@ -50,5 +50,6 @@ def stream_csv_ingest(
             refused_files.merge(refuse_empty(empty, SALES_CSV))
 
     lines = scan_text(file_stream(spark), csv_folder)
-    run_stream(lines, output, take_batch, every, upkeep=refuse_empty_files)
+    with packing_small_files(spark):
+        run_stream(lines, output, take_batch, every, upkeep=refuse_empty_files)
     return panel.read().select(*SALES_CSV.columns, "file_id", F.col("line_no").cast("int"))

@@ -12,6 +12,7 @@ import pytest
 from panelcast import OutputFolder
 from panelcast.streaming import csv_ingest, feed, feed_sql, runner
 from panelcast.streaming.csv_ingest import stream_csv_ingest
+from panelcast.workspace import setting
 from tests.failures import stopping_in_merge
 from tests.odd_tables import (
     BYTE_ORDER_MARK,
@@ -112,3 +113,23 @@ def test_a_later_batch_does_no_work_for_files_already_taken(spark, tmp_path, mon
     later = [commit.path for commit in refused.commits() if commit not in earlier]
     assert sweep.call_count == 1 and len(later) == 3 and spark.read.parquet(*later).isEmpty()
     assert rows_of(refused.read(), "file_id") == [(2,), (3,)]
+
+
+def test_many_small_files_share_few_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "8m")
+    texts = (f"store,dept,date,weekly_sales\n1,{dept},{friday(0)},1\n" for dept in range(100))
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    parse, tasks = csv_ingest.parse_files, []
+
+    def count_tasks(lines, layout):
+        intake = parse(lines, layout)
+        tasks.append(intake.rows.rdd.getNumPartitions())
+        return intake
+
+    with (
+        setting(spark, "spark.sql.files.minPartitionNum", 1),
+        mock.patch.object(csv_ingest, "parse_files", count_tasks),
+    ):
+        panel = stream_csv_ingest(spark, land(tmp_path / "in", *texts), output.path)
+    assert tasks == [2]
+    assert rows_of(panel, "dept", "line_no") == [(dept, 2) for dept in range(100)]
