@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.operators.keyed import latest_per_key, matching
+from panelcast.operators.keyed import latest_per_key, matching, sift
 from panelcast.sources.folders import entries_descending, exists
 from panelcast.workspace import checkpoint, scratch_folder, setting, side_by_side
 
@@ -195,16 +195,20 @@ class KeyedTable(StoredTable):
 
         def narrowed(commits: Sequence[Commit]) -> DataFrame:
             rows = self._stacked(commits, scan_filters)
-            return rows if within is None or dates_only else matching(rows, within)
+            if within is None or dates_only:
+                return rows
+            return matching(sift(rows, within)[0] if commits[0].kind == FULL else rows, within)
 
         base = narrowed([first])
         if not later:
             return base.drop("_commit")
         contested = narrowed(later)
         changed_keys = contested.select(*self.keys)
+        # Few rows of a whole table have changes, and only those that may are shuffled to them.
+        doubtful, clear = sift(base, changed_keys) if within is None else (base, base.limit(0))
         if self.precedence:
-            contested = contested.unionByName(base.join(changed_keys, self.keys, "left_semi"))
-        untouched = base.join(changed_keys, self.keys, "left_anti").select(*base.columns)
+            contested = contested.unionByName(doubtful.join(changed_keys, self.keys, "left_semi"))
+        untouched = clear.unionByName(doubtful.join(changed_keys, self.keys, "left_anti"))
         return untouched.drop("_commit").unionByName(self._winners(contested))
 
     def compact(self) -> None:
