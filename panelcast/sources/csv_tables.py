@@ -28,6 +28,9 @@ _DIALECT = {
 # Programs also write doubles with an exponent, or as one of the values that are not finite.
 _DOUBLE = r"(?i)\A[-+]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[-+]?[0-9]+)?|nan|inf|infinity)\z"
 
+# So many rows are enough to rule out most types. Every value still has to fit the one chosen.
+OPENING_ROWS = 1000
+
 
 def read_csv_table(
     spark: SparkSession,
@@ -43,7 +46,7 @@ def read_csv_table(
 
     ``types`` gives Spark types by column name. Each other column gets the first of bigint, double,
     boolean, date and string that fits all its values, or double if it has none. That takes an extra
-    pass; with ``infer_types=False`` they stay text. Numbers that are not finite become null.
+    pass or two; with ``infer_types=False`` they stay text. Numbers that are not finite become null.
     Missing or colliding names raise ``ValueError``; a malformed line, a value that does not fit
     its type or a file with another header fails the job that reads it.
     """
@@ -79,20 +82,55 @@ def _typed(name: str, kind: str, date_format: str) -> Column:
 
 
 def _inferred_types(table: DataFrame, known: Mapping[str, str], date_format: str) -> dict[str, str]:
-    """The types of the other columns, in a pass that also tries every value of the known ones."""
+    """The types of the other columns, in a pass that also tries every value of the known ones.
+
+    A type that fails on the opening rows is out. All values are then tried against just the first
+    type left, and only a column in which that one fails too is read again, for the remaining ones.
+    """
+    every_type = {name: list(FIELD_TYPES) for name in table.columns if name not in known}
+    possible = _fitting_types(table.limit(OPENING_ROWS), every_type, {}, date_format)
+    likely = every_type | {name: kinds[:1] for name, kinds in possible.items()}
+    fitting = _fitting_types(table, likely, known, date_format)
+    rest = {name: kinds[1:] for name, kinds in possible.items() if kinds[1:] and not fitting[name]}
+    if rest:
+        fitting |= _fitting_types(table, rest, {}, date_format)
+    return {name: next(iter(fitting.get(name, ["double"])), "string") for name in every_type}
+
+
+def _fitting_types(
+    rows: DataFrame,
+    candidates: Mapping[str, Sequence[str]],
+    known: Mapping[str, str],
+    date_format: str,
+) -> dict[str, list[str]]:
+    """For each column that has values, those of its candidate types that fit them all.
+
+    A value that does not fit its column's ``known`` type fails the job.
+    """
     tests = FIELD_TYPES | {
         "double": lambda text: text.rlike(_DOUBLE),
         "date": lambda text: as_date(text, date_format).isNotNull(),
     }
 
-    def type_of(name: str) -> Column:
+    def fits(name: str) -> Column:
         text = F.trim(_text(name))
-        fitting = {kind: F.count_if(fits(text)) for kind, fits in tests.items()}
-        return first_fitting(fitting, F.count(text))
-
-    unknown = [name for name in table.columns if name not in known]
-    trials = (F.count(_typed(name, kind, date_format)) for name, kind in known.items())
-    return dict(zip(unknown, table.agg(*map(type_of, unknown), *trials).first()))
+        bits = (tests[kind](text).cast("int") * 2**i for i, kind in enumerate(candidates[name]))
+        return F.when(_text(name).isNotNull(), sum(bits, F.lit(0)))
+
+    # Dates are slow to parse and few, so those of one column are tried once each, after grouping.
+    dated = [name for name, kind in known.items() if kind == "date"][:1]
+    others = [_typed(name, kind, date_format) for name, kind in known.items() if name not in dated]
+    checks = [*map(fits, candidates), *(value.isNull().cast("int") for value in others)]
+    by_date = rows.groupBy(*map(_text, dated)).agg(F.array(*map(F.bit_and, checks)).alias("_fits"))
+    masks = by_date.agg(
+        *(F.bit_and(F.col("_fits")[place]) for place in range(len(checks))),
+        *(F.count(_typed(name, "date", date_format)) for name in dated),
+    ).first()
+    return {
+        name: [kind for i, kind in enumerate(kinds) if mask & 2**i]
+        for (name, kinds), mask in zip(candidates.items(), masks)
+        if mask is not None
+    }
 
 
 def read_panel_csv(
