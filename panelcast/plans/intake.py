@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.csv_text import ISO_DATE
@@ -91,17 +91,23 @@ def open_schema_join(
     )
     # Sorting samples its input first, which would parse and join everything twice.
     ordered = checkpoint(rows).orderBy(*SALES.row_key)
-    joined = OutputFolder(spark, output_dir).write("joined", ordered)
+    figures = []
+    for place, (_, kind) in enumerate(ordered.dtypes):
+        figures.append(F.count(ordered[place]).alias(f"count_{place}"))
+        if kind in ("bigint", "double"):
+            figures.append(F.sum(ordered[place].cast("double")).alias(f"sum_{place}"))
+    # The writing tasks take the figures. Below the sort, its sampling would count rows twice.
+    written = Observation()
+    joined = OutputFolder(spark, output_dir).write("joined", ordered.observe(written, *figures))
+    measured, inputs = written.get, model_inputs(joined)
+
+    def described(place: int, name: str, kind: str) -> tuple:
+        count, total = measured[f"count_{place}"], measured.get(f"sum_{place}")
+        return name, kind, count, None if total is None else total / count, name in inputs
 
-    def figures(place: int, kind: str) -> Column:
-        number = joined[place] if kind in ("bigint", "double") else F.lit(None).cast("double")
-        return F.struct(F.count(joined[place]), F.avg(number))
-
-    measured = joined.agg(*(figures(i, kind) for i, (_, kind) in enumerate(joined.dtypes))).first()
-    inputs = model_inputs(joined)
     return small_frame(
         spark,
-        [(name, kind, *own, name in inputs) for (name, kind), own in zip(joined.dtypes, measured)],
+        [described(place, *column) for place, column in enumerate(joined.dtypes)],
         "column_name string, column_type string, n_values bigint, mean_value double, "
         "is_model_input boolean",
     )

@@ -53,7 +53,10 @@ def read_csv_table(
     raw = spark.read.options(**_DIALECT).csv(
         path, nullValue=null_token, enforceSchema=False, mode="FAILFAST"
     )
-    header = spark.read.csv(path, escape='"').first() or ()
+    header = raw.columns
+    # Spark appends its place to a blank or repeated name, and then only the line itself can tell.
+    if any(name.endswith(str(place)) for place, name in enumerate(header)):
+        header = spark.read.csv(path, escape='"').first() or ()
     names = [(name or f"_c{place}").strip().lower() for place, name in enumerate(header)]
     colliding = [name for name, count in Counter(names).items() if count > 1]
     if colliding:
