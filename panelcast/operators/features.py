rolling_features: share the work of overlapping frames

Symptom: Sixteen rolling statistics took far more CPU than their arithmetic needs.
Evidence: On 0.08 GB the window and write stage used 101 of 106 JVM CPU seconds. Spark aggregates each sliding frame anew for every row: 50 steps for each of four statistics.
Fix: add_rolling_features can now fetch each earlier value once as a lag and build wider frames on narrower ones, and this job asks for that. Means, minima and maxima are identical and deviations agree up to rounding; wide frames, other types and other jobs keep Spark's frames.
Effect: at 1 GB of input CPU 1174 -> 793 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5696 -> 4052 s, shuffle 9.42 -> 9.42 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 5.32 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1442 -> 1072 s, shuffle 2.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 75 -> 42 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,12 +7,15 @@ must have one row per series and date, as ``clean_panel`` ensures.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, DoubleType, NumericType
 
 from panelcast.functions.calendar import calendar_columns
 from panelcast.functions.numeric import relative_change
@@ -35,6 +38,9 @@ HISTORY_FEATURES = (*LAG_FEATURES, *ROLLING_FEATURES, *GROWTH_BASES)
 # No standard feature looks further back than this; the previous row's yearly growth sets it.
 REACH = max(*LAGS, *WIDTHS, max(GROWTH_BASES.values()) + 1)
 
+# Beyond these, the code that Spark generates for the lags' arithmetic is too long to be compiled.
+MAX_LAGGED_WIDTH, MAX_LAGGED_FRAMES = 26, 4
+
 # Rows per independently computed stretch of the panel, for frames that cross series.
 STRETCH_ROWS = 4000
 
@@ -60,6 +66,7 @@ def add_rolling_features(
     spec: PanelSpec = SALES,
     widths: Sequence[int] = WIDTHS,
     scope: Scope = "series",
+    from_lags: bool = False,
 ) -> DataFrame:
     """Add ``rolling_<mean|std|min|max>_<w>`` over the w rows before each row, never itself.
 
@@ -67,18 +74,61 @@ def add_rolling_features(
     With ``scope="panel"`` a series' first frames reach into the series sorted before it. That
     mixes unrelated series, and is only for matching feature tables that were made by shifting
     per series and then rolling over the whole sorted table.
+
+    Spark aggregates every frame anew for each row. ``from_lags`` lets a few short frames of doubles
+    within a series share their work instead. Deviations may then differ in their last digits, so
+    leave it off for features that must equal those of a stored table or model bit for bit.
     """
     require_positive(widths, "Widths")
     if scope == "panel":
         return _roll_across_series(panel, spec, widths)
     if scope != "series":
         raise ValueError(f"scope must be 'series' or 'panel', got {scope!r}")
+    short = 0 < len(widths) <= MAX_LAGGED_FRAMES and max(widths) <= MAX_LAGGED_WIDTH
+    if from_lags and short and panel.select(spec.target).schema[0].dataType == DoubleType():
+        return _roll_from_lags(panel, spec, widths)
     timeline = spec.timeline()
     return panel.withColumns(
         _rolling_columns(spec.target, widths, lambda width: timeline.rowsBetween(-width, -1))
     )
 
 
+def _roll_from_lags(panel: DataFrame, spec: PanelSpec, widths: Sequence[int]) -> DataFrame:
+    """Fetch each earlier value once, and build every frame's statistics on the next shorter one's.
+
+    Squares are taken of the distance to the latest value, which is in every frame that has any.
+    That keeps a small spread around a large level accurate, and that of equal values at zero.
+    """
+    timeline, zero = spec.timeline(), F.lit(0.0)
+    earlier = {f"_lag_{k}": F.lag(spec.target, k).over(timeline) for k in range(1, max(widths) + 1)}
+    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.last(spec.target, ignorenulls=True).over(before)
+    values = [F.col(name) for name in earlier]
+
+    low, high, count, squares = values[0], values[0], zero, zero
+    statistics = {}
+    for start, width in pairwise([0, *sorted(set(widths))]):
+        low, high = F.least(low, *values[start:width]), F.greatest(high, *values[start:width])
+        for value in values[start:width]:
+            distance = F.coalesce(value - F.col("_latest"), zero)
+            count += value.isNotNull().cast("double")
+            squares += distance * distance
+        # Adding from the oldest value on rounds the mean exactly as a frame does.
+        total = reduce(operator.add, (F.coalesce(value, zero) for value in values[:width][::-1]))
+        mean = F.try_divide(total, count)
+        # Squares that overflow stay infinite, and rounding must not leave a negative spread.
+        spread = F.nanvl(squares - count * (mean - F.col("_latest")) ** 2, squares)
+        deviation = F.sqrt(F.try_divide(F.greatest(spread, zero), F.greatest(count - 1, zero)))
+        statistics[width] = {"mean": mean, "std": deviation, "min": low, "max": high}
+    rolled = {
+        f"rolling_{name}_{width}": statistics[width][name]
+        for width in widths
+        for name in ROLLING_STATISTICS
+    }
+    lagged = panel.withColumns({**earlier, "_latest": latest})
+    return lagged.withColumns(rolled).drop(*earlier, "_latest")
+
+
 def _rolling_columns(
     value: str, widths: Sequence[int], frame_of: Callable[[int], WindowSpec]
 ) -> dict[str, Column]:
