@@ -47,17 +47,22 @@ def exploration_report(
         covariates.select(*COVARIATES_CSV.columns, "file_id", "extra"),
     )
     rows = output.write("enriched", joined)
-    covered = rows.agg(F.count("file_id_store_week")).scalar()
+    margins = explore.Margins(rows, counted=["file_id_store_week"])
+    covered = sum(flag.n_file_id_store_week for flag in margins.by(HOLIDAY).collect())
+    leading = margins.leading_rows(PREVIEW_ROWS)
     tables = {
-        "profile": explore.profile(rows).withColumns(
-            {"n_columns": F.lit(len(rows.columns)), "n_rows_with_covariates": covered}
+        "profile": explore.profile(margins).withColumns(
+            {
+                "n_columns": F.lit(len(rows.columns)),
+                "n_rows_with_covariates": F.lit(covered).cast("bigint"),
+            }
         ),
-        "preview": explore.first_rows(rows, PREVIEW_ROWS, "file_id", "line_no"),
-        "weekly_trend": explore.totals_by_date(rows),
-        "monthly_means": explore.means_by_month(rows),
-        "holiday_means": explore.level_and_spread(rows, HOLIDAY),
-        "holiday_uplift": explore.holiday_effect(rows),
-        "store_ranking": explore.rank_by_level(explore.level_and_spread(rows, "store"), "store"),
+        "preview": explore.first_rows(leading, PREVIEW_ROWS, "file_id", "line_no"),
+        "weekly_trend": explore.totals_by_date(margins),
+        "monthly_means": explore.means_by_month(margins),
+        "holiday_means": explore.level_and_spread(margins, HOLIDAY),
+        "holiday_uplift": explore.holiday_effect(margins),
+        "store_ranking": explore.rank_by_level(explore.level_and_spread(margins, "store"), "store"),
     }
     stored = output.write_all(tables)
     log.info("The joined table has %s", stored["profile"].first().asDict())
